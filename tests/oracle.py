@@ -29,12 +29,12 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
@@ -43,7 +43,7 @@ def _key(row):
 
 
 def rows_of_spark(df, digits: int = 9):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=_key)
+    return sorted((tuple(_norm(v, digits) for v in tuple(r)) for r in df.collect()), key=_key)
 
 
 def rows_of_sql(con, sql: str, digits: int = 9):
