@@ -1,0 +1,56 @@
+"""A snapshot table kept as numbered, immutable versions in a shared folder.
+
+Each merge reads the newest complete version, writes the merged result as the
+next version and leaves earlier versions as history. A version counts only
+once Spark's commit marker (_SUCCESS) exists, so a merge stopped half-way is
+invisible and simply redone; re-running a merge of the same rows writes an
+identical version.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose write has been committed."""
+    hroot, fs = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        m = _VERSION.match(name)
+        if m and status.isDirectory():
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version, or None for a new table."""
+    versions = committed_versions(spark, root)
+    return spark.read.parquet(version_path(root, versions[-1])) if versions else None
+
+
+def commit_next(spark: SparkSession, root: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the next version and return it as read back."""
+    versions = committed_versions(spark, root)
+    path = version_path(root, (versions[-1] + 1) if versions else 1)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
