@@ -25,7 +25,7 @@ from cohortlens.operators.series import (
 )
 from cohortlens.operators.filters import filter_counties
 from cohortlens.sources.sinks import read_partitioned, write_partitioned
-from cohortlens.sources.storage import output_dir
+from cohortlens.sources.storage import output_dir, path_exists
 from cohortlens.sources.tables import read_case_reports, read_chart_cubes, read_vaccination_feed
 
 POINTS_SCHEMA = T.StructType(
@@ -73,13 +73,6 @@ def cohort_line_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_series(spark, path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def rewrite_county_series(
     spark: SparkSession, data_dir: str, county: str = "SAN VALMERO"
 ) -> DataFrame:
@@ -89,7 +82,7 @@ def rewrite_county_series(
     rows are read. Other counties' files are left untouched.
     """
     path = _series_folder(spark, data_dir)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         write_partitioned(chart_points(spark, data_dir), path, SERIES_PARTITIONS, replace_all=True)
     fresh = monthly_points(_panel(spark, data_dir, counties=[county]))
     write_partitioned(fresh, path, SERIES_PARTITIONS)
