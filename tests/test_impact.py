@@ -105,3 +105,43 @@ def test_input_order_and_partitioning_do_not_matter(spark):
     base = cohort_impact(_golden_panel(spark)).first()
     shuffled = cohort_impact(_golden_panel(spark, list(reversed(GOLDEN))).repartition(5)).first()
     assert base == shuffled
+
+
+def _t_p_by_integration(r, n, steps=200_000):
+    """Two-sided Student-t tail by Simpson integration of the density (reference for the test)."""
+    import math
+
+    df = n - 2
+    t = abs(r) * math.sqrt(df / (1 - r * r))
+    c = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+
+    def pdf(u):
+        return c * (1 + u * u / df) ** (-(df + 1) / 2)
+
+    h = t / steps
+    area = pdf(0) + pdf(t) + sum((4 if i % 2 else 2) * pdf(i * h) for i in range(1, steps))
+    return 1 - 2 * area * h / 3
+
+
+def test_t_p_values_match_integration():
+    import numpy as np
+
+    from cohortlens.functions.distributions import t_two_sided_p
+
+    cases = [(0.3, 10), (-0.5, 25), (0.05, 60), (0.9, 5), (-0.2, 3), (0.7, 90)]
+    got = t_two_sided_p(np.array([r for r, _ in cases]), np.array([n for _, n in cases]))
+    for (r, n), p in zip(cases, got):
+        assert p == pytest.approx(_t_p_by_integration(r, n), abs=1e-8)
+    edge = t_two_sided_p(np.array([1.0, np.nan, 0.5]), np.array([10, 10, 2]))
+    assert edge[0] == 0.0 and np.isnan(edge[1]) and np.isnan(edge[2])
+
+
+def test_impact_p_values_job(spark, sf001):
+    rows = P.impact_significance(spark, sf001).collect()
+    imp = {(r.dimension, r.county): r for r in P.cohort_impact_report(spark, sf001).collect()}
+    for r in rows:
+        src = imp[(r.dimension, r.county)]
+        if src.pearson is None or src.n < 3:
+            assert r.p_pearson is None
+        else:
+            assert r.p_pearson == pytest.approx(_t_p_by_integration(src.pearson, src.n, 20_000), abs=1e-7)
