@@ -28,12 +28,8 @@ from cohortlens.schemas import CALENDAR_END, CALENDAR_START, DIMENSIONS, STATE
 PANEL_KEYS = ["dimension", "county", "month", "cohort"]
 
 
-def case_counts(cases: DataFrame, dimensions=None, state: str | None = STATE) -> DataFrame:
-    """Monthly case counts per (dimension, county, month, cohort).
-
-    Every row counts once in each dimension; repeated rows all count; null
-    county, month or cohort form their own groups; text compares exactly.
-    """
+def case_cohorts(cases: DataFrame, dimensions=None, state: str | None = STATE) -> DataFrame:
+    """One row per case report and dimension: (dimension, county, month, cohort), unaggregated."""
     dims = list(DIMENSIONS if dimensions is None else dimensions)
     if state is not None:
         cases = filter_state(cases, state)
@@ -42,8 +38,20 @@ def case_counts(cases: DataFrame, dimensions=None, state: str | None = STATE) ->
         parse_month("case_month").alias("month"),
         *[F.col(d) for d in dims],
     )
-    long = narrow.unpivot(["county", "month"], dims, "dimension", "cohort")
-    return long.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("cases"))
+    return narrow.unpivot(["county", "month"], dims, "dimension", "cohort").select(*PANEL_KEYS)
+
+
+def case_counts(cases: DataFrame, dimensions=None, state: str | None = STATE) -> DataFrame:
+    """Monthly case counts per (dimension, county, month, cohort).
+
+    Every row counts once in each dimension; repeated rows all count; null
+    county, month or cohort form their own groups; text compares exactly.
+    """
+    return (
+        case_cohorts(cases, dimensions, state)
+        .groupBy(*PANEL_KEYS)
+        .agg(F.count(F.lit(1)).alias("cases"))
+    )
 
 
 def snapshots(

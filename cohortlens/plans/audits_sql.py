@@ -183,3 +183,7 @@ panel AS (
 CONFORMED_COHORT_IMPACT_SQL = CONFORMED_IMPACT_SQL + impact_sql._IMPACT_TAIL.replace(
     "{x}", impact_sql._RUNNING.replace("{order}", "month DESC, cohort ASC, vaccinated ASC")
 ).replace("{extra_key}", "")
+
+DAILY_ARRIVAL_COUNTS_SQL = (
+    f"SELECT {_DAY} AS day, res_county AS county, count(*)::BIGINT AS rows FROM case_reports GROUP BY ALL"
+)
