@@ -46,12 +46,21 @@ def case_counts(cases: DataFrame, dimensions=None, state: str | None = STATE) ->
 
     Every row counts once in each dimension; repeated rows all count; null
     county, month or cohort form their own groups; text compares exactly.
+
+    Rows are first counted per raw (county, month text, cohort labels) with a
+    map-side partial aggregate, so the month text is parsed and the dimensions
+    unpivoted once per group rather than once per case report.
     """
-    return (
-        case_cohorts(cases, dimensions, state)
-        .groupBy(*PANEL_KEYS)
-        .agg(F.count(F.lit(1)).alias("cases"))
+    dims = list(DIMENSIONS if dimensions is None else dimensions)
+    if state is not None:
+        cases = filter_state(cases, state)
+    raw = cases.groupBy(F.col("res_county").alias("county"), "case_month", *dims).agg(
+        F.count(F.lit(1)).alias("_n")
     )
+    long = raw.select(
+        "county", parse_month("case_month").alias("month"), *dims, "_n"
+    ).unpivot(["county", "month", "_n"], dims, "dimension", "cohort")
+    return long.groupBy(*PANEL_KEYS).agg(F.sum("_n").cast("long").alias("cases"))
 
 
 def snapshots(
