@@ -48,3 +48,25 @@ def with_global_position(df: DataFrame, order: list[Column], col: str = "positio
     return joined.withColumn(col, position.cast("long")).drop(
         "_part", "_row_id", "_first_id", "_offset"
     )
+
+
+def preview_rows(
+    df: DataFrame,
+    by: list[str],
+    order: list[Column],
+    n: int = 20,
+    truncate: int = 100,
+) -> DataFrame:
+    """Per-group preview: the first ``n`` rows in order, text columns cut to ``truncate`` characters.
+
+    Grouping and ordering use the full values; only the displayed text is cut.
+    Without ``by`` it is a global top-n (planned as a distributed take-ordered).
+    """
+    if by:
+        top = top_rows_per_group(df, by, order, n)
+    else:
+        top = df.orderBy(*order).limit(n)
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return top.select(
+        *[F.substring(c, 1, truncate).alias(c) if c in text else F.col(c) for c in top.columns]
+    )

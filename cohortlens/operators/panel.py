@@ -120,3 +120,28 @@ def distinct_counties(vaccinations: DataFrame) -> DataFrame:
 def distinct_cohorts(panel: DataFrame) -> DataFrame:
     """Cohorts of each county that survive the join, with their panel row counts."""
     return panel.groupBy("dimension", "county", "cohort").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def project_cohorts(cases: DataFrame, dimensions=None) -> DataFrame:
+    """Case reports narrowed to (dimension, county, month, cohort), one row per report and dimension."""
+    return case_cohorts(cases, dimensions, state=None)
+
+
+def case_counts_by_age(cases: DataFrame, state: str | None = STATE) -> DataFrame:
+    """Monthly case counts per county and age group."""
+    return case_counts(cases, {"age_group": DIMENSIONS["age_group"]}, state)
+
+
+def case_counts_by_race(cases: DataFrame, state: str | None = STATE) -> DataFrame:
+    """Monthly case counts per county and race."""
+    return case_counts(cases, {"race": DIMENSIONS["race"]}, state)
+
+
+def age_panel(cases: DataFrame, vaccinations: DataFrame, **options) -> DataFrame:
+    """The panel of age cohorts: case age_group joined to 'Age Group' snapshots."""
+    return build_panel(cases, vaccinations, {"age_group": DIMENSIONS["age_group"]}, **options)
+
+
+def race_panel(cases: DataFrame, vaccinations: DataFrame, **options) -> DataFrame:
+    """The panel of race cohorts: case race joined to 'Race/Ethnicity' snapshots (ethnicity unused)."""
+    return build_panel(cases, vaccinations, {"race": DIMENSIONS["race"]}, **options)

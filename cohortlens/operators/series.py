@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions import month_key, month_label, parse_whole
+from cohortlens.functions import month_key, month_label, parse_decimal, parse_whole
 
 POINT_KEYS = ["dimension", "county", "cohort", "month"]
 SERIES_KEYS = ["dimension", "county", "cohort"]
@@ -131,3 +131,24 @@ def cube_month_matrix(cells: DataFrame) -> DataFrame:
     return cells.groupBy("cube_id", "measure", "cohort").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("cells")
     )
+
+
+def cohort_series(panel: DataFrame) -> DataFrame:
+    """One list of monthly (month, cases, vaccinated) points per county and cohort, oldest first."""
+    return series_lists(monthly_points(panel))
+
+
+def label_month(df: DataFrame, col: str = "month", out: str = "month_label") -> DataFrame:
+    """Add a 'Mar-2021' style label of a month column."""
+    return df.withColumn(out, month_label(col))
+
+
+def parse_measures(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Convert numeric text columns to doubles; invalid, NaN or infinite text becomes null."""
+    return df.select(*[parse_decimal(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def order_by_month(df: DataFrame, descending: bool = True, keys: list[str] | None = None) -> DataFrame:
+    """Sort a report newest month first (or oldest first), ties broken by the given keys."""
+    month = F.col("month").desc() if descending else F.col("month").asc()
+    return df.orderBy(month, *[F.col(k).asc() for k in (keys or [])])

@@ -136,3 +136,26 @@ def describe_by(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
+
+
+def pearson(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
+    """Pearson coefficient of two columns per group (null for fewer than two pairs or no variance)."""
+    if not by:
+        raise ValueError("pearson needs a non-empty grouping key")
+    return df.groupBy(*by).agg(
+        F.count(F.when(F.col(x).isNotNull() & F.col(y).isNotNull(), 1)).alias("n"),
+        correlation(x, y).alias("pearson"),
+    )
+
+
+def spearman(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
+    """Spearman coefficient per group: Pearson of average ranks over the complete pairs."""
+    if not by:
+        raise ValueError("spearman needs a non-empty grouping key")
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    ranked = pairs.select(
+        *by, average_rank(x, by).alias("_rx"), average_rank(y, by).alias("_ry")
+    )
+    return ranked.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), correlation("_rx", "_ry").alias("spearman")
+    )

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.operators.ordering import top_rows_per_group, with_global_position
+from cohortlens.operators.ordering import preview_rows as preview
+from cohortlens.operators.ordering import with_global_position
 from cohortlens.operators.panel import build_panel
 from cohortlens.operators.series import (
     POINT_KEYS,
@@ -107,15 +108,9 @@ def stack_segments_of_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first 20 panel rows of each county, newest month first, text cut to 100 characters."""
     order = [F.col("month").desc(), F.col("cohort").asc(), F.col("vaccinated").asc_nulls_first()]
-    top = top_rows_per_group(_panel(spark, data_dir), ["dimension", "county"], order, n)
+    top = preview(_panel(spark, data_dir), ["dimension", "county"], order, n, truncate=100)
     return top.select(
-        "dimension",
-        F.substring("county", 1, 100).alias("county"),
-        F.col("rank").cast("int").alias("rank"),
-        "month",
-        F.substring("cohort", 1, 100).alias("cohort"),
-        "cases",
-        "vaccinated",
+        "dimension", "county", F.col("rank").cast("int").alias("rank"), "month", "cohort", "cases", "vaccinated"
     )
 
 

@@ -36,3 +36,7 @@ def read_cases_csv(spark: SparkSession, path: str, header: bool = False) -> Data
 def read_vaccinations_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Vaccination feed files: 18 text columns bound by position."""
     return read_csv_drop_malformed(spark, path, VACCINATION_SCHEMA, header)
+
+
+read_cases = read_cases_csv
+read_vaccinations = read_vaccinations_csv

@@ -42,3 +42,19 @@ def write_partitioned(
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a partitioned folder back with a declared schema, so partition values stay text."""
     return spark.read.schema(schema).parquet(path)
+
+
+def write_series(points: DataFrame, path: str, format: str = "parquet") -> None:
+    """Write chart points as one artefact folder per (dimension, county, cohort).
+
+    Rewriting replaces only the folders of the series present in ``points``.
+    """
+    keys = ["dimension", "county", "cohort"]
+    (
+        points.repartition(*keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .format(format)
+        .save(path)
+    )
