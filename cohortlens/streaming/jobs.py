@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions import parse_month, received_day
-from cohortlens.operators.panel import PANEL_KEYS, case_cohorts, case_counts, cohort_panel, snapshots
+from cohortlens.operators.panel import PANEL_KEYS, case_cohorts, cohort_panel, snapshots
 from cohortlens.operators.stats import cohort_impact
 from cohortlens.operators.versions import merge_latest
 from cohortlens.schemas import CASE_REPORTS_SCHEMA, DIMENSIONS, STATE, VACCINATION_FEED_SCHEMA
@@ -59,7 +59,9 @@ def stream_case_counts(
     state holds one counter per group, and every micro-batch rewrites the
     counts table from it.
     """
-    counts = case_counts(_stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger))
+    reports = _stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger)
+    # One stateful aggregate: a stream cannot chain the batch job's two-level count.
+    counts = case_cohorts(reports).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("cases"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(output_path))
     return _run(writer, checkpoint, available_now)
 
