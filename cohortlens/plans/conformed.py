@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import is_month_end, parse_date, parse_decimal, parse_month
 from cohortlens.operators.panel import PANEL_KEYS, cohort_panel
-from cohortlens.operators.prepare import age_band, recode
+from cohortlens.operators.prepare import age_band, broadcast_if_small, recode
 from cohortlens.operators.stats import cohort_impact
 from cohortlens.schemas import CALENDAR_END, CALENDAR_START, DIMENSIONS, STATE
 from cohortlens.sources.tables import read_case_reports, read_cohort_labels, read_vaccination_feed
@@ -26,23 +26,40 @@ def conform_county(col: str) -> Column:
     return F.when(c != F.lit(""), c)
 
 
-def conformed_case_counts(cases: DataFrame, labels: DataFrame, state: str = STATE) -> DataFrame:
-    """Monthly case counts with conformed county and recoded cohort labels."""
+def conformed_case_counts(
+    cases: DataFrame, labels: DataFrame, state: str = STATE, labels_checked: bool = False
+) -> DataFrame:
+    """Monthly case counts with conformed county and recoded cohort labels.
+
+    Reports are counted on their raw texts first (map-side partial
+    aggregation), so trimming, bucketing, recoding and month parsing run once
+    per distinct text combination instead of once per report.
+    """
+    raw = (
+        cases.where(F.col("res_state") == state)
+        .groupBy("res_county", "case_month", "age_group", "race")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     age = F.trim("age_group")
-    narrow = cases.where(F.col("res_state") == state).select(
+    narrow = raw.select(
         conform_county("res_county").alias("county"),
         parse_month("case_month").alias("month"),
         F.coalesce(age_band(age), age).alias("age_group"),
         F.trim("race").alias("race"),
+        "_n",
     )
-    long = narrow.unpivot(["county", "month"], list(DIMENSIONS), "dimension", "cohort")
-    return recode(long, labels, "cohort", "cases").groupBy(*PANEL_KEYS).agg(
-        F.count(F.lit(1)).alias("cases")
+    long = narrow.unpivot(["county", "month", "_n"], list(DIMENSIONS), "dimension", "cohort")
+    return recode(long, labels, "cohort", "cases", size_checked=labels_checked).groupBy(*PANEL_KEYS).agg(
+        F.sum("_n").cast("long").alias("cases")
     )
 
 
 def conformed_snapshots(
-    vaccinations: DataFrame, labels: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END
+    vaccinations: DataFrame,
+    labels: DataFrame,
+    start: str = CALENDAR_START,
+    end: str = CALENDAR_END,
+    labels_checked: bool = False,
 ) -> DataFrame:
     """Month-end snapshots with conformed keys; merged cohorts summed per day, null if any part is null."""
     cat = F.lower(F.col("demographic_category"))
@@ -68,7 +85,7 @@ def conformed_snapshots(
         & is_month_end(F.col("date"))
         & F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
-    coded = recode(rows, labels, "cohort", "vaccinations")
+    coded = recode(rows, labels, "cohort", "vaccinations", size_checked=labels_checked)
     keys = ["dimension", "county", "cohort", "date"]
     latest = coded.groupBy(*keys, "raw_value").agg(
         F.max_by(F.struct("vaccinated", "month"), F.struct("received_at", "vaccinated")).alias("v")
@@ -81,9 +98,9 @@ def conformed_snapshots(
 
 def conformed_cohort_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impact coefficients per (dimension, county) after conforming and recoding both feeds."""
-    labels = read_cohort_labels(spark, data_dir)
+    labels = broadcast_if_small(read_cohort_labels(spark, data_dir))
     panel = cohort_panel(
-        conformed_case_counts(read_case_reports(spark, data_dir), labels),
-        conformed_snapshots(read_vaccination_feed(spark, data_dir), labels),
+        conformed_case_counts(read_case_reports(spark, data_dir), labels, labels_checked=True),
+        conformed_snapshots(read_vaccination_feed(spark, data_dir), labels, labels_checked=True),
     )
     return cohort_impact(panel)

@@ -59,7 +59,9 @@ def read_chart_cubes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_cohort_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recoding of raw cohort labels to the shared vocabulary, one row per distinct mapping."""
-    return read_table(spark, data_dir, "cohort_labels").dropDuplicates(
-        ["dimension", "source", "raw_label"]
-    )
+    """Recoding of raw cohort labels to the shared vocabulary, one row per distinct mapping.
+
+    Rows equal in (dimension, source, raw_label) are full copies, so a plain
+    distinct (a hash aggregate) removes the repeats.
+    """
+    return read_table(spark, data_dir, "cohort_labels").distinct()
