@@ -187,3 +187,16 @@ CONFORMED_COHORT_IMPACT_SQL = CONFORMED_IMPACT_SQL + impact_sql._IMPACT_TAIL.rep
 DAILY_ARRIVAL_COUNTS_SQL = (
     f"SELECT {_DAY} AS day, res_county AS county, count(*)::BIGINT AS rows FROM case_reports GROUP BY ALL"
 )
+
+UNMATCHED_PANEL_KEYS_SQL = impact_sql._panel_ctes() + r"""
+, snap_keys AS (SELECT dimension, county, month, cohort, count(*)::BIGINT AS rows FROM snapshots GROUP BY ALL)
+SELECT 'cases' AS side, c.dimension, c.county, c.month, c.cohort, c.cases AS rows
+FROM case_counts c
+WHERE NOT EXISTS (SELECT 1 FROM snap_keys s WHERE s.dimension = c.dimension AND s.county = c.county
+                  AND s.month = c.month AND s.cohort = c.cohort)
+UNION ALL
+SELECT 'snapshots', s.dimension, s.county, s.month, s.cohort, s.rows
+FROM snap_keys s
+WHERE NOT EXISTS (SELECT 1 FROM case_counts c WHERE s.dimension = c.dimension AND s.county = c.county
+                  AND s.month = c.month AND s.cohort = c.cohort)
+"""

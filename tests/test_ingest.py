@@ -137,3 +137,22 @@ def test_incremental_ingest_resumes_without_duplicates(spark, sf0001, scratch_di
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
     ledger = spark.read.parquet(f"{root}/processed_files")
     assert ledger.count() == ledger.distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_jobs_match_sql(spark, data_root, folder):
+    from oracle import assert_same_rows, duck
+
+    from cohortlens.plans import ingest_sql as S
+
+    data = os.path.join(data_root, folder)
+    con = duck(data)
+    for job, sql in [
+        (I.ingest_case_uploads, S.PARSED_CASE_UPLOADS_SQL),
+        (I.ingest_vaccination_uploads, S.PARSED_VACCINATION_UPLOADS_SQL),
+        (I.read_cases, S.HEADERLESS_CASES_SQL),
+        (I.read_vaccinations, S.HEADERLESS_VACCINATIONS_SQL),
+        (I.quarantine_bad_lines, S.QUARANTINED_LINES_SQL),
+        (I.upload_file_checks, S.UPLOAD_FILE_CHECKS_SQL),
+    ]:
+        assert_same_rows(job(spark, data), con, sql)

@@ -46,6 +46,7 @@ def con(sf001):
         (A.counter_regressions, AS.COUNTER_REGRESSIONS_SQL),
         (A.snapshot_revisions, AS.SNAPSHOT_REVISIONS_SQL),
         (A.label_vocabulary_audit, AS.LABEL_VOCABULARY_AUDIT_SQL),
+        (A.unmatched_panel_keys, AS.UNMATCHED_PANEL_KEYS_SQL),
         (V.snapshot_upsert, AS.SNAPSHOT_UPSERT_SQL),
         (V.snapshots_as_of, AS.SNAPSHOTS_AS_OF_SQL),
         (CF.conformed_cohort_impact, AS.CONFORMED_COHORT_IMPACT_SQL),
