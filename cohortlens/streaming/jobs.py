@@ -174,23 +174,18 @@ def stream_impact_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         part = f"batch={batch_id}"
-        (
-            batch.where(F.col("kind") == "cases")
-            .groupBy(*PANEL_KEYS)
-            .agg(F.sum("cases").alias("cases"))
-            .write.mode("overwrite")
-            .parquet(f"{root}/cases/{part}")
-        )
-        (
-            batch.where(F.col("kind") == "snapshots")
-            .select(*PANEL_KEYS, "vaccinated")
-            .write.mode("overwrite")
-            .parquet(f"{root}/snapshots/{part}")
+        contributions = (
+            batch.where(F.col("kind") == "cases").groupBy(*PANEL_KEYS).agg(F.sum("cases").alias("cases"))
         )
+        snapshot_rows = batch.where(F.col("kind") == "snapshots").select(*PANEL_KEYS, "vaccinated")
+        # Stored by county, so a refresh reads only the folders of the counties it recomputes.
+        for name, df in (("cases", contributions), ("snapshots", snapshot_rows)):
+            df.repartition("county").write.mode("overwrite").partitionBy("county").parquet(
+                f"{root}/{name}/{part}"
+            )
         touched = (
-            spark.read.parquet(f"{root}/cases/{part}")
-            .select("county")
-            .union(spark.read.parquet(f"{root}/snapshots/{part}").select("county"))
+            spark.read.schema(_STORED_SCHEMAS["cases"]).parquet(f"{root}/cases/{part}").select("county")
+            .union(spark.read.schema(_STORED_SCHEMAS["snapshots"]).parquet(f"{root}/snapshots/{part}").select("county"))
             .where(F.col("county").isNotNull())
             .distinct()
         )
@@ -199,6 +194,28 @@ def stream_impact_refresh(
     return _run(inputs.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
+_STORED_SCHEMAS = {
+    "cases": T.StructType(
+        [
+            T.StructField("dimension", T.StringType()),
+            T.StructField("month", T.DateType()),
+            T.StructField("cohort", T.StringType()),
+            T.StructField("cases", T.LongType()),
+            T.StructField("county", T.StringType()),
+        ]
+    ),
+    "snapshots": T.StructType(
+        [
+            T.StructField("dimension", T.StringType()),
+            T.StructField("month", T.DateType()),
+            T.StructField("cohort", T.StringType()),
+            T.StructField("vaccinated", T.DoubleType()),
+            T.StructField("county", T.StringType()),
+        ]
+    ),
+}
+
+
 IMPACT_SCHEMA = T.StructType(
     [
         T.StructField("dimension", T.StringType()),
@@ -215,13 +232,13 @@ def refresh_counties(spark: SparkSession, root: str, touched: DataFrame) -> None
     if not (path_exists(spark, f"{root}/cases") and path_exists(spark, f"{root}/snapshots")):
         return
     counts = (
-        spark.read.parquet(f"{root}/cases")
+        spark.read.schema(_STORED_SCHEMAS["cases"]).parquet(f"{root}/cases")
         .join(touched, "county", "left_semi")
         .groupBy(*PANEL_KEYS)
         .agg(F.sum("cases").cast("long").alias("cases"))
     )
     snaps = (
-        spark.read.parquet(f"{root}/snapshots")
+        spark.read.schema(_STORED_SCHEMAS["snapshots"]).parquet(f"{root}/snapshots")
         .join(touched, "county", "left_semi")
         .select(*PANEL_KEYS, "vaccinated", F.lit(None).cast("date").alias("date"))
     )
