@@ -88,14 +88,17 @@ def uploads_of_kind(lines: DataFrame, prefix: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(prefix))
 
 
-def parse_uploads(lines: DataFrame, prefix: str, header: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_uploads(
+    lines: DataFrame, prefix: str, header: bool = True, columns: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Parsed rows and quarantined lines of one upload kind.
 
-    With ``header`` the header lines are skipped; without it a header line is
-    data like any other. Quarantined lines carry file_name, line_no, reason,
-    fields and the raw line.
+    ``columns`` defaults to the schema of the kind named by ``prefix``. With
+    ``header`` the header lines are skipped; without it a header line is data
+    like any other. Quarantined lines carry file_name, line_no, reason, fields
+    and the raw line.
     """
-    columns = UPLOAD_KINDS[prefix]
+    columns = UPLOAD_KINDS[prefix] if columns is None else columns
     split = split_lines(uploads_of_kind(lines, prefix), columns)
     valid = split.where(F.col("reason") == "ok")
     if header:

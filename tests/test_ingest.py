@@ -86,13 +86,7 @@ def test_odd_quotes_and_marks(spark):
         ("f", 9, "﻿1,2,3"),
     ]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
-    from cohortlens.sources import upload_lines as U
-
-    U.UPLOAD_KINDS["f"] = cols
-    try:
-        parsed, rejected = parse_uploads(df, "f")
-    finally:
-        del U.UPLOAD_KINDS["f"]
+    parsed, rejected = parse_uploads(df, "f", columns=cols)
     assert sorted(tuple(r) for r in parsed.collect()) == [
         ("f", 2, "x, y", 'he said "hi"', "z"),
         ("f", 3, 'p"q', None, "r"),
