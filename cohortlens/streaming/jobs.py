@@ -32,10 +32,31 @@ def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int
     )
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(
+    spark: SparkSession,
+    writer,
+    checkpoint: str,
+    available_now: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sizes the state of a stateful query.
+
+    A stateful query fixes its number of state partitions from
+    spark.sql.shuffle.partitions when it first starts and keeps it in the
+    checkpoint; it should follow the number of groups held, not the input
+    volume. The session setting is restored once the query has started.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = spark.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _overwrite(path: str):
@@ -52,6 +73,7 @@ def stream_case_counts(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep monthly case counts per (dimension, county, month, cohort) current as reports arrive.
 
@@ -63,7 +85,7 @@ def stream_case_counts(
     # One stateful aggregate: a stream cannot chain the batch job's two-level count.
     counts = case_cohorts(reports).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("cases"))
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(output_path))
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def stream_daily_arrivals(
@@ -73,6 +95,7 @@ def stream_daily_arrivals(
     checkpoint: str,
     files_per_trigger: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count case reports arriving per UTC day and county, to monitor the feed."""
     reports = _stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger)
@@ -80,7 +103,7 @@ def stream_daily_arrivals(
         received_day("received_at").alias("day"), F.col("res_county").alias("county")
     ).agg(F.count(F.lit(1)).alias("rows"))
     writer = daily.writeStream.outputMode("complete").foreachBatch(_overwrite(output_path))
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def stream_watermarked_case_counts(
@@ -91,6 +114,7 @@ def stream_watermarked_case_counts(
     allowed_lateness: str = "60 days",
     files_per_trigger: int = 1,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Monthly case counts that close each month once the event-time watermark passes it.
 
@@ -118,7 +142,7 @@ def stream_watermarked_case_counts(
         .drop("event_time")
     )
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", output_path)
-    return _run(writer, checkpoint, available_now)
+    return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
 def stream_snapshot_upsert(
@@ -135,7 +159,7 @@ def stream_snapshot_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         commit_next(spark, table_root, merge_latest(read_current(spark, table_root), batch))
 
-    return _run(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return _run(spark, feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def _impact_inputs(cases: DataFrame, feed: DataFrame) -> DataFrame:
@@ -191,7 +215,7 @@ def stream_impact_refresh(
         )
         refresh_counties(spark, root, touched)
 
-    return _run(inputs.writeStream.foreachBatch(refresh), checkpoint, available_now)
+    return _run(spark, inputs.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
 _STORED_SCHEMAS = {
