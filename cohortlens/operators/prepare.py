@@ -56,8 +56,14 @@ def group_mode(df: DataFrame, col: str, by: list[str]) -> DataFrame:
 
 
 def _fill_from(df: DataFrame, stats: DataFrame, col: str, by: list[str]) -> DataFrame:
+    """Join group statistics back to the rows.
+
+    The statistics have one row per group, so they are broadcast after a size
+    check: the large side is then never shuffled, and a group holding a large
+    share of the rows cannot skew a sort-merge join.
+    """
     cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in by]
-    joined = df.join(stats, cond, "left")
+    joined = df.join(broadcast_if_small(stats), cond, "left")
     filled = F.coalesce(F.col(col), F.col("_stat").cast(df.schema[col].dataType))
     return joined.select(*[filled.alias(c) if c == col else F.col(c) for c in df.columns])
 
@@ -158,7 +164,7 @@ def label_lookup(labels: DataFrame, dimension: str, source: str) -> DataFrame:
     return (
         labels.where((F.col("dimension") == dimension) & (F.col("source") == source))
         .select("raw_label", "cohort")
-        .dropDuplicates(["raw_label"])
+        .distinct()
     )
 
 
