@@ -209,3 +209,64 @@ def recode(
     return joined.select(
         *[F.coalesce(lookup["_code"], df[c]).alias(c) if c == label_col else df[c] for c in df.columns]
     )
+
+
+def conform_schema(df: DataFrame, spec: Mapping[str, Mapping[str, object]]) -> DataFrame:
+    """One projection that makes columns join-compatible.
+
+    ``spec`` maps an output column to options: ``source`` (input column,
+    default the same name), ``trim``, ``upper`` (booleans), ``empty_as_null``
+    and ``type`` ('date', 'month', 'double', 'long' or a Spark type name, parsed
+    with the library's lenient rules so invalid text becomes null). Columns not
+    in ``spec`` are dropped.
+    """
+    out = []
+    for name, opts in spec.items():
+        c = F.col(str(opts.get("source", name)))
+        if opts.get("trim"):
+            c = F.trim(c)
+        if opts.get("upper"):
+            c = F.upper(c)
+        if opts.get("empty_as_null"):
+            c = F.when(c != F.lit(""), c)
+        kind = opts.get("type")
+        if kind == "date":
+            c = parse_date(c)
+        elif kind == "month":
+            c = parse_month(c)
+        elif kind == "double":
+            c = parse_decimal(c)
+        elif kind == "long":
+            c = parse_whole(c)
+        elif kind is not None:
+            c = c.try_cast(str(kind))
+        out.append(c.alias(name))
+    return df.select(*out)
+
+
+def derive_month(df: DataFrame, date_col: str, out: str) -> DataFrame:
+    """Add ``out`` = 'yyyy-MM' of a valid 'yyyy-MM-dd' date text (null otherwise)."""
+    return df.withColumn(out, F.date_format(parse_date(date_col), "yyyy-MM"))
+
+
+def encode_values(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
+    """Recode a column through a caller-given mapping; unmapped values (and null) pass through."""
+    if not mapping:
+        return df
+    lookup = F.create_map(*[F.lit(v) for kv in mapping.items() for v in kv])
+    return df.withColumn(col, F.coalesce(F.element_at(lookup, F.col(col)), F.col(col)))
+
+
+def bucket_values(df: DataFrame, col: str, edges: list[float], labels: list[str], out: str | None = None) -> DataFrame:
+    """Bucket a numeric column into bands closed on the left: [edges[i], edges[i+1]) -> labels[i].
+
+    The last band is open-ended; values below the first edge or null give null.
+    """
+    if len(edges) != len(labels):
+        raise ValueError("one label per lower edge")
+    v = F.col(col).try_cast("double")
+    expr = None
+    for lower, label in sorted(zip(edges, labels), reverse=True):
+        cond = v >= F.lit(float(lower))
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return df.withColumn(out or col, expr)
