@@ -1,112 +1,94 @@
-"""Tail probabilities of Student's t distribution for correlation significance.
+"""Tail probabilities of Student's t distribution as native column expressions.
 
-Spark has no t-distribution CDF, so the two-sided p-value is evaluated with a
-vectorised regularised incomplete beta function (continued fraction, modified
-Lentz method) in an Arrow-batched pandas UDF. It runs once per result row
-(one per county and dimension), never per input row.
+The two-sided p-value of a correlation r over n pairs is
+
+    P(|T| > |t|) = I_x(df/2, 1/2),  x = df / (df + t^2) = 1 - r^2,  df = n - 2,
+
+with I the regularised incomplete beta function. It is evaluated with the
+power series of I_x(a, b) (every term positive, so small p-values keep full
+relative precision) and the symmetry I_x(a, b) = 1 - I_{1-x}(b, a) where
+that converges faster. The series runs in Spark's higher-order `aggregate`,
+and log-gamma is the Lanczos approximation, so no Python is involved.
 """
 
 from __future__ import annotations
 
 import math
-import sys
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql.functions import pandas_udf
-
-# Ship this module's code with the UDF, so executors need not have the package installed.
-register_pickle_by_value(sys.modules[__name__])
-
-_TINY = 1e-300
-_EPS = 1e-16
-_MAX_ITER = 10_000
-
-
-def _betacf(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Continued fraction of the incomplete beta function, element-wise."""
-    qab = a + b
-    qap = a + 1.0
-    qam = a - 1.0
-    c = np.ones_like(x)
-    d = 1.0 - qab * x / qap
-    d = np.where(np.abs(d) < _TINY, _TINY, d)
-    d = 1.0 / d
-    h = d.copy()
-    done = np.zeros(x.shape, dtype=bool)
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        h = np.where(done, h, h * d * c)
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = np.where(np.abs(d) < _TINY, _TINY, d)
-        c = 1.0 + aa / c
-        c = np.where(np.abs(c) < _TINY, _TINY, c)
-        d = 1.0 / d
-        delta = d * c
-        h = np.where(done, h, h * delta)
-        done |= np.abs(delta - 1.0) < _EPS
-        if done.all():
-            break
-    return h
-
-
-def regularized_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """I_x(a, b) for 0 <= x <= 1, element-wise."""
-    a, b, x = (np.asarray(v, dtype=float) for v in (a, b, x))
-    lgamma = np.vectorize(math.lgamma, otypes=[float])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        log_front = (
-            lgamma(a + b) - lgamma(a) - lgamma(b) + a * np.log(x) + b * np.log1p(-x)
-        )
-        front = np.exp(log_front)
-        direct = x < (a + 1.0) / (a + b + 2.0)
-        out = np.where(
-            direct,
-            front * _betacf(a, b, x) / a,
-            1.0 - front * _betacf(b, a, 1.0 - x) / b,
-        )
-    out = np.where(x <= 0.0, 0.0, out)
-    out = np.where(x >= 1.0, 1.0, out)
-    return out
-
-
-def t_two_sided_p(r: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Two-sided p-value of t = r*sqrt((n-2)/(1-r^2)) with n-2 degrees of freedom.
-
-    Uses P(|T| > |t|) = I_{df/(df+t^2)}(df/2, 1/2) and df/(df+t^2) = 1 - r^2.
-    0 when |r| = 1; NaN (null in Spark) when r is undefined or n < 3.
-    """
-    r = np.asarray(r, dtype=float)
-    n = np.asarray(n, dtype=float)
-    df = n - 2.0
-    valid = np.isfinite(r) & (df >= 1.0)
-    rr = np.where(valid, np.clip(r, -1.0, 1.0), 0.0)
-    dd = np.where(valid, df, 1.0)
-    x = 1.0 - rr * rr
-    p = regularized_beta(dd / 2.0, np.full_like(dd, 0.5), x)
-    p = np.where(np.abs(rr) >= 1.0, 0.0, p)
-    return np.where(valid, np.clip(p, 0.0, 1.0), np.nan)
 
-
-@pandas_udf(T.DoubleType())
-def _t_p_udf(r: pd.Series, n: pd.Series) -> pd.Series:
-    p = t_two_sided_p(r.astype(float).to_numpy(), n.astype(float).to_numpy())
-    return pd.Series(p).where(~np.isnan(p), None)
+from cohortlens.functions._cols import as_col
+
+# Lanczos approximation of the gamma function, g = 7, nine coefficients.
+_LANCZOS_G = 7.0
+_LANCZOS = [
+    0.99999999999980993,
+    676.5203681218851,
+    -1259.1392167224028,
+    771.32342877765313,
+    -176.61502916214059,
+    12.507343278686905,
+    -0.13857109526572012,
+    9.9843695780195716e-6,
+    1.5056327351493116e-7,
+]
+
+
+def log_gamma(z: Column) -> Column:
+    """ln Gamma(z) for z >= 1/2 (Lanczos, relative error about 1e-15)."""
+    zm = z - F.lit(1.0)
+    series = F.lit(_LANCZOS[0])
+    for i, c in enumerate(_LANCZOS[1:], start=1):
+        series = series + F.lit(c) / (zm + F.lit(float(i)))
+    t = zm + F.lit(_LANCZOS_G + 0.5)
+    return F.lit(0.5 * math.log(2 * math.pi)) + (zm + F.lit(0.5)) * F.log(t) - t + F.log(series)
+
+
+def _beta_series(a: Column, b: Column, x: Column, terms: Column) -> Column:
+    """x^a (1-x)^b / (a B(a,b)) * sum_k (a+b)_k / (a+1)_k x^k, summed over ``terms`` terms."""
+    log_front = (
+        a * F.log(x)
+        + b * F.log1p(-x)
+        - F.log(a)
+        - (log_gamma(a) + log_gamma(b) - log_gamma(a + b))
+    )
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
+    summed = F.aggregate(
+        F.sequence(F.lit(0), terms - F.lit(1)),
+        start,
+        lambda acc, k: F.struct(
+            (acc["term"] * (a + b + k) / (a + F.lit(1.0) + k) * x).alias("term"),
+            (acc["total"] + acc["term"]).alias("total"),
+        ),
+        lambda acc: acc["total"],
+    )
+    return F.exp(log_front) * summed
+
+
+def regularized_beta_half(a: Column, x: Column) -> Column:
+    """I_x(a, 1/2) for a >= 1/2 and 0 < x < 1."""
+    half = F.lit(0.5)
+    # Terms needed for the geometric tail of each series to fall below 1e-17.
+    direct_terms = (F.lit(40.0) * (a + F.lit(3.0))).cast("int")
+    mirror_terms = (F.lit(40.0) + F.lit(2.0) * a).cast("int")
+    direct = x < (a + F.lit(1.0)) / (a + half + F.lit(2.0))
+    return F.when(direct, _beta_series(a, half, x, direct_terms)).otherwise(
+        F.lit(1.0) - _beta_series(half, a, F.lit(1.0) - x, mirror_terms)
+    )
 
 
 def correlation_p_value(r, n) -> Column:
-    """Column: two-sided Student-t p-value of a correlation coefficient r over n pairs."""
-    r = F.col(r) if isinstance(r, str) else r
-    n = F.col(n) if isinstance(n, str) else n
-    return F.when(r.isNotNull() & (n >= 3), _t_p_udf(r, n.cast("double")))
+    """Two-sided Student-t p-value of a correlation coefficient r over n pairs.
+
+    t = r * sqrt((n - 2) / (1 - r^2)) with n - 2 degrees of freedom; 0 when
+    |r| = 1; null when r is null or n < 3.
+    """
+    r, n = as_col(r), as_col(n)
+    df = n.cast("double") - F.lit(2.0)
+    r2 = F.least(r * r, F.lit(1.0))
+    p = regularized_beta_half(df / F.lit(2.0), F.lit(1.0) - r2)
+    clamped = F.greatest(F.lit(0.0), F.least(F.lit(1.0), p))
+    return F.when(r.isNull() | (n < 3), F.lit(None).cast("double")).when(
+        r2 >= F.lit(1.0), F.lit(0.0)
+    ).when(r2 <= F.lit(0.0), F.lit(1.0)).otherwise(clamped)

@@ -123,17 +123,18 @@ def _t_p_by_integration(r, n, steps=200_000):
     return 1 - 2 * area * h / 3
 
 
-def test_t_p_values_match_integration():
-    import numpy as np
+def test_t_p_values_match_integration(spark):
+    from cohortlens.functions.distributions import correlation_p_value
 
-    from cohortlens.functions.distributions import t_two_sided_p
-
-    cases = [(0.3, 10), (-0.5, 25), (0.05, 60), (0.9, 5), (-0.2, 3), (0.7, 90)]
-    got = t_two_sided_p(np.array([r for r, _ in cases]), np.array([n for _, n in cases]))
+    cases = [(0.3, 10), (-0.5, 25), (0.05, 60), (0.9, 5), (-0.2, 3), (0.7, 90), (-0.95, 150), (0.999, 40)]
+    df = spark.createDataFrame(cases, "r double, n long")
+    got = [row.p for row in df.select(correlation_p_value("r", "n").alias("p")).collect()]
     for (r, n), p in zip(cases, got):
-        assert p == pytest.approx(_t_p_by_integration(r, n), abs=1e-8)
-    edge = t_two_sided_p(np.array([1.0, np.nan, 0.5]), np.array([10, 10, 2]))
-    assert edge[0] == 0.0 and np.isnan(edge[1]) and np.isnan(edge[2])
+        want = _t_p_by_integration(r, n)
+        assert p == pytest.approx(want, rel=1e-7, abs=1e-12)
+    edge = spark.createDataFrame([(1.0, 10), (None, 10), (0.5, 2), (0.0, 10)], "r double, n long")
+    got = [row.p for row in edge.select(correlation_p_value("r", "n").alias("p")).collect()]
+    assert got == [0.0, None, None, 1.0]
 
 
 def test_impact_p_values_job(spark, sf001):
