@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions._cols import as_col
@@ -45,50 +45,69 @@ def log_gamma(z: Column) -> Column:
     return F.lit(0.5 * math.log(2 * math.pi)) + (zm + F.lit(0.5)) * F.log(t) - t + F.log(series)
 
 
-def _beta_series(a: Column, b: Column, x: Column, terms: Column) -> Column:
-    """x^a (1-x)^b / (a B(a,b)) * sum_k (a+b)_k / (a+1)_k x^k, summed over ``terms`` terms."""
-    log_front = (
-        a * F.log(x)
-        + b * F.log1p(-x)
-        - F.log(a)
-        - (log_gamma(a) + log_gamma(b) - log_gamma(a + b))
+_EPS = 1e-17
+
+
+def beta_half_parameters(a: Column, x: Column) -> Column:
+    """Parameters of the power series that evaluates I_x(a, 1/2), as one struct.
+
+    Below x = (a+1)/(a+5/2) the series of I_x(a, 1/2) is summed directly;
+    above it, the series of I_{1-x}(1/2, a) and the symmetry. Both share
+    B(a, 1/2). ``terms`` bounds the geometric tail of the series below 1e-17
+    relative to its sum, from the largest ratio of consecutive terms.
+    """
+    half = F.lit(0.5)
+    direct = x < (a + F.lit(1.0)) / (a + F.lit(2.5))
+    y = F.when(direct, x).otherwise(F.lit(1.0) - x)
+    first = F.when(direct, a).otherwise(half)
+    second = F.when(direct, half).otherwise(a)
+    ratio = F.when(direct, y).otherwise(F.greatest(y, (a + half) / F.lit(1.5) * y))
+    terms = F.ceil((F.lit(math.log(_EPS)) + F.log1p(-ratio)) / F.log(ratio)) + F.lit(2)
+    return F.struct(
+        direct.alias("direct"),
+        first.alias("a"),
+        second.alias("b"),
+        y.alias("y"),
+        (log_gamma(a) + F.lit(0.5 * math.log(math.pi)) - log_gamma(a + half)).alias("log_beta"),
+        F.greatest(F.lit(1), terms.cast("int")).alias("terms"),
     )
-    start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"))
+
+
+def beta_half_from_parameters(params: Column) -> Column:
+    """I_x(a, 1/2) from ``beta_half_parameters``: y^a (1-y)^b / (a B) * sum_k (a+b)_k / (a+1)_k y^k."""
+    a, b, y = params["a"], params["b"], params["y"]
+    log_front = a * F.log(y) + b * F.log1p(-y) - F.log(a) - params["log_beta"]
     summed = F.aggregate(
-        F.sequence(F.lit(0), terms - F.lit(1)),
-        start,
+        F.sequence(F.lit(0), params["terms"] - F.lit(1)),
+        F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total")),
         lambda acc, k: F.struct(
-            (acc["term"] * (a + b + k) / (a + F.lit(1.0) + k) * x).alias("term"),
+            (acc["term"] * (a + b + k) / (a + F.lit(1.0) + k) * y).alias("term"),
             (acc["total"] + acc["term"]).alias("total"),
         ),
         lambda acc: acc["total"],
     )
-    return F.exp(log_front) * summed
-
-
-def regularized_beta_half(a: Column, x: Column) -> Column:
-    """I_x(a, 1/2) for a >= 1/2 and 0 < x < 1."""
-    half = F.lit(0.5)
-    # Terms needed for the geometric tail of each series to fall below 1e-17.
-    direct_terms = (F.lit(40.0) * (a + F.lit(3.0))).cast("int")
-    mirror_terms = (F.lit(40.0) + F.lit(2.0) * a).cast("int")
-    direct = x < (a + F.lit(1.0)) / (a + half + F.lit(2.0))
-    return F.when(direct, _beta_series(a, half, x, direct_terms)).otherwise(
-        F.lit(1.0) - _beta_series(half, a, F.lit(1.0) - x, mirror_terms)
-    )
+    s = F.exp(log_front) * summed
+    return F.when(params["direct"], s).otherwise(F.lit(1.0) - s)
 
 
-def correlation_p_value(r, n) -> Column:
-    """Two-sided Student-t p-value of a correlation coefficient r over n pairs.
+def with_correlation_p_value(df: DataFrame, r: str, n: str, out: str) -> DataFrame:
+    """Add the two-sided Student-t p-value of correlation ``r`` over ``n`` pairs as ``out``.
 
     t = r * sqrt((n - 2) / (1 - r^2)) with n - 2 degrees of freedom; 0 when
-    |r| = 1; null when r is null or n < 3.
+    |r| = 1; null when r is null or n < 3. The series parameters are
+    materialised in a column first, so the summing lambda reads plain fields.
     """
-    r, n = as_col(r), as_col(n)
-    df = n.cast("double") - F.lit(2.0)
-    r2 = F.least(r * r, F.lit(1.0))
-    p = regularized_beta_half(df / F.lit(2.0), F.lit(1.0) - r2)
-    clamped = F.greatest(F.lit(0.0), F.least(F.lit(1.0), p))
-    return F.when(r.isNull() | (n < 3), F.lit(None).cast("double")).when(
-        r2 >= F.lit(1.0), F.lit(0.0)
-    ).when(r2 <= F.lit(0.0), F.lit(1.0)).otherwise(clamped)
+    rc, nc = F.col(r), F.col(n)
+    r2 = F.least(rc * rc, F.lit(1.0))
+    defined = rc.isNotNull() & (nc >= 3) & (r2 > F.lit(0.0)) & (r2 < F.lit(1.0))
+    a = (nc.cast("double") - F.lit(2.0)) / F.lit(2.0)
+    params = f"_{out}_series"
+    staged = df.withColumn(params, F.when(defined, beta_half_parameters(a, F.lit(1.0) - r2)))
+    p = F.greatest(F.lit(0.0), F.least(F.lit(1.0), beta_half_from_parameters(F.col(params))))
+    value = (
+        F.when(rc.isNull() | (nc < 3), F.lit(None).cast("double"))
+        .when(r2 >= F.lit(1.0), F.lit(0.0))
+        .when(r2 <= F.lit(0.0), F.lit(1.0))
+        .otherwise(p)
+    )
+    return staged.withColumn(out, value).drop(params)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import average_rank, correlation, safe_ratio
-from cohortlens.functions.distributions import correlation_p_value
+from cohortlens.functions.distributions import with_correlation_p_value
 
 IMPACT_KEYS = ["dimension", "county"]
 
@@ -84,12 +84,9 @@ def cohort_impact(
 
 def impact_p_values(impact: DataFrame) -> DataFrame:
     """Two-sided Student-t significance of each row's Pearson and Spearman coefficients."""
-    return impact.select(
-        *IMPACT_KEYS,
-        "n",
-        correlation_p_value("pearson", "n").alias("p_pearson"),
-        correlation_p_value("spearman", "n").alias("p_spearman"),
-    )
+    with_p = with_correlation_p_value(impact, "pearson", "n", "p_pearson")
+    with_p = with_correlation_p_value(with_p, "spearman", "n", "p_spearman")
+    return with_p.select(*IMPACT_KEYS, "n", "p_pearson", "p_spearman")
 
 
 def least_squares(panel: DataFrame, by: list[str] | None = None) -> DataFrame:

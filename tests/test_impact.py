@@ -124,16 +124,16 @@ def _t_p_by_integration(r, n, steps=200_000):
 
 
 def test_t_p_values_match_integration(spark):
-    from cohortlens.functions.distributions import correlation_p_value
+    from cohortlens.functions.distributions import with_correlation_p_value
 
     cases = [(0.3, 10), (-0.5, 25), (0.05, 60), (0.9, 5), (-0.2, 3), (0.7, 90), (-0.95, 150), (0.999, 40)]
     df = spark.createDataFrame(cases, "r double, n long")
-    got = [row.p for row in df.select(correlation_p_value("r", "n").alias("p")).collect()]
+    got = [row.p for row in with_correlation_p_value(df, "r", "n", "p").collect()]
     for (r, n), p in zip(cases, got):
         want = _t_p_by_integration(r, n)
         assert p == pytest.approx(want, rel=1e-7, abs=1e-12)
     edge = spark.createDataFrame([(1.0, 10), (None, 10), (0.5, 2), (0.0, 10)], "r double, n long")
-    got = [row.p for row in edge.select(correlation_p_value("r", "n").alias("p")).collect()]
+    got = [row.p for row in with_correlation_p_value(edge, "r", "n", "p").collect()]
     assert got == [0.0, None, None, 1.0]
 
 
