@@ -7,20 +7,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.versions import as_of, merge_latest
+from cohortlens.schemas import VACCINATION_FEED_SCHEMA
+from cohortlens.sources.snapshot_table import merge_into, read_table
 from cohortlens.sources.storage import output_dir
 from cohortlens.sources.tables import read_vaccination_feed
-from cohortlens.sources.versioned import commit_next, read_current
 
 
-def upsert_feed(spark: SparkSession, table_root: str, incoming: DataFrame) -> DataFrame:
-    """Merge incoming feed rows into the versioned snapshot table at ``table_root``."""
-    return commit_next(spark, table_root, merge_latest(read_current(spark, table_root), incoming))
+def upsert_feed(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+    """Merge incoming feed rows into the snapshot table at ``table_path`` and return the table."""
+    merge_into(spark, table_path, incoming, merge_latest)
+    return read_table(spark, table_path, VACCINATION_FEED_SCHEMA)
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole vaccination feed into the persisted current snapshot table."""
-    root = output_dir(spark, "current_snapshots", data_dir)
-    return upsert_feed(spark, root, read_vaccination_feed(spark, data_dir))
+    path = output_dir(spark, "current_snapshots", data_dir)
+    return upsert_feed(spark, path, read_vaccination_feed(spark, data_dir))
 
 
 def _micros(instant: dt.datetime) -> int:

@@ -21,7 +21,7 @@ from cohortlens.operators.versions import merge_latest
 from cohortlens.schemas import CASE_REPORTS_SCHEMA, DIMENSIONS, STATE, VACCINATION_FEED_SCHEMA
 from cohortlens.sources.sinks import write_partitioned
 from cohortlens.sources.storage import path_exists
-from cohortlens.sources.versioned import commit_next, read_current
+from cohortlens.sources.snapshot_table import merge_into
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int) -> DataFrame:
@@ -153,11 +153,15 @@ def stream_snapshot_upsert(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply arriving vaccination feed rows, revisions included, to the versioned snapshot table."""
+    """Apply arriving vaccination feed rows, revisions included, to the snapshot table.
+
+    Each micro-batch rewrites only the partitions its rows touch; a replayed
+    batch merges to the same table.
+    """
     feed = _stream(spark, source_dir, VACCINATION_FEED_SCHEMA, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        commit_next(spark, table_root, merge_latest(read_current(spark, table_root), batch))
+        merge_into(spark, table_root, batch, merge_latest)
 
     return _run(spark, feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 

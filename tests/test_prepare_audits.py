@@ -116,12 +116,32 @@ def test_merge_is_idempotent_and_split_independent(spark, sf001):
     assert whole.count() == feed.select("county", "demographic_category", "demographic_value", "administered_date").distinct().count()
 
 
-def test_versioned_upsert_reruns_unchanged(spark, sf0001, scratch_dir):
+def test_partitioned_upsert_reruns_unchanged_and_touches_only_its_partitions(spark, sf0001, scratch_dir):
+    import os
+
     feed = read_vaccination_feed(spark, sf0001)
-    root = f"{scratch_dir}/snap"
-    first = V.upsert_feed(spark, root, feed.where("received_at < '2021-01-01'"))
-    second = V.upsert_feed(spark, root, feed)
-    third = V.upsert_feed(spark, root, feed)
-    assert first.count() <= second.count()
-    assert second.exceptAll(third).count() == 0 and third.exceptAll(second).count() == 0
-    assert second.schema == spark.read.schema(VACCINATION_FEED_SCHEMA).parquet(f"{scratch_dir}/snap/v00000002").schema
+    path = f"{scratch_dir}/snap"
+    early = feed.where("received_at < '2021-01-01'")
+    V.upsert_feed(spark, path, early)
+
+    def stamps():
+        out = {}
+        for root, _, files in os.walk(path):
+            for f in files:
+                if f.endswith(".parquet"):
+                    out[os.path.join(root, f)] = os.stat(os.path.join(root, f)).st_mtime_ns
+        return out
+
+    before = stamps()
+    # Rows dated in one month only: every other partition must stay untouched.
+    one_month = feed.where("administered_date LIKE '2020-08-%'")
+    V.upsert_feed(spark, path, one_month)
+    after = stamps()
+    assert all(after.get(k) == v for k, v in before.items() if "date_month=2020-08" not in k)
+    want = sorted(map(tuple, merge_latest(None, feed).collect()), key=repr)
+    # Each merge is read back before the next one replaces its partitions.
+    second = sorted(map(tuple, V.upsert_feed(spark, path, feed).collect()), key=repr)
+    third_df = V.upsert_feed(spark, path, feed)
+    third = sorted(map(tuple, third_df.collect()), key=repr)
+    assert second == want and third == want
+    assert third_df.schema.fieldNames() == VACCINATION_FEED_SCHEMA.fieldNames()
