@@ -27,10 +27,36 @@ from cohortlens.operators.stats import (
     running_cases,
 )
 from cohortlens.plans._common import persist
-from cohortlens.schemas import DIMENSIONS
+from cohortlens.operators.filters import filter_counties
+from cohortlens.schemas import CALENDAR_END, CALENDAR_START, DIMENSIONS, STATE
 from cohortlens.sources.tables import read_case_reports, read_vaccination_feed
 
 
+def cohort_impact_of(
+    cases: DataFrame,
+    vaccinations: DataFrame,
+    dimensions=None,
+    state: str | None = STATE,
+    counties: list[str] | None = None,
+    start: str = CALENDAR_START,
+    end: str = CALENDAR_END,
+    accumulate: str = "newest_first",
+    per_cohort: bool = False,
+) -> DataFrame:
+    """Impact coefficients of any two feed DataFrames (for example read from CSV files).
+
+    Both inputs carry the feeds' text columns. ``counties`` restricts both
+    sides to the listed names before anything else; the defaults are the
+    analysis constants (California, both dimensions, July 2020 to December
+    2021, newest-first pooled running totals).
+    """
+    if counties is not None:
+        cases = filter_counties(cases, counties, "res_county")
+        vaccinations = filter_counties(vaccinations, counties, "county")
+    panel = build_panel(cases, vaccinations, dimensions, state, start, end)
+    return cohort_impact(panel, accumulate=accumulate, per_cohort=per_cohort)
+
+
 def _panel(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     return build_panel(
         read_case_reports(spark, data_dir), read_vaccination_feed(spark, data_dir), **options

@@ -69,3 +69,27 @@ def test_partitioning_does_not_matter(spark, sf001, parts):
     base = cohort_impact(build_panel(cases, vacc))
     other = cohort_impact(build_panel(cases.repartition(parts), vacc.repartition(parts)))
     assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+def test_impact_of_csv_inputs_equals_stored_tables(spark, sf001, scratch_dir):
+    from cohortlens.schemas import CASE_COLUMNS, VACCINATION_COLUMNS
+    from cohortlens.sources.csv_files import read_cases, read_vaccinations
+
+    cases = read_case_reports(spark, sf001)
+    vacc = read_vaccination_feed(spark, sf001)
+    verbatim = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    cases.select(*CASE_COLUMNS).write.options(**verbatim).csv(f"{scratch_dir}/cases")
+    vacc.select(*VACCINATION_COLUMNS).write.options(**verbatim).csv(f"{scratch_dir}/vacc")
+    from_csv = P.cohort_impact_of(
+        read_cases(spark, f"{scratch_dir}/cases"), read_vaccinations(spark, f"{scratch_dir}/vacc")
+    )
+    stored = P.impact(spark, sf001)
+    assert from_csv.exceptAll(stored).count() == 0 and stored.exceptAll(from_csv).count() == 0
+    one = P.cohort_impact_of(cases, vacc, counties=["O'BERBRIMONT"]).collect()
+    assert one and {r.county for r in one} == {"O'BERBRIMONT"}
+
+
+def test_shared_folder_is_required(spark):
+    from cohortlens.sources.storage import shared_root
+
+    assert shared_root(spark)
