@@ -16,17 +16,20 @@ from cohortlens.operators.prepare import broadcast_if_small
 from cohortlens.schemas import MISSING_CODES, STATE
 
 SERIES_KEYS = ["county", "demographic_category", "demographic_value"]
+
+# ASCII white space: blank, tab, line feed, carriage return, form feed, vertical tab.
+_WHITE_SPACE = " \t\n\r\f\x0b"
 VERSION_KEYS = [*SERIES_KEYS, "administered_date"]
 
 
 def null_profile(df: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, blank texts and the missing-value codes 'Missing' and 'Unknown'."""
+    """Per column: rows, nulls, blank texts (empty or only white space) and the codes 'Missing' and 'Unknown'."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c, dtype in df.dtypes:
         text = dtype == "string"
         col = F.col(c)
         aggs.append(F.count_if(col.isNull()).alias(f"n__{c}"))
-        blank = F.count_if(F.trim(col) == F.lit("")) if text else F.lit(0).cast("long")
+        blank = F.count_if(F.translate(col, _WHITE_SPACE, "") == F.lit("")) if text else F.lit(0).cast("long")
         coded = F.count_if(col.isin(MISSING_CODES)) if text else F.lit(0).cast("long")
         aggs += [blank.alias(f"b__{c}"), coded.alias(f"c__{c}")]
     wide = df.agg(*aggs)

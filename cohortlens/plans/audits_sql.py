@@ -13,7 +13,8 @@ def _profile_row(c: str) -> str:
     if c == "received_at":
         blanks, coded = "0", "0"
     else:
-        blanks, coded = f"count_if(trim({c}) = '')", f"count_if({c} IN ('Missing', 'Unknown'))"
+        blanks = f"count_if(regexp_full_match({c}, '[ \\t\\n\\r\\f\\x0B]*'))"
+        coded = f"count_if({c} IN ('Missing', 'Unknown'))"
     return (
         f"SELECT '{c}' AS \"column\", count(*)::BIGINT AS rows, count_if({c} IS NULL)::BIGINT AS nulls,"
         f" ({blanks})::BIGINT AS blanks, ({coded})::BIGINT AS coded FROM case_reports"
@@ -137,7 +138,7 @@ SNAPSHOTS_AS_OF_SQL = _latest("WHERE received_at <= TIMESTAMPTZ '2021-06-30 00:0
 CONFORMED_IMPACT_SQL = f"""
 WITH lab AS (SELECT DISTINCT dimension, source, raw_label, cohort FROM cohort_labels),
 ca AS (
-  SELECT CASE WHEN upper(trim(res_county)) <> '' THEN upper(trim(res_county)) END AS county,
+  SELECT upper(trim(res_county)) AS county,
          {_month('case_month')} AS month,
          CASE WHEN regexp_matches(trim(age_group), '^[0-9]+$') THEN CASE
               WHEN try_cast(trim(age_group) AS DOUBLE) >= 65 THEN '65+'
@@ -154,7 +155,7 @@ case_counts AS (
   GROUP BY ALL),
 v AS (
   SELECT CASE lower(demographic_category) WHEN 'age group' THEN 'age_group' WHEN 'race/ethnicity' THEN 'race' END AS dimension,
-         CASE WHEN upper(trim(county)) <> '' THEN upper(trim(county)) END AS county,
+         upper(trim(county)) AS county,
          demographic_value AS raw_value, trim(demographic_value) AS label,
          {_date('administered_date')} AS date, {_month('administered_month')} AS month,
          {_decimal('cumulative_fully_vaccinated')} AS vaccinated, received_at

@@ -22,8 +22,8 @@ from cohortlens.sources.tables import read_case_reports, read_cohort_labels, rea
 
 
 def conform_county(col: str) -> Column:
-    c = F.upper(F.trim(F.col(col)))
-    return F.when(c != F.lit(""), c)
+    """County name with surrounding blanks removed, upper-cased."""
+    return F.upper(F.trim(F.col(col)))
 
 
 def conformed_case_counts(

@@ -145,3 +145,12 @@ def test_partitioned_upsert_reruns_unchanged_and_touches_only_its_partitions(spa
     third = sorted(map(tuple, third_df.collect()), key=repr)
     assert second == want and third == want
     assert third_df.schema.fieldNames() == VACCINATION_FEED_SCHEMA.fieldNames()
+
+
+def test_null_profile_counts_white_space_only_values(spark):
+    from cohortlens.operators.quality import null_profile
+
+    # Invented values: empty, blanks, a tab, a line break, a code and ordinary text.
+    df = spark.createDataFrame([("",), ("  ",), ("\t",), (" \n ",), ("Missing",), ("x y",), (None,)], "c string")
+    r = null_profile(df).first()
+    assert (r.rows, r.nulls, r.blanks, r.coded) == (7, 1, 4, 1)
