@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import parse_date, parse_decimal, parse_month, parse_whole
 from cohortlens.schemas import AGE_BANDS
+from cohortlens.sources.storage import cut_lineage
 
 # Coded case columns whose null means "not recorded".
 CODED_LABELS = ["age_group", "sex", "race", "ethnicity", "hospital_yn", "icu_yn", "death_yn"]
 
-# Rows of the label map are tiny; beyond this many rows a regular join is used instead of a broadcast.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest lookup table (in rows) that is broadcast; beyond it a regular shuffled join is used.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -58,12 +59,13 @@ def group_mode(df: DataFrame, col: str, by: list[str]) -> DataFrame:
 def _fill_from(df: DataFrame, stats: DataFrame, col: str, by: list[str]) -> DataFrame:
     """Join group statistics back to the rows.
 
-    The statistics have one row per group, so they are broadcast after a size
-    check: the large side is then never shuffled, and a group holding a large
-    share of the rows cannot skew a sort-merge join.
+    The statistics have one row per group. They are frozen with a reliable
+    checkpoint (so the size check does not scan the input a second time) and
+    broadcast when small: the large side is then never shuffled, and a group
+    holding a large share of the rows cannot skew a sort-merge join.
     """
     cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in by]
-    joined = df.join(broadcast_if_small(stats), cond, "left")
+    joined = df.join(broadcast_if_small(cut_lineage(stats)), cond, "left")
     filled = F.coalesce(F.col(col), F.col("_stat").cast(df.schema[col].dataType))
     return joined.select(*[filled.alias(c) if c == col else F.col(c) for c in df.columns])
 
