@@ -1,4 +1,4 @@
-"""A persisted snapshot table merged in place, one partition per month of the published date.
+"""Persisted tables merged in place, one partition per month (or other value) of the rows.
 
 A merge touches only the partitions its incoming rows fall in: it reads
 those partitions of the current table (partition pruning through a semi-join
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,20 @@ def date_month(date_col: str = "administered_date") -> Column:
     return F.substring(F.col(date_col), 1, 7)
 
 
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """A merge in which an incoming row replaces the stored row of the same key (nulls equal)."""
+
+    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        fresh = incoming.withColumn("_incoming", F.lit(1))
+        if current is None:
+            return fresh.drop("_incoming")
+        rows = current.withColumn("_incoming", F.lit(0)).unionByName(fresh)
+        w = Window.partitionBy(*keys).orderBy(F.col("_incoming").desc())
+        return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", "_incoming")
+
+    return merge
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The current table with its declared columns (the partition column is not exposed)."""
     full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])

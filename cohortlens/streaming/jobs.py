@@ -9,7 +9,7 @@ lost and nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +21,7 @@ from cohortlens.operators.versions import merge_latest
 from cohortlens.schemas import CASE_REPORTS_SCHEMA, DIMENSIONS, STATE, VACCINATION_FEED_SCHEMA
 from cohortlens.sources.sinks import write_partitioned
 from cohortlens.sources.storage import path_exists
-from cohortlens.sources.snapshot_table import merge_into
+from cohortlens.sources.snapshot_table import merge_into, read_table, replace_by_key
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int) -> DataFrame:
@@ -59,9 +59,36 @@ def _run(
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _overwrite(path: str):
+COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("dimension", T.StringType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("cohort", T.StringType()),
+        T.StructField("cases", T.LongType()),
+    ]
+)
+ARRIVALS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def _merge_updates(spark: SparkSession, path: str, keys: list[str], partition: Column):
+    """foreachBatch sink: merge the groups updated in a micro-batch into a partitioned table.
+
+    Update mode emits only the groups whose count changed, each with its new
+    total; they replace the stored rows, and only the partitions they fall in
+    are rewritten. A replayed batch carries the same totals, so the merge is
+    idempotent.
+    """
+    merge = replace_by_key(keys)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        merge_into(spark, path, batch, merge, partition)
 
     return write
 
@@ -78,16 +105,23 @@ def stream_case_counts(
     """Keep monthly case counts per (dimension, county, month, cohort) current as reports arrive.
 
     No watermark: a report is counted whenever it arrives, however late. The
-    state holds one counter per group, and every micro-batch rewrites the
-    counts table from it.
+    state holds one counter per group; each micro-batch merges the changed
+    counters into the counts table, partitioned by month. Read it with
+    ``read_counts``.
     """
     reports = _stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger)
     # One stateful aggregate: a stream cannot chain the batch job's two-level count.
     counts = case_cohorts(reports).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("cases"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(output_path))
+    sink = _merge_updates(spark, output_path, PANEL_KEYS, F.date_format("month", "yyyy-MM"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The streamed case counts table."""
+    return read_table(spark, path, COUNTS_SCHEMA)
+
+
 def stream_daily_arrivals(
     spark: SparkSession,
     source_dir: str,
@@ -97,15 +131,25 @@ def stream_daily_arrivals(
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Count case reports arriving per UTC day and county, to monitor the feed."""
+    """Count case reports arriving per UTC day and county, to monitor the feed.
+
+    Changed counters are merged into a table partitioned by arrival month;
+    read it with ``read_arrivals``.
+    """
     reports = _stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger)
     daily = reports.groupBy(
         received_day("received_at").alias("day"), F.col("res_county").alias("county")
     ).agg(F.count(F.lit(1)).alias("rows"))
-    writer = daily.writeStream.outputMode("complete").foreachBatch(_overwrite(output_path))
+    sink = _merge_updates(spark, output_path, ["day", "county"], F.date_format("day", "yyyy-MM"))
+    writer = daily.writeStream.outputMode("update").foreachBatch(sink)
     return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
+def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The streamed daily arrival counts table."""
+    return read_table(spark, path, ARRIVALS_SCHEMA)
+
+
 def stream_watermarked_case_counts(
     spark: SparkSession,
     source_dir: str,
