@@ -9,13 +9,14 @@ map side, so repeats and revisions collapse before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.quality import VERSION_KEYS
 
 
-
 def latest_per_key(df: DataFrame, keys: list[str] = VERSION_KEYS, order_by: str = "received_at") -> DataFrame:
     """One row per key: the greatest ``order_by``, ties broken by the row's columns in table order."""
     cols = df.columns
@@ -25,9 +26,15 @@ def latest_per_key(df: DataFrame, keys: list[str] = VERSION_KEYS, order_by: str
     )
 
 
-def as_of(df: DataFrame, cutoff_micros: int, keys: list[str] = VERSION_KEYS) -> DataFrame:
-    """The table as known at an instant (epoch microseconds, inclusive): latest version per key."""
-    return latest_per_key(df.where(F.unix_micros("received_at") <= F.lit(cutoff_micros)), keys)
+def as_of(df: DataFrame, cutoff: dt.datetime, keys: list[str] = VERSION_KEYS) -> DataFrame:
+    """The table as known at an instant (time-zone aware, inclusive): latest version per key.
+
+    The cutoff is a timestamp literal, so the arrival predicate reaches the
+    Parquet scan and row groups that arrived later are skipped.
+    """
+    if cutoff.tzinfo is None:
+        raise ValueError("the cutoff must carry a time zone")
+    return latest_per_key(df.where(F.col("received_at") <= F.lit(cutoff)), keys)
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame, keys: list[str] = VERSION_KEYS) -> DataFrame:

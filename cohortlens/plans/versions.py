@@ -25,15 +25,10 @@ def snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_feed(spark, path, read_vaccination_feed(spark, data_dir))
 
 
-def _micros(instant: dt.datetime) -> int:
-    delta = instant - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
 def snapshots_as_of(
     spark: SparkSession,
     data_dir: str,
     cutoff: dt.datetime = dt.datetime(2021, 6, 30, tzinfo=dt.timezone.utc),
 ) -> DataFrame:
     """The vaccination feed as known at ``cutoff`` (default 2021-06-30 00:00 UTC)."""
-    return as_of(read_vaccination_feed(spark, data_dir), _micros(cutoff))
+    return as_of(read_vaccination_feed(spark, data_dir), cutoff)
