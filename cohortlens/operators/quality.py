@@ -142,8 +142,12 @@ def month_end_gaps(vaccinations: DataFrame, start: str = "2020-07-01", end: str
     )
     in_range = d.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     present = F.collect_set(F.when(in_range & (d == F.last_day(d)), F.trunc(d, "month")))
+    # Rows dated outside the calendar change nothing; the text range reaches the scan.
+    dated = vaccinations.where(
+        (F.col("administered_date") >= F.lit(start)) & (F.col("administered_date") <= F.lit(end))
+    )
     series = (
-        vaccinations.groupBy(*SERIES_KEYS)
+        dated.groupBy(*SERIES_KEYS)
         .agg(F.count_if(in_range).alias("_dated"), present.alias("_present"))
         .where(F.col("_dated") > 0)
     )
