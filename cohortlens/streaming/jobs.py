@@ -25,6 +25,7 @@ from cohortlens.sources.snapshot_table import merge_into, read_table, replace_by
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int) -> DataFrame:
+    """Files under ``source_dir``, read in modification-time order (the arrival order)."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
