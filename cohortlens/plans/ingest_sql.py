@@ -24,7 +24,7 @@ t AS (
 c AS (
   SELECT *, regexp_full_match(text, '{_LINE}') AS quote_ok,
          list_transform(regexp_extract_all(text, '{_TOKEN}', 1),
-                        lambda f: CASE WHEN f = '' THEN NULL
+                        lambda f: CASE WHEN f IN ('', '""') THEN NULL
                                   WHEN starts_with(f, '"') THEN replace(substr(f, 2, length(f) - 2), '""', '"')
                                   ELSE f END) AS vals
   FROM t),

@@ -8,7 +8,8 @@ parse runs inside Spark's generated code with no Python in the loop:
 * fields are split on commas; a field starting with a double quote runs to
   its closing quote ('""' inside is one quote), which must end the field;
   elsewhere a quote is ordinary text;
-* an empty field is null; other text is kept exactly.
+* an empty field is null, whether it is bare or quoted ('""'), as Spark's
+  CSV reader reads it; other text is kept exactly.
 
 A line is classified as 'empty', 'quote' (breaks the quote rule),
 'field_count' (wrong number of fields), 'header' (the column names in order)
@@ -42,7 +43,7 @@ def _text(line: Column, line_no: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    return F.when(field == F.lit(""), F.lit(None).cast("string")).when(
+    return F.when(field.isin("", '""'), F.lit(None).cast("string")).when(
         field.startswith('"'),
         F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(field)

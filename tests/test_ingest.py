@@ -84,6 +84,7 @@ def test_odd_quotes_and_marks(spark):
         ("f", 7, "1,2"),
         ("f", 8, '"unterminated,1,2'),
         ("f", 9, "﻿1,2,3"),
+        ("f", 10, ',"",'),
     ]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(lines)], "line_id long, file_name string, line_no int, line string")
     parsed, rejected = parse_uploads(df, "f", columns=cols)
@@ -91,6 +92,7 @@ def test_odd_quotes_and_marks(spark):
         ("f", 2, "x, y", 'he said "hi"', "z"),
         ("f", 3, 'p"q', None, "r"),
         ("f", 9, "﻿1", "2", "3"),
+        ("f", 10, None, None, None),
     ]
     assert sorted((r.line_no, r.reason, r.fields) for r in rejected.collect()) == [
         (4, "quote", 0), (5, "empty", 0), (6, "empty", 0), (7, "field_count", 2), (8, "quote", 0)
@@ -113,6 +115,16 @@ def test_csv_files_drop_ragged_rows_under_any_projection(spark, scratch_dir):
     assert read_cases_csv(spark, path, header=True).count() == 2
 
 
+def test_csv_files_read_quoted_empty_as_null(spark, scratch_dir):
+    # Invented case row whose sex field is a quoted empty field and race an unquoted empty one.
+    row = ",".join(["2021-01", "CA", "06", "ALAMEDA", "06001", "18-49", '""', ""] + ["x"] * 11)
+    path = os.path.join(scratch_dir, "quoted_empty.csv")
+    with open(path, "w") as f:
+        f.write(row + "\n")
+    got = read_cases_csv(spark, path).select("sex", "race").collect()
+    assert [tuple(r) for r in got] == [(None, None)]
+
+
 def test_incremental_ingest_resumes_without_duplicates(spark, sf0001, scratch_dir):
     from cohortlens.sources.tables import read_feed_lines
 
