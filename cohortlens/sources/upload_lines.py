@@ -52,31 +52,53 @@ def _unquote(field: Column) -> Column:
 def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Classify each line and split the valid ones into fields.
 
-    Adds: text (after CR and BOM removal), reason, fields (the field count,
-    0 for empty lines and quote breaks), values (array of parsed fields) and
-    is_header.
+    Adds: reason, fields (the field count, 0 for empty lines and quote
+    breaks), values (array of parsed fields) and is_header.
+
+    Lines without a double quote, the bulk of any upload, are split with a
+    plain comma split; only lines holding a quote go through the regular
+    expressions of the quote rule. Each stage is its own projection, so the
+    optimizer keeps the text and the split arrays as computed once per line.
     """
-    raw_no_cr = F.regexp_replace(F.col("line"), r"\r\z", "")
-    text = _text(F.col("line"), F.col("line_no"))
-    rest = F.regexp_replace(text, _QUOTED_FIELD, "Q")
-    quote_ok = ~rest.rlike(r'(?:\A|,)"')
-    n = F.size(F.split(rest, ",", -1))
-    reason = (
-        F.when(raw_no_cr == F.lit(""), F.lit("empty"))
+    staged = lines.select(
+        "*",
+        (F.regexp_replace(F.col("line"), r"\r\z", "") == F.lit("")).alias("_blank"),
+        _text(F.col("line"), F.col("line_no")).alias("text"),
+    ).withColumn("_plain", ~F.col("text").contains('"'))
+    rest = F.regexp_replace(F.col("text"), _QUOTED_FIELD, "Q")
+    split = staged.select(
+        "*",
+        F.when(F.col("_plain"), F.split(F.col("text"), ",", -1)).alias("_parts"),
+        F.when(~F.col("_plain"), rest).alias("_rest"),
+    )
+    quote_ok = F.col("_plain") | ~F.col("_rest").rlike(r'(?:\A|,)"')
+    n = F.coalesce(F.size(F.col("_parts")), F.size(F.split(F.col("_rest"), ",", -1)))
+    classified = split.select(
+        "*",
+        F.when(F.col("_blank"), F.lit("empty"))
         .when(~quote_ok, F.lit("quote"))
         .when(n != len(columns), F.lit("field_count"))
         .otherwise(F.lit("ok"))
+        .alias("reason"),
+        n.alias("_n"),
     )
-    values = F.transform(F.regexp_extract_all(text, F.lit(_FIELD), 1), _unquote)
-    header = F.array(*[F.lit(c) for c in columns])
-    with_reason = lines.withColumn("reason", reason)
     ok = F.col("reason") == F.lit("ok")
-    return with_reason.select(
+    plain_values = F.transform(F.col("_parts"), lambda f: F.nullif(f, F.lit("")))
+    quoted_values = F.transform(F.regexp_extract_all(F.col("text"), F.lit(_FIELD), 1), _unquote)
+    valued = classified.select(
         "*",
-        F.when(F.col("reason").isin("empty", "quote"), F.lit(0)).otherwise(n).cast("int").alias("fields"),
-        F.when(ok, values).alias("values"),
-        F.coalesce(ok & (values == header), F.lit(False)).alias("is_header"),
+        F.when(ok, F.when(F.col("_plain"), plain_values).otherwise(quoted_values)).alias("values"),
+    )
+    header = F.array(*[F.lit(c) for c in columns])
+    outcome = F.struct(
+        F.col("reason").alias("reason"),
+        F.when(F.col("reason").isin("empty", "quote"), F.lit(0)).otherwise(F.col("_n")).cast("int").alias("fields"),
+        F.col("values").alias("values"),
+        F.coalesce(F.col("values") == header, F.lit(False)).alias("is_header"),
     )
+    # The outcome leaves through a one-row generator: callers filter on it, and a filter on
+    # generator output stays above the generator instead of re-running the parse beneath it.
+    return valued.select(*lines.columns, F.inline(F.array(outcome)))
 
 
 def to_columns(split: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
