@@ -6,7 +6,8 @@
 * Permutation test: the y values of a group are permuted B times by sorting
   them on a seeded hash of (permutation, position). The hash makes every
   permutation reproducible, so a retried task recomputes the same result. The
-  arithmetic runs in Spark's higher-order functions, one row per group.
+  arithmetic runs in Spark's higher-order functions, one row per group and
+  chunk of permutations.
 """
 
 from __future__ import annotations
@@ -61,17 +62,21 @@ def _permuted(ys: Column, perm: Column, seed: int) -> Column:
     return F.transform(F.array_sort(keyed), lambda e: e["y"])
 
 
-def _p_value(xs: Column, ys: Column, permutations: int, seed: int) -> Column:
+def _extremes(xs: Column, ys: Column, first: Column, last: Column, seed: int) -> Column:
+    """How many permutations numbered first..last reach the observed |cross product|."""
     observed = F.abs(_centered_dot(xs, ys))
     stats = F.transform(
-        F.sequence(F.lit(1), F.lit(permutations)), lambda b: F.abs(_centered_dot(xs, _permuted(ys, b, seed)))
+        F.sequence(first, last), lambda b: F.abs(_centered_dot(xs, _permuted(ys, b, seed)))
     )
-    extreme = F.size(F.filter(stats, lambda s: s >= observed * F.lit(1 - 1e-12)))
-    return (extreme + F.lit(1)) / F.lit(permutations + 1.0)
+    return F.size(F.filter(stats, lambda s: s >= observed * F.lit(1 - 1e-12)))
 
 
 def permutation_test(
-    panel: DataFrame, permutations: int = 999, seed: int = 20210101, by: list[str] | None = None
+    panel: DataFrame,
+    permutations: int = 999,
+    seed: int = 20210101,
+    by: list[str] | None = None,
+    chunk_size: int = 50,
 ) -> DataFrame:
     """Permutation p-values of each group's Pearson and Spearman coefficients.
 
@@ -79,6 +84,11 @@ def permutation_test(
     (or their ranks); p = (1 + #{|r_perm| >= |r_obs|}) / (B + 1). Means and
     variances are invariant under permutation, so each permutation needs only
     the centred cross product. Groups with an undefined coefficient get null.
+
+    The B permutations of a group are cut into chunks of ``chunk_size``; chunk
+    rows are spread over the cluster by an explicit repartition, so a group's
+    permutations run on many cores, and the extreme counts are summed back
+    per group. Permutation b is the same whichever chunk computes it.
     """
     keys = list(by or IMPACT_KEYS)
     xy = running_cases(panel, keys).select(
@@ -95,18 +105,34 @@ def permutation_test(
         F.avg("ry").alias("mry"),
         F.array_sort(F.collect_list(F.struct("position", "x", "y", "rx", "ry"))).alias("pts"),
     )
+    chunks = -(-permutations // chunk_size)
+    spread = grouped.select("*", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk")).repartition(
+        grouped.sparkSession.sparkContext.defaultParallelism, *keys, "chunk"
+    )
 
     def centred(field: str, mean: str) -> Column:
         return F.transform(F.col("pts"), lambda p: p[field] - F.col(mean))
 
-    p_pearson = _p_value(centred("x", "mx"), centred("y", "my"), permutations, seed)
-    p_spearman = _p_value(centred("rx", "mrx"), centred("ry", "mry"), permutations, seed + 1)
-    return grouped.select(
+    first = F.col("chunk") * chunk_size + 1
+    last = F.least(first + chunk_size - 1, F.lit(permutations))
+    counted = spread.select(
         *keys,
         "n",
         "pearson",
         "spearman",
-        F.when(F.col("pearson").isNotNull(), p_pearson).alias("p_pearson"),
-        F.when(F.col("spearman").isNotNull(), p_spearman).alias("p_spearman"),
+        F.when(F.col("pearson").isNotNull(), _extremes(centred("x", "mx"), centred("y", "my"), first, last, seed)).alias(
+            "e_pearson"
+        ),
+        F.when(
+            F.col("spearman").isNotNull(), _extremes(centred("rx", "mrx"), centred("ry", "mry"), first, last, seed + 1)
+        ).alias("e_spearman"),
+    )
+    total = F.lit(permutations + 1.0)
+    return counted.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        F.first("pearson").alias("pearson"),
+        F.first("spearman").alias("spearman"),
+        ((F.sum("e_pearson") + 1) / total).alias("p_pearson"),
+        ((F.sum("e_spearman") + 1) / total).alias("p_spearman"),
         F.lit(permutations).alias("permutations"),
     )

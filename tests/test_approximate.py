@@ -85,6 +85,10 @@ def test_permutation_p_values_agree_with_brute_force(spark):
     assert r.p_pearson == pytest.approx(_brute_p(running, ys), abs=0.03)
     again = permutation_test(panel.repartition(3), permutations=2000).first()
     assert again.p_pearson == r.p_pearson and again.p_spearman == r.p_spearman
+    # Chunking only spreads the work: any chunk size gives the same permutations.
+    for size in (1, 7, 5000):
+        other = permutation_test(panel, permutations=2000, chunk_size=size).first()
+        assert (other.p_pearson, other.p_spearman) == (r.p_pearson, r.p_spearman)
 
 
 def test_permutation_job_runs(spark, sf001):
