@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.plans._common import persist
 from cohortlens.schemas import CASE_COLUMNS
-from cohortlens.sources.sinks import write_partitioned
+from cohortlens.sources.sinks import write_partitioned, write_table
 from cohortlens.sources.storage import output_dir, path_exists
 from cohortlens.sources.tables import read_feed_lines
 from cohortlens.sources.upload_lines import (
@@ -23,9 +22,29 @@ VACCINATIONS_PREFIX = "upload_vaccinations_"
 
 
 def _ingest(spark: SparkSession, data_dir: str, prefix: str, name: str) -> DataFrame:
-    parsed, rejected = parse_uploads(read_feed_lines(spark, data_dir), prefix)
-    persist(spark, rejected, f"quarantine_{name}", data_dir)
-    return persist(spark, parsed, f"parsed_{name}", data_dir)
+    """Parse one upload kind in a single pass over the text and write every line's outcome.
+
+    The table is partitioned by outcome ('parsed', 'header' or 'rejected'):
+    parsed rows carry the typed text columns, rejected lines their reason,
+    field count and raw text. Readers of the parsed table prune to its folder.
+    """
+    columns = UPLOAD_KINDS[prefix]
+    split = split_lines(uploads_of_kind(read_feed_lines(spark, data_dir), prefix), columns)
+    ok = F.col("reason") == "ok"
+    outcome = F.when(~ok, F.lit("rejected")).when(F.col("is_header"), F.lit("header")).otherwise(F.lit("parsed"))
+    table = split.select(
+        "file_name",
+        "line_no",
+        *[F.col("values")[i].alias(c) for i, c in enumerate(columns)],
+        "reason",
+        "fields",
+        F.when(~ok, F.col("line")).alias("line"),
+        outcome.alias("outcome"),
+    )
+    path = write_table(table, output_dir(spark, f"ingest_{name}", data_dir), partition_by=["outcome"])
+    # The written schema is given back to the reader, so a run with no lines still reads.
+    stored = spark.read.schema(table.schema).parquet(path)
+    return stored.where(F.col("outcome") == "parsed").select("file_name", "line_no", *columns)
 
 
 def ingest_case_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write a result table, replacing any earlier run at the same path."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a result table, replacing any earlier run at the same path.
+
+    With ``partition_by`` each task writes its rows straight into the folders
+    of their partition values; rows are not shuffled first.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
