@@ -14,6 +14,7 @@ from cohortlens.sources.upload_lines import (
     parse_uploads,
     read_csv_lines,
     split_lines,
+    split_uploads,
     uploads_of_kind,
 )
 
@@ -58,13 +59,12 @@ def ingest_vaccination_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded line the ingest jobs reject (headers excluded), with the reason."""
-    lines = read_feed_lines(spark, data_dir)
-    out = None
-    for prefix in UPLOAD_KINDS:
-        _, rejected = parse_uploads(lines, prefix)
-        out = rejected if out is None else out.unionByName(rejected)
-    return out
+    """Every uploaded line the ingest jobs reject (headers excluded), with the reason.
+
+    Both upload kinds are checked in one scan of the stored lines.
+    """
+    split = split_uploads(read_feed_lines(spark, data_dir))
+    return split.where(F.col("reason") != "ok").select("file_name", "line_no", "reason", "fields", "line")
 
 
 def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,22 +83,17 @@ def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = well-formed non-header lines the ingest jobs parse; kept_by_drop_malformed
     = lines a headerless drop-malformed read keeps (a header line counts as data).
     """
-    lines = read_feed_lines(spark, data_dir)
-    out = None
-    for prefix, columns in UPLOAD_KINDS.items():
-        split = split_lines(uploads_of_kind(lines, prefix), columns)
-        reason = F.col("reason")
-        checks = split.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("is_header")).alias("headers"),
-            F.count_if(reason == "empty").alias("empty"),
-            F.count_if(reason == "quote").alias("quote_breaks"),
-            F.count_if(reason == "field_count").alias("wrong_field_count"),
-            F.count_if((reason == "ok") & ~F.col("is_header")).alias("kept"),
-            F.count_if(reason == "ok").alias("kept_by_drop_malformed"),
-        )
-        out = checks if out is None else out.unionByName(checks)
-    return out
+    split = split_uploads(read_feed_lines(spark, data_dir))
+    reason = F.col("reason")
+    return split.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("is_header")).alias("headers"),
+        F.count_if(reason == "empty").alias("empty"),
+        F.count_if(reason == "quote").alias("quote_breaks"),
+        F.count_if(reason == "field_count").alias("wrong_field_count"),
+        F.count_if((reason == "ok") & ~F.col("is_header")).alias("kept"),
+        F.count_if(reason == "ok").alias("kept_by_drop_malformed"),
+    )
 
 
 def ingest_next_files(

@@ -49,9 +49,12 @@ def _unquote(field: Column) -> Column:
     ).otherwise(field)
 
 
-def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
+def split_lines(lines: DataFrame, columns: list[str] | Column) -> DataFrame:
     """Classify each line and split the valid ones into fields.
 
+    ``columns`` is the column list of the upload, or an array expression
+    giving each line its own list (see ``split_uploads``).
+
     Adds: reason, fields (the field count, 0 for empty lines and quote
     breaks), values (array of parsed fields) and is_header.
 
@@ -71,13 +74,15 @@ def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
         F.when(F.col("_plain"), F.split(F.col("text"), ",", -1)).alias("_parts"),
         F.when(~F.col("_plain"), rest).alias("_rest"),
     )
+    header = columns if isinstance(columns, Column) else F.array(*[F.lit(c) for c in columns])
+    expected = F.size(header)
     quote_ok = F.col("_plain") | ~F.col("_rest").rlike(r'(?:\A|,)"')
     n = F.coalesce(F.size(F.col("_parts")), F.size(F.split(F.col("_rest"), ",", -1)))
     classified = split.select(
         "*",
         F.when(F.col("_blank"), F.lit("empty"))
         .when(~quote_ok, F.lit("quote"))
-        .when(n != len(columns), F.lit("field_count"))
+        .when(n != expected, F.lit("field_count"))
         .otherwise(F.lit("ok"))
         .alias("reason"),
         n.alias("_n"),
@@ -89,7 +94,6 @@ def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
         "*",
         F.when(ok, F.when(F.col("_plain"), plain_values).otherwise(quoted_values)).alias("values"),
     )
-    header = F.array(*[F.lit(c) for c in columns])
     outcome = F.struct(
         F.col("reason").alias("reason"),
         F.when(F.col("reason").isin("empty", "quote"), F.lit(0)).otherwise(F.col("_n")).cast("int").alias("fields"),
@@ -101,6 +105,18 @@ def split_lines(lines: DataFrame, columns: list[str]) -> DataFrame:
     return valued.select(*lines.columns, F.inline(F.array(outcome)))
 
 
+def split_uploads(lines: DataFrame) -> DataFrame:
+    """Split the lines of every upload kind in one scan, each checked against its kind's columns."""
+    prefixes = list(UPLOAD_KINDS)
+    known = F.col("file_name").startswith(prefixes[0])
+    kind_columns = F.when(known, F.array(*[F.lit(c) for c in UPLOAD_KINDS[prefixes[0]]]))
+    for prefix in prefixes[1:]:
+        is_kind = F.col("file_name").startswith(prefix)
+        known = known | is_kind
+        kind_columns = kind_columns.when(is_kind, F.array(*[F.lit(c) for c in UPLOAD_KINDS[prefix]]))
+    return split_lines(lines.where(known), kind_columns)
+
+
 def to_columns(split: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
     """The parsed values of valid lines as named text columns, by position."""
     return split.select(*keep, *[F.col("values")[i].alias(c) for i, c in enumerate(columns)])
