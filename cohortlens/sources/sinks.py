@@ -10,6 +10,7 @@ apostrophes round-trip unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -33,11 +34,13 @@ def write_partitioned(
 
     By default only the partitions present in ``df`` are replaced (dynamic
     overwrite); with ``replace_all`` the whole folder is replaced. Rows are
-    clustered by the partition columns first so each partition gets one file.
+    rebalanced on the partition columns first, so a small partition value
+    gets one file, while adaptive execution splits a value holding a large
+    share of the rows over several tasks and files instead of one task.
     """
     mode = "static" if replace_all else "dynamic"
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *[F.col(c) for c in partition_by])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)
