@@ -87,3 +87,16 @@ def test_date_parsing(spark, texts):
             except ValueError:
                 want = None
         assert g == want, t
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["upload_cases_a", "upload_vaccinations_b", "other_c"]), line_text), min_size=1, max_size=30))
+def test_one_scan_split_matches_per_kind_split(spark, lines):
+    rows = [(i, name, i % 3 + 1, line) for i, (name, line) in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    cols = ["line_id", "reason", "fields", "values", "is_header"]
+    together = sorted(tuple(r) for r in U.split_uploads(df).select(cols).collect())
+    apart = []
+    for prefix, columns in U.UPLOAD_KINDS.items():
+        apart += [tuple(r) for r in U.split_lines(U.uploads_of_kind(df, prefix), columns).select(cols).collect()]
+    assert together == sorted(apart)
