@@ -11,7 +11,6 @@ from cohortlens.sources.storage import output_dir, path_exists
 from cohortlens.sources.tables import read_feed_lines
 from cohortlens.sources.upload_lines import (
     UPLOAD_KINDS,
-    parse_uploads,
     read_csv_lines,
     split_lines,
     split_uploads,
@@ -22,18 +21,15 @@ CASES_PREFIX = "upload_cases_"
 VACCINATIONS_PREFIX = "upload_vaccinations_"
 
 
-def _ingest(spark: SparkSession, data_dir: str, prefix: str, name: str) -> DataFrame:
-    """Parse one upload kind in a single pass over the text and write every line's outcome.
+def _outcome_table(split: DataFrame, columns: list[str]) -> DataFrame:
+    """Every split line with its outcome: 'parsed', 'header' or 'rejected'.
 
-    The table is partitioned by outcome ('parsed', 'header' or 'rejected'):
-    parsed rows carry the typed text columns, rejected lines their reason,
-    field count and raw text. Readers of the parsed table prune to its folder.
+    Parsed rows carry the text columns by position; rejected lines their
+    reason, field count and raw text.
     """
-    columns = UPLOAD_KINDS[prefix]
-    split = split_lines(uploads_of_kind(read_feed_lines(spark, data_dir), prefix), columns)
     ok = F.col("reason") == "ok"
     outcome = F.when(~ok, F.lit("rejected")).when(F.col("is_header"), F.lit("header")).otherwise(F.lit("parsed"))
-    table = split.select(
+    return split.select(
         "file_name",
         "line_no",
         *[F.col("values")[i].alias(c) for i, c in enumerate(columns)],
@@ -42,6 +38,17 @@ def _ingest(spark: SparkSession, data_dir: str, prefix: str, name: str) -> DataF
         F.when(~ok, F.col("line")).alias("line"),
         outcome.alias("outcome"),
     )
+
+
+def _ingest(spark: SparkSession, data_dir: str, prefix: str, name: str) -> DataFrame:
+    """Parse one upload kind in a single pass over the text and write every line's outcome.
+
+    The table is partitioned by outcome, so parsed rows and quarantined lines
+    come from one read; readers of the parsed rows prune to their folder.
+    """
+    columns = UPLOAD_KINDS[prefix]
+    split = split_lines(uploads_of_kind(read_feed_lines(spark, data_dir), prefix), columns)
+    table = _outcome_table(split, columns)
     path = write_table(table, output_dir(spark, f"ingest_{name}", data_dir), partition_by=["outcome"])
     # The written schema is given back to the reader, so a run with no lines still reads.
     stored = spark.read.schema(table.schema).parquet(path)
@@ -101,9 +108,10 @@ def ingest_next_files(
 ) -> int:
     """One incremental run: parse the next unprocessed files (in file-name order) and record them.
 
-    Parsed rows and quarantined lines are written per file with dynamic
-    partition overwrite, and only then is the batch added to the ledger of
-    processed files. A run stopped in between is simply redone by the next
+    The batch is parsed in one pass; every line's outcome is written under
+    ``root/lines`` partitioned by outcome and file with dynamic partition
+    overwrite, and only then is the batch added to the ledger of processed
+    files. A run stopped in between is simply redone by the next
     run, overwriting the same file partitions, so every file lands exactly
     once. Returns the number of files processed.
     """
@@ -118,18 +126,29 @@ def ingest_next_files(
         return 0
     # The batch holds at most files_per_run names, so broadcasting it is bounded.
     chosen = lines.join(F.broadcast(batch), "file_name", "left_semi")
-    parsed, rejected = parse_uploads(chosen, prefix)
-    write_partitioned(parsed, f"{root}/parsed", ["file_name"])
-    write_partitioned(rejected, f"{root}/quarantine", ["file_name"])
+    columns = UPLOAD_KINDS[prefix]
+    split = split_lines(uploads_of_kind(chosen, prefix), columns)
+    write_partitioned(_outcome_table(split, columns), f"{root}/lines", ["outcome", "file_name"])
     batch.write.mode("append").parquet(ledger)
     return n
 
 
+def read_ingested(spark: SparkSession, root: str, columns: list[str] = CASE_COLUMNS) -> DataFrame:
+    """Parsed rows landed so far by incremental runs under ``root``."""
+    stored = spark.read.parquet(f"{root}/lines")
+    return stored.where(F.col("outcome") == "parsed").select("file_name", "line_no", *columns)
+
+
+def read_quarantined(spark: SparkSession, root: str) -> DataFrame:
+    """Lines rejected so far by incremental runs under ``root``, with the reason."""
+    stored = spark.read.parquet(f"{root}/lines")
+    return stored.where(F.col("outcome") == "rejected").select("file_name", "line_no", "reason", "fields", "line")
+
+
 def incremental_upload_ingest(spark: SparkSession, data_dir: str, files_per_run: int = 8) -> DataFrame:
     """Ingest uploaded case files over successive runs until none is left; return the parsed table."""
     root = output_dir(spark, "incremental_case_uploads", data_dir)
     lines = read_feed_lines(spark, data_dir)
     while ingest_next_files(spark, lines, root, CASES_PREFIX, files_per_run):
         pass
-    parsed = spark.read.parquet(f"{root}/parsed")
-    return parsed.select("file_name", "line_no", *CASE_COLUMNS)
+    return read_ingested(spark, root, CASE_COLUMNS)

@@ -133,14 +133,16 @@ def test_incremental_ingest_resumes_without_duplicates(spark, sf0001, scratch_di
     first = I.ingest_next_files(spark, lines, root, files_per_run=2)
     assert first > 0
     # A run that stops after writing but before recording is redone by the next run.
-    parsed_before = spark.read.parquet(f"{root}/parsed").count()
+    parsed_before = I.read_ingested(spark, root).count()
     while I.ingest_next_files(spark, lines, root, files_per_run=3):
         pass
     assert I.ingest_next_files(spark, lines, root) == 0
-    final = spark.read.parquet(f"{root}/parsed").select("file_name", "line_no", *CASE_COLUMNS)
-    full, _ = parse_uploads(lines, "upload_cases_")
+    final = I.read_ingested(spark, root)
+    full, rejected = parse_uploads(lines, "upload_cases_")
     assert parsed_before <= final.count()
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
+    quarantined = I.read_quarantined(spark, root)
+    assert quarantined.exceptAll(rejected).count() == 0 and rejected.exceptAll(quarantined).count() == 0
     ledger = spark.read.parquet(f"{root}/processed_files")
     assert ledger.count() == ledger.distinct().count()
 
