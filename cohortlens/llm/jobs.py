@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.decontamination import with_leaks
+from cohortlens.llm.expressions import text_of, words_of
 from cohortlens.llm.line_cleaning import clean_lines
+from cohortlens.llm.mixing import mix_sources
+from cohortlens.llm.secrets import find_secrets, listed
 from cohortlens.llm.simhash import near_duplicate_groups
+from cohortlens.sources.storage import cut_lineage, shared_root
 from cohortlens.sources.tables import read_table
 
 
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's tables, in the folder that the cluster shares."""
+    return f"{shared_root(spark)}/cohortlens/{name}-{uuid.uuid4().hex}"
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the keep decision of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -31,3 +43,39 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its score and overlap."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = with_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document, counted by kind and listed with their positions."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_secrets(docs.select("doc_id", "text"), scratch_dir(spark, "secret_ledger"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    spans = listed(F.col("secrets"))
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(spans, 256).alias("base_sha256"),
+        spans.alias("spans"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix to the sources' target sizes takes from every document."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", F.size(words_of(text_of("text"))).cast("long").alias("size")
+    )
+    return mix_sources(cut_lineage(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
