@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import with_leaks
 from cohortlens.llm.expressions import text_of, words_of
+from cohortlens.llm.language import learn_languages, with_language
 from cohortlens.llm.line_cleaning import clean_lines
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.secrets import find_secrets, listed
 from cohortlens.llm.simhash import near_duplicate_groups
+from cohortlens.llm.token_prefixes import with_token_prefixes
+from cohortlens.llm.toxicity import learn_toxicity, with_toxicity
+from cohortlens.llm.warc import read_archives, write_archives
 from cohortlens.sources.storage import cut_lineage, shared_root
 from cohortlens.sources.tables import read_table
 
@@ -79,3 +84,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(cut_lineage(docs)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None, limit: int = 1024) -> DataFrame:
+    """Token count of every document, and whether it is over a context limit.
+
+    The vocabulary is a tokenizer's JSON file, by default the byte-level one in TOKENIZER_DIR.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        docs = with_token_prefixes(read_table(spark, data_dir, "documents").select("doc_id", "text"), file.read())
+    n_tokens = F.col("tokens.n_tokens")
+    return docs.select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
+        n_tokens.alias("n_tokens"),
+        (n_tokens > limit).alias("over_limit"),
+    )
+
+
+def _fold(n: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of learning."""
+    docs = read_table(spark, data_dir, "documents")
+    trees = learn_languages(docs.where(_fold(4) != 2))
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out")
+    return with_language(docs.select("doc_id", "text"), trees).select("doc_id", held_out, "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out of learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    machine = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(_fold(5) != 0))
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out")
+    return with_toxicity(docs, machine).select(
+        "doc_id", held_out, F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and list the records that reading the archives back finds."""
+    path = write_archives(read_table(spark, data_dir, "pages"), scratch_dir(spark, "page_archives"))
+    return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
