@@ -92,7 +92,7 @@ class FactorizationMachine:
                 slope = np.bincount(place, error[owner], len(slots)) + how.decay * self.weights[slots]
                 pair_slope = (error * scale)[owner, None] * (sums[owner] - pairs)
                 slopes = np.stack([np.bincount(place, pair_slope[:, f], len(slots)) for f in range(how.factors)], axis=1)
-                slopes += how.decay * self.pairs[slots]
+                slopes = slopes + how.decay * self.pairs[slots]
                 seen_w[slots] += slope**2
                 seen_v[slots] += slopes**2
                 seen_b += error.sum() ** 2
