@@ -20,10 +20,9 @@ from cohortlens.functions._cols import as_col
 _DIGITS = "0123456789"
 
 
-def _all_digits(s: Column, max_len: int) -> Column:
-    """Non-empty text of at most ``max_len`` ASCII digits."""
-    n = F.length(s)
-    return (n > 0) & (n <= max_len) & (F.translate(s, _DIGITS, "") == F.lit(""))
+def _all_digits(s: Column) -> Column:
+    """Non-empty text of ASCII digits only."""
+    return (F.length(s) > 0) & (F.translate(s, _DIGITS, "") == F.lit(""))
 
 
 def parse_month(col) -> Column:
@@ -36,7 +35,7 @@ def parse_month(col) -> Column:
     c = as_col(col)
     year_text = F.substring_index(c, "-", 1)
     month_text = F.substring_index(F.substring_index(c, "-", 2), "-", -1)
-    ok = (F.instr(c, "-") > 0) & _all_digits(year_text, 9) & _all_digits(month_text, 9)
+    ok = (F.instr(c, "-") > 0) & _all_digits(year_text) & _all_digits(month_text)
     year = year_text.try_cast("int")
     month = month_text.try_cast("int")
     return F.when(
@@ -71,7 +70,7 @@ def parse_decimal(col) -> Column:
 def parse_whole(col) -> Column:
     """A whole number written as digits only after trimming blanks; leading zeros allowed ('062' is 62)."""
     t = F.trim(as_col(col))
-    return F.when(_all_digits(t, 1_000_000), t.try_cast("long"))
+    return F.when(_all_digits(t), t.try_cast("long"))
 
 
 def is_month_end(date_col) -> Column:

@@ -31,10 +31,14 @@ def correlation(x, y) -> Column:
 
 
 def average_rank(col, partition_by: list[str]) -> Column:
-    """Ascending rank from 1 within each partition; tied values share the mean of their ranks."""
+    """Ascending rank from 1 within each partition; tied values share the mean of their ranks.
+
+    Nulls have no rank and leave the others' ranks as they are.
+    """
     if not partition_by:
         raise ValueError("average_rank needs a non-empty partition key")
     c = as_col(col)
-    w = Window.partitionBy(*partition_by).orderBy(c)
+    w = Window.partitionBy(*partition_by).orderBy(c.asc_nulls_last())
     ties = F.count(F.lit(1)).over(w.rangeBetween(Window.currentRow, Window.currentRow))
-    return F.rank().over(w).cast("double") + (ties.cast("double") - F.lit(1.0)) / F.lit(2.0)
+    rank = F.rank().over(w).cast("double") + (ties.cast("double") - F.lit(1.0)) / F.lit(2.0)
+    return F.when(c.isNotNull(), rank)

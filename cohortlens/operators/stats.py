@@ -66,17 +66,21 @@ def cohort_impact(
 ) -> DataFrame:
     """Pearson and Spearman coefficients of running cases against vaccinations per group.
 
-    n counts the rows with a non-null measure; a coefficient is null when n < 2
+    Every group of the panel has a row. n counts its rows with a non-null measure,
+    which alone enter the running total and the ranks; a coefficient is null when n < 2
     or either side has zero variance. Spearman is the Pearson coefficient of
     average ranks (ties share the mean of their ranks).
     """
     keys = list(by or IMPACT_KEYS) + (["cohort"] if per_cohort else [])
-    xy = running_cases(panel, by, accumulate, per_cohort).select(
-        *keys, F.col("running_cases").cast("double").alias("x"), F.col("vaccinated").alias("y")
-    )
+    measured = F.col("vaccinated").isNotNull()
+    x = F.when(measured, F.col("cases"))
+    if accumulate != "none":
+        w = Window.partitionBy(*keys).orderBy(*_order(accumulate))
+        x = F.when(measured, F.sum(x).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    xy = panel.select(*keys, x.cast("double").alias("x"), F.col("vaccinated").alias("y"))
     ranked = xy.withColumn("rx", average_rank("x", keys)).withColumn("ry", average_rank("y", keys))
     return ranked.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count("y").alias("n"),
         correlation("x", "y").alias("pearson"),
         correlation("rx", "ry").alias("spearman"),
     )
@@ -149,10 +153,11 @@ def spearman(df: DataFrame, x: str, y: str, by: list[str]) -> DataFrame:
     """Spearman coefficient per group: Pearson of average ranks over the complete pairs."""
     if not by:
         raise ValueError("spearman needs a non-empty grouping key")
-    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    pairs = df.select(*by, F.when(complete, F.col(x)).alias(x), F.when(complete, F.col(y)).alias(y))
     ranked = pairs.select(
         *by, average_rank(x, by).alias("_rx"), average_rank(y, by).alias("_ry")
     )
     return ranked.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), correlation("_rx", "_ry").alias("spearman")
+        F.count("_rx").alias("n"), correlation("_rx", "_ry").alias("spearman")
     )

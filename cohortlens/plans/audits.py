@@ -81,14 +81,14 @@ def label_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case groups and snapshots that the panel join loses, so label and name mismatches can be fixed.
 
-    One row per lost key and side ('cases' or 'snapshots'): rows is the number
-    of case reports (cases side) or snapshot rows (snapshots side) behind it.
+    One row per lost key and side ('cases' or 'snapshots'): rows is one for a
+    case group and the number of snapshot rows behind a snapshot key.
     """
     counts = case_counts(read_case_reports(spark, data_dir))
     snaps = snapshots(read_vaccination_feed(spark, data_dir))
     snap_keys = snaps.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("rows"))
     lost_cases = counts.join(snap_keys.select(*PANEL_KEYS), PANEL_KEYS, "left_anti").select(
-        F.lit("cases").alias("side"), *PANEL_KEYS, F.col("cases").alias("rows")
+        F.lit("cases").alias("side"), *PANEL_KEYS, F.lit(1).cast("long").alias("rows")
     )
     lost_snaps = snap_keys.join(counts.select(*PANEL_KEYS), PANEL_KEYS, "left_anti").select(
         F.lit("snapshots").alias("side"), *PANEL_KEYS, "rows"

@@ -191,7 +191,7 @@ DAILY_ARRIVAL_COUNTS_SQL = (
 
 UNMATCHED_PANEL_KEYS_SQL = impact_sql._panel_ctes() + r"""
 , snap_keys AS (SELECT dimension, county, month, cohort, count(*)::BIGINT AS rows FROM snapshots GROUP BY ALL)
-SELECT 'cases' AS side, c.dimension, c.county, c.month, c.cohort, c.cases AS rows
+SELECT 'cases' AS side, c.dimension, c.county, c.month, c.cohort, 1::BIGINT AS rows
 FROM case_counts c
 WHERE NOT EXISTS (SELECT 1 FROM snap_keys s WHERE s.dimension = c.dimension AND s.county = c.county
                   AND s.month = c.month AND s.cohort = c.cohort)

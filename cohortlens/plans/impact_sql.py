@@ -54,6 +54,7 @@ def _panel_ctes(start: str = "2020-07-31", end: str = "2021-12-31") -> str:
 # Impact coefficients from an ordered x series; {x} is the x expression, {order} the running order.
 _IMPACT_TAIL = r"""
 , kept AS (SELECT * FROM panel WHERE vaccinated IS NOT NULL),
+groups AS (SELECT DISTINCT dimension, county{extra_key} FROM panel),
 xy AS (
   SELECT dimension, county{extra_key}, ({x})::DOUBLE AS x, vaccinated AS y FROM kept),
 rk AS (
@@ -63,10 +64,10 @@ rk AS (
     rank() OVER (PARTITION BY dimension, county{extra_key} ORDER BY y)
       + (count(*) OVER (PARTITION BY dimension, county{extra_key} ORDER BY y RANGE BETWEEN CURRENT ROW AND CURRENT ROW) - 1) / 2.0 AS ry
   FROM xy)
-SELECT dimension, county{extra_key}, count(*)::BIGINT AS n,
+SELECT dimension, county{extra_key}, count(y)::BIGINT AS n,
   CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN greatest(-1.0, least(1.0, corr(x, y))) END AS pearson,
   CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN greatest(-1.0, least(1.0, corr(rx, ry))) END AS spearman
-FROM rk GROUP BY ALL
+FROM groups LEFT JOIN rk USING (dimension, county{extra_key}) GROUP BY ALL
 """
 
 _RUNNING = (

@@ -85,21 +85,20 @@ def read_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per uploaded file: lines, headers, empty lines, quote breaks, wrong field counts and kept lines.
+    """Per uploaded file: its kind, lines, headers, empty, malformed and kept lines.
 
-    kept = well-formed non-header lines the ingest jobs parse; kept_by_drop_malformed
-    = lines a headerless drop-malformed read keeps (a header line counts as data).
+    A malformed line breaks the quote rule or has a wrong number of fields; kept
+    lines are those that the ingest jobs parse.
     """
     split = split_uploads(read_feed_lines(spark, data_dir))
     reason = F.col("reason")
-    return split.groupBy("file_name").agg(
+    kind = F.when(F.col("file_name").startswith(CASES_PREFIX), "cases").otherwise("vaccinations")
+    return split.groupBy("file_name", kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("is_header")).alias("headers"),
         F.count_if(reason == "empty").alias("empty"),
-        F.count_if(reason == "quote").alias("quote_breaks"),
-        F.count_if(reason == "field_count").alias("wrong_field_count"),
+        F.count_if(reason.isin("quote", "field_count")).alias("malformed"),
         F.count_if((reason == "ok") & ~F.col("is_header")).alias("kept"),
-        F.count_if(reason == "ok").alias("kept_by_drop_malformed"),
     )
 
 

@@ -57,11 +57,11 @@ def rejected_sql(prefix: str, columns: list[str]) -> str:
 
 def checks_sql(prefix: str, columns: list[str]) -> str:
     return _split(prefix, columns) + """
-SELECT file_name, count(*)::BIGINT AS lines, count_if(is_header)::BIGINT AS headers,
-  count_if(reason = 'empty')::BIGINT AS empty, count_if(reason = 'quote')::BIGINT AS quote_breaks,
-  count_if(reason = 'field_count')::BIGINT AS wrong_field_count,
-  count_if(reason = 'ok' AND NOT is_header)::BIGINT AS kept,
-  count_if(reason = 'ok')::BIGINT AS kept_by_drop_malformed
+SELECT file_name, CASE WHEN file_name LIKE 'upload_cases_%' THEN 'cases' ELSE 'vaccinations' END AS kind,
+  count(*)::BIGINT AS lines, count_if(is_header)::BIGINT AS headers,
+  count_if(reason = 'empty')::BIGINT AS empty,
+  count_if(reason IN ('quote', 'field_count'))::BIGINT AS malformed,
+  count_if(reason = 'ok' AND NOT is_header)::BIGINT AS kept
 FROM s GROUP BY file_name
 """
 

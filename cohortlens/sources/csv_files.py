@@ -24,6 +24,7 @@ def read_csv_drop_malformed(
         .option("mode", "DROPMALFORMED")
         .option("columnPruning", "false")
         .option("enforceSchema", "true")
+        .option("escape", '"')
         .csv(path)
     )
 

@@ -61,7 +61,7 @@ def write_series(points: DataFrame, path: str, format: str = "parquet") -> None:
     """
     keys = ["dimension", "county", "cohort"]
     (
-        points.repartition(*keys)
+        points.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)

@@ -253,7 +253,7 @@ def stream_impact_refresh(
         snapshot_rows = batch.where(F.col("kind") == "snapshots").select(*PANEL_KEYS, "vaccinated")
         # Stored by county, so a refresh reads only the folders of the counties it recomputes.
         for name, df in (("cases", contributions), ("snapshots", snapshot_rows)):
-            df.repartition("county").write.mode("overwrite").partitionBy("county").parquet(
+            df.hint("rebalance", "county").write.mode("overwrite").partitionBy("county").parquet(
                 f"{root}/{name}/{part}"
             )
         touched = (

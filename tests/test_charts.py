@@ -40,35 +40,28 @@ def test_job_matches_sql(spark, sf001, con, job, sql):
     assert_same_rows(job(spark, sf001), con, sql, digits=7)
 
 
-def _demo_cube(spark):
-    # The four-cohort stacked-bar demo values; "062" carries a leading zero.
-    cohorts = ["18-24", "25-40", "41-60", "61-80"]
-    covid = dict(zip(cohorts, ["562", "262", "662", "962"]))
+def _small_cube(spark):
+    # Invented counts; "007" carries leading zeros.
     cube = {
-        "Covid": {"Jan 2020": covid, "Mar 2020": covid},
-        "Vaccine": {
-            "Jan 2020": dict(zip(cohorts, ["262", "562", "362", "762"])),
-            "Mar 2020": dict(zip(cohorts, ["062", "462", "962", "862"])),
-        },
+        "Covid": {"Feb 2021": {"young": "10", "old": "20"}},
+        "Vaccine": {"Feb 2021": {"young": "007", "middle": "30", "old": "5"}, "Apr 2021": {"old": "1"}},
     }
-    return spark.createDataFrame([(1, "demo", None, cube)], CHART_CUBES_SCHEMA)
-
-
-def test_stacked_bar_golden(spark):
-    cells = flatten_cubes(_demo_cube(spark))
-    assert cells.count() == 16
-    seg = cube_segments(cells).where("measure = 'Vaccine' AND month = 'Mar 2020'").orderBy("cohort")
-    got = [(r.lower, r.upper, r.stack_total) for r in seg.collect()]
-    assert got == [(0, 62, 2348), (62, 524, 2348), (524, 1486, 2348), (1486, 2348, 2348)]
-    totals = {
-        (r.measure, r.month): r.stack_total
-        for r in cube_segments(cells).select("measure", "month", "stack_total").distinct().collect()
+    return spark.createDataFrame([(1, "small", None, cube)], CHART_CUBES_SCHEMA)
+
+
+def test_stacked_bar_segments(spark):
+    cells = flatten_cubes(_small_cube(spark))
+    assert cells.count() == 6
+    got = {
+        (r.measure, r.month, r.cohort): (r.lower, r.upper, r.stack_total) for r in cube_segments(cells).collect()
     }
-    assert totals == {
-        ("Covid", "Jan 2020"): 2448,
-        ("Covid", "Mar 2020"): 2448,
-        ("Vaccine", "Jan 2020"): 1948,
-        ("Vaccine", "Mar 2020"): 2348,
+    assert got == {
+        ("Covid", "Feb 2021", "old"): (0, 20, 30),
+        ("Covid", "Feb 2021", "young"): (20, 30, 30),
+        ("Vaccine", "Feb 2021", "middle"): (0, 30, 42),
+        ("Vaccine", "Feb 2021", "old"): (30, 35, 42),
+        ("Vaccine", "Feb 2021", "young"): (35, 42, 42),
+        ("Vaccine", "Apr 2021", "old"): (0, 1, 1),
     }
 
 

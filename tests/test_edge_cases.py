@@ -179,3 +179,42 @@ def test_awkward_county_names(spark, county):
     cases = [dict(r, res_county=county) for r in cases]
     vacc = [dict(r, county=county) for r in vacc]
     assert age_impact(spark, cases, vacc) == {county: GOLDEN_RESULT["ALAMEDA"]}
+
+
+def test_groups_without_a_measure_keep_a_row(spark):
+    from cohortlens.operators.stats import cohort_impact, spearman
+
+    # Invented counties: one never published a count, the other missed a month.
+    panel = spark.createDataFrame(
+        [
+            ("race", "SILENT", "2021-01-01", "A", 3, None),
+            ("race", "SILENT", "2021-02-01", "A", 4, None),
+            ("race", "LOUD", "2021-03-01", "A", 1, 30.0),
+            ("race", "LOUD", "2021-02-01", "A", 100, None),
+            ("race", "LOUD", "2021-01-01", "A", 2, 10.0),
+        ],
+        "dimension string, county string, month string, cohort string, cases long, vaccinated double",
+    )
+    rounded = lambda v: None if v is None else round(v, 9)
+    got = {r.county: (r.n, rounded(r.pearson), rounded(r.spearman)) for r in cohort_impact(panel).collect()}
+    assert got == {"SILENT": (0, None, None), "LOUD": (2, -1.0, -1.0)}
+    ranks = {r.county: (r.n, rounded(r.spearman)) for r in spearman(panel, "cases", "vaccinated", ["county"]).collect()}
+    assert ranks == {"SILENT": (0, None), "LOUD": (2, -1.0)}
+
+
+def test_doubled_quotes_in_csv_files(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from cohortlens.sources.csv_files import read_csv_drop_malformed
+
+    spark.createDataFrame([('"he said ""hi""",2,3',), ('"a "", b",2,3',), ("short,1",)], "value string").write.text(f"{scratch_dir}/csv")
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "abc"])
+    got = {r.a for r in read_csv_drop_malformed(spark, f"{scratch_dir}/csv", schema).collect()}
+    assert got == {'he said "hi"', 'a ", b'}
+
+
+def test_months_with_many_leading_zeros(spark):
+    from cohortlens.functions.parse import parse_month
+
+    row = spark.createDataFrame([("2021-0000000003",)], "m string").select(parse_month("m").cast("string")).first()
+    assert row[0] == "2021-03-01"

@@ -65,8 +65,7 @@ def test_headerless_reads_keep_header_lines_as_data(spark, sf001, stored_lines):
 def test_file_checks_add_up(spark, sf001):
     checks = I.upload_file_checks(spark, sf001).collect()
     for r in checks:
-        assert r.lines == r.empty + r.quote_breaks + r.wrong_field_count + r.kept_by_drop_malformed
-        assert r.kept_by_drop_malformed == r.kept + r.headers
+        assert r.lines == r.empty + r.malformed + r.kept + r.headers
     total_kept = sum(r.kept for r in checks if r.file_name.startswith("upload_cases_"))
     assert total_kept == I.ingest_case_uploads(spark, sf001).count()
 

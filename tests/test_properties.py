@@ -37,7 +37,7 @@ def _month_ref(t):
         return None
     parts = t.split("-")
     y, m = parts[0], parts[1]
-    ok = all(p and len(p) <= 9 and all(ch in "0123456789" for ch in p) for p in (y, m))
+    ok = all(p and all(ch in "0123456789" for ch in p) for p in (y, m))
     if not ok or not (1 <= int(y) <= 9999 and 1 <= int(m) <= 12):
         return None
     return dt.date(int(y), int(m), 1)
