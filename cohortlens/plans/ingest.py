@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.schemas import CASE_COLUMNS
 from cohortlens.sources.sinks import write_partitioned, write_table
-from cohortlens.sources.storage import output_dir, path_exists
+from cohortlens.sources.storage import cut_lineage, output_dir, path_exists
 from cohortlens.sources.tables import read_feed_lines
 from cohortlens.sources.upload_lines import (
     UPLOAD_KINDS,
@@ -102,12 +102,19 @@ def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _record(batch: DataFrame, ledger: str) -> None:
+    """Add the files of a batch to the ledger of processed files."""
+    batch.write.mode("append").parquet(ledger)
+
+
 def ingest_next_files(
-    spark: SparkSession, lines: DataFrame, root: str, prefix: str = CASES_PREFIX, files_per_run: int = 8
+    spark: SparkSession, lines: DataFrame, root: str, prefix: str = CASES_PREFIX, max_files: int | None = None
 ) -> int:
-    """One incremental run: parse the next unprocessed files (in file-name order) and record them.
+    """One incremental run: parse the unprocessed files and record them.
 
-    The batch is parsed in one pass; every line's outcome is written under
+    A run takes every file that has arrived since the last one, so the text is
+    parsed once however many files there are; ``max_files`` makes it take only
+    the first ones in file-name order. Every line's outcome is written under
     ``root/lines`` partitioned by outcome and file with dynamic partition
     overwrite, and only then is the batch added to the ledger of processed
     files. A run stopped in between is simply redone by the next
@@ -118,17 +125,18 @@ def ingest_next_files(
     files = uploads_of_kind(lines, prefix).select("file_name").distinct()
     if path_exists(spark, ledger):
         files = files.join(spark.read.parquet(ledger), "file_name", "left_anti")
+    if max_files is not None:
+        files = files.orderBy("file_name").limit(max_files)
     # Freeze the batch so the writes and the ledger entry name the same files.
-    batch = files.orderBy("file_name").limit(files_per_run).checkpoint(eager=True)
+    batch = cut_lineage(files)
     n = batch.count()
     if n == 0:
         return 0
-    # The batch holds at most files_per_run names, so broadcasting it is bounded.
-    chosen = lines.join(F.broadcast(batch), "file_name", "left_semi")
+    chosen = lines.join(batch, "file_name", "left_semi")
     columns = UPLOAD_KINDS[prefix]
     split = split_lines(uploads_of_kind(chosen, prefix), columns)
     write_partitioned(_outcome_table(split, columns), f"{root}/lines", ["outcome", "file_name"])
-    batch.write.mode("append").parquet(ledger)
+    _record(batch, ledger)
     return n
 
 
@@ -144,10 +152,8 @@ def read_quarantined(spark: SparkSession, root: str) -> DataFrame:
     return stored.where(F.col("outcome") == "rejected").select("file_name", "line_no", "reason", "fields", "line")
 
 
-def incremental_upload_ingest(spark: SparkSession, data_dir: str, files_per_run: int = 8) -> DataFrame:
-    """Ingest uploaded case files over successive runs until none is left; return the parsed table."""
+def incremental_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the uploaded case files that no earlier run has processed; return the parsed table."""
     root = output_dir(spark, "incremental_case_uploads", data_dir)
-    lines = read_feed_lines(spark, data_dir)
-    while ingest_next_files(spark, lines, root, CASES_PREFIX, files_per_run):
-        pass
+    ingest_next_files(spark, read_feed_lines(spark, data_dir), root)
     return read_ingested(spark, root, CASE_COLUMNS)

@@ -1,29 +1,34 @@
-"""Persisted tables merged in place, one partition per month (or other value) of the rows.
-
-A merge touches only the partitions its incoming rows fall in: it reads
-those partitions of the current table (partition pruning through a semi-join
-on the partition value), keeps the latest version of every key among old and
-new rows, freezes the result with a reliable checkpoint (so the write never
-reads the folder it replaces), and overwrites exactly those partitions.
-Untouched partitions are never read or rewritten, so the cost of a merge
-follows the size of the batch, not of the table.
-
-The merge is idempotent: replaying a batch, or a merge interrupted part-way
-through its partition overwrite, converges to the same table.
+"""Persisted tables merged by partition, one partition per month (or other value) of the rows.
+
+A merge reads the partitions its incoming rows fall in, merges old and new rows
+and writes the result into a new version folder. One row appended to the
+table's commits then makes that version the newest of those partitions. A merge
+that stops before its commit therefore changes nothing, and readers never see
+half of one. The cost of a merge follows the size of the batch, not of the table.
+
+Commits are small: each names a version and the partitions that it holds.
+Replaced versions stay on disk, so readers that started earlier can finish.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens.sources.sinks import write_partitioned
-from cohortlens.sources.storage import cut_lineage, path_exists
+from cohortlens.sources.storage import path_exists
 
-PARTITION = "date_month"
+PARTITION = "partition_value"
+_VERSION = "version"
+_COMMITS = "number long, version string, source string, partitions array<string>"
 
 
 def date_month(date_col: str = "administered_date") -> Column:
@@ -31,40 +36,94 @@ def date_month(date_col: str = "administered_date") -> Column:
     return F.substring(F.col(date_col), 1, 7)
 
 
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A merge in which an incoming row replaces the stored row of the same key (nulls equal)."""
 
-    def merge(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-        fresh = incoming.withColumn("_incoming", F.lit(1))
-        if current is None:
-            return fresh.drop("_incoming")
-        rows = current.withColumn("_incoming", F.lit(0)).unionByName(fresh)
+    def merge(current: DataFrame, incoming: DataFrame) -> DataFrame:
+        rows = current.withColumn("_incoming", F.lit(0)).unionByName(incoming.withColumn("_incoming", F.lit(1)))
         w = Window.partitionBy(*keys).orderBy(F.col("_incoming").desc())
         return rows.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick", "_incoming")
 
     return merge
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current table with its declared columns (the partition column is not exposed)."""
-    full = T.StructType(schema.fields + [T.StructField(PARTITION, T.StringType())])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+def _commits(spark: SparkSession, path: str) -> DataFrame | None:
+    folder = f"{path}/commits"
+    return spark.read.schema(_COMMITS).parquet(folder) if path_exists(spark, folder) else None
+
+
+def _commit(spark: SparkSession, path: str, version: str, source: str | None, partitions: list[str | None]) -> None:
+    """Make a written version the newest one of its partitions, by appending one row in one file."""
+    commits = _commits(spark, path)
+    last = commits.agg(F.max("number")).first()[0] if commits is not None else None
+    row = spark.range(1, numPartitions=1).select(
+        F.lit((last or 0) + 1).cast("long").alias("number"),
+        F.lit(version).alias("version"),
+        F.lit(source).cast("string").alias("source"),
+        F.array(*[F.lit(p).cast("string") for p in partitions]).alias("partitions"),
+    )
+    row.write.mode("append").parquet(f"{path}/commits")
+
+
+def _is_any(col: str, values: list[str | None]) -> Column:
+    """Null-safe membership in a list of literals, which prunes partition folders."""
+    named = F.col(col).isin([v for v in values if v is not None])
+    return named | F.col(col).isNull() if None in values else named
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType, partitions: list[str | None] | None) -> DataFrame:
+    """Rows of the newest committed version of every partition, or of the given ones."""
+    newest = defaultdict(list)
+    commits = _commits(spark, path)
+    if commits is not None:
+        held = commits.select("number", _VERSION, F.explode("partitions").alias("value"))
+        if partitions is not None:
+            held = held.where(_is_any("value", partitions))
+        for row in held.groupBy("value").agg(F.max_by(_VERSION, "number").alias(_VERSION)).collect():
+            newest[row[_VERSION]].append(row["value"])
+    full = T.StructType([f for f in schema.fields if f.name != PARTITION])
+    full = full.add(_VERSION, "string").add(PARTITION, "string")
+    if not newest:
+        return spark.createDataFrame([], full).drop(_VERSION)
+    rows = f"{path}/rows"
+    live = reduce(or_, [(F.col(_VERSION) == v) & _is_any(PARTITION, values) for v, values in newest.items()])
+    folders = [f"{rows}/{_VERSION}={v}" for v in newest]
+    return spark.read.schema(full).option("basePath", rows).parquet(*folders).where(live).drop(_VERSION)
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: list[str | None] | None = None
+) -> DataFrame:
+    """The current table with its declared columns, or only the given partitions of it.
+
+    A table that nothing was merged into yet is empty.
+    """
+    return _stored(spark, path, schema, partitions).select(*schema.fieldNames())
 
 
 def merge_into(
     spark: SparkSession,
     path: str,
     incoming: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
     partition: Column | None = None,
-) -> None:
-    """Merge ``incoming`` rows into the table at ``path`` with ``merge(current_rows, incoming)``."""
-    part = date_month() if partition is None else partition
-    rows = incoming.withColumn(PARTITION, part)
-    current = None
-    if path_exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path)
-        touched = rows.select(F.col(PARTITION).alias("_touched")).distinct()
-        current = stored.join(touched, stored[PARTITION].eqNullSafe(touched["_touched"]), "left_semi")
-    merged = merge(current, rows)
-    write_partitioned(cut_lineage(merged), path, [PARTITION])
+    source: str | None = None,
+) -> list[str | None]:
+    """Merge ``incoming`` rows into the table at ``path`` with ``merge(current_rows, incoming)``.
+
+    ``source`` names the batch the rows come from; a batch that was committed
+    before is not merged again. A merge that gives the same table when repeated
+    needs no name. Returns the partition values of the incoming rows, a null or
+    empty value being null.
+    """
+    value = date_month() if partition is None else partition
+    rows = incoming.withColumn(PARTITION, F.nullif(value.cast("string"), F.lit("")))
+    touched = [r[0] for r in rows.select(PARTITION).distinct().collect()]
+    commits = _commits(spark, path) if source is not None else None
+    if not touched or (commits is not None and not commits.where(F.col("source") == source).isEmpty()):
+        return touched
+    merged = merge(_stored(spark, path, rows.schema, touched).select(*rows.columns), rows)
+    version = uuid.uuid4().hex
+    write_partitioned(merged, f"{path}/rows/{_VERSION}={version}", [PARTITION])
+    _commit(spark, path, version, source, touched)
+    return touched

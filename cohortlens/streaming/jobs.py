@@ -1,26 +1,29 @@
 """Streaming jobs over landing folders of Parquet files (one or more files per arriving batch).
 
 Every job keeps its progress, and its aggregation state where it has one, in
-a checkpoint folder. Output tables are written from foreachBatch with writes
-that are idempotent per micro-batch (overwrite of a result or of a batch's own
-folder), so a batch replayed after a stop rewrites the same data: nothing is
-lost and nothing is counted twice.
+a checkpoint folder. Output tables are merged from foreachBatch, each merge
+becoming visible with one commit. A batch replayed after a stop either merges
+to the same table or is recognised by its name: nothing is lost and nothing is
+counted twice. Each micro-batch is held while it is merged, so that its files
+and state are read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.functions import parse_month, received_day
+from cohortlens.functions.calendar import days_after_month
 from cohortlens.operators.panel import PANEL_KEYS, case_cohorts, cohort_panel, snapshots
 from cohortlens.operators.stats import cohort_impact
 from cohortlens.operators.versions import merge_latest
 from cohortlens.schemas import CASE_REPORTS_SCHEMA, DIMENSIONS, STATE, VACCINATION_FEED_SCHEMA
-from cohortlens.sources.sinks import write_partitioned
-from cohortlens.sources.storage import path_exists
 from cohortlens.sources.snapshot_table import merge_into, read_table, replace_by_key
 
 
@@ -60,6 +63,16 @@ def _run(
         conf.set("spark.sql.shuffle.partitions", previous)
 
 
+@contextmanager
+def _held(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch kept on the executors while it is used more than once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("dimension", T.StringType()),
@@ -78,7 +91,9 @@ ARRIVALS_SCHEMA = T.StructType(
 )
 
 
-def _merge_updates(spark: SparkSession, path: str, keys: list[str], partition: Column):
+def _merge_updates(
+    spark: SparkSession, path: str, keys: list[str], partition: Column
+) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: merge the groups updated in a micro-batch into a partitioned table.
 
     Update mode emits only the groups whose count changed, each with its new
@@ -89,7 +104,8 @@ def _merge_updates(spark: SparkSession, path: str, keys: list[str], partition: C
     merge = replace_by_key(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, path, batch, merge, partition)
+        with _held(batch) as rows:
+            merge_into(spark, path, rows, merge, partition)
 
     return write
 
@@ -151,42 +167,46 @@ def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, ARRIVALS_SCHEMA)
 
 
+def on_time(reports: DataFrame, allowed_days: int = 60) -> DataFrame:
+    """Reports that arrive within ``allowed_days`` after their case month, and not before it begins.
+
+    Reports without a valid month or arrival time are left out.
+    """
+    month = parse_month("case_month")
+    begun = received_day("received_at") >= month
+    return reports.where(begun & (days_after_month("received_at", month) < allowed_days))
+
+
 def stream_watermarked_case_counts(
     spark: SparkSession,
     source_dir: str,
     output_path: str,
     checkpoint: str,
-    allowed_lateness: str = "60 days",
+    allowed_days: int = 60,
     files_per_trigger: int = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Monthly case counts that close each month once the event-time watermark passes it.
-
-    The event time is the first instant of the case month. Reports for a month
-    older than the watermark (newest month seen minus ``allowed_lateness``)
-    are dropped as late; closed groups are appended once to a Parquet table
-    whose commit log makes the append exactly-once.
+    """Monthly case counts that stop accepting reports ``allowed_days`` after each month's end.
+
+    Lateness is judged for every report by its own arrival time (``on_time``),
+    so the counts do not depend on how reports are cut into files, and a
+    mistyped future month closes nothing. The watermark only frees the state of
+    closed months: an accepted report's month lies at most ``allowed_days`` and
+    one month behind the newest accepted one. Open months are in the table with
+    their count so far; read it with ``read_counts``.
     """
-    reports = _stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger).where(
-        F.col("res_state") == STATE
-    )
-    dims = list(DIMENSIONS)
-    month = parse_month("case_month")
-    timed = reports.select(
-        F.col("res_county").alias("county"),
-        month.alias("month"),
-        F.to_timestamp(month).alias("event_time"),
-        *dims,
-    ).where(F.col("month").isNotNull())
-    long = timed.unpivot(["county", "month", "event_time"], dims, "dimension", "cohort")
+    reports = on_time(_stream(spark, source_dir, CASE_REPORTS_SCHEMA, files_per_trigger), allowed_days)
     counts = (
-        long.withWatermark("event_time", allowed_lateness)
-        .groupBy("event_time", *PANEL_KEYS)
+        case_cohorts(reports)
+        .withColumn("month_start", F.to_timestamp("month"))
+        .withWatermark("month_start", f"{allowed_days + 32} days")
+        .groupBy("month_start", *PANEL_KEYS)
         .agg(F.count(F.lit(1)).alias("cases"))
-        .drop("event_time")
+        .drop("month_start")
     )
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", output_path)
+    sink = _merge_updates(spark, output_path, PANEL_KEYS, F.date_format("month", "yyyy-MM"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(sink)
     return _run(spark, writer, checkpoint, available_now, state_partitions)
 
 
@@ -206,13 +226,36 @@ def stream_snapshot_upsert(
     feed = _stream(spark, source_dir, VACCINATION_FEED_SCHEMA, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table_root, batch, merge_latest)
+        with _held(batch) as rows:
+            merge_into(spark, table_root, rows, merge_latest)
 
     return _run(spark, feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+INPUTS_SCHEMA = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("dimension", T.StringType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("cohort", T.StringType()),
+        T.StructField("cases", T.LongType()),
+        T.StructField("vaccinated", T.DoubleType()),
+    ]
+)
+IMPACT_SCHEMA = T.StructType(
+    [
+        T.StructField("dimension", T.StringType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("pearson", T.DoubleType()),
+        T.StructField("spearman", T.DoubleType()),
+    ]
+)
+
+
 def _impact_inputs(cases: DataFrame, feed: DataFrame) -> DataFrame:
-    """Both streams in one shape: case-count contributions and snapshot rows, keyed like the panel."""
+    """Both streams in one shape: single case reports and snapshot rows, keyed like the panel."""
     counted = case_cohorts(cases).select(
         F.lit("cases").alias("kind"),
         *PANEL_KEYS,
@@ -222,7 +265,15 @@ def _impact_inputs(cases: DataFrame, feed: DataFrame) -> DataFrame:
     snaps = snapshots(feed).select(
         F.lit("snapshots").alias("kind"), *PANEL_KEYS, F.lit(None).cast("long").alias("cases"), "vaccinated"
     )
-    return counted.unionByName(snaps)
+    return counted.unionByName(snaps).where(F.col("county").isNotNull())
+
+
+def _add_inputs(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add new case reports to the stored counts, and new snapshot rows to the stored ones."""
+    rows = current.unionByName(incoming)
+    others = [c for c in rows.columns if c != "cases"]
+    counts = rows.where("kind = 'cases'").groupBy(*others).agg(F.sum("cases").alias("cases"))
+    return counts.unionByName(rows.where("kind = 'snapshots'"))
 
 
 def stream_impact_refresh(
@@ -236,91 +287,33 @@ def stream_impact_refresh(
 ) -> StreamingQuery:
     """Keep the impact table current as case reports and vaccination rows arrive.
 
-    Each micro-batch stores its case-count contributions and snapshot rows in
-    folders named by batch id (a replayed batch overwrites its own folder),
-    then recomputes the impact of only the counties it touched and rewrites
-    their partitions of the impact table.
+    Each micro-batch is added to the stored case counts and snapshot rows of its
+    counties, under a name by which a replay is recognised. The impact of those
+    counties alone is then recomputed and replaced.
     """
     cases = _stream(spark, cases_dir, CASE_REPORTS_SCHEMA, files_per_trigger)
     feed = _stream(spark, feed_dir, VACCINATION_FEED_SCHEMA, files_per_trigger)
     inputs = _impact_inputs(cases, feed)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch={batch_id}"
-        contributions = (
-            batch.where(F.col("kind") == "cases").groupBy(*PANEL_KEYS).agg(F.sum("cases").alias("cases"))
-        )
-        snapshot_rows = batch.where(F.col("kind") == "snapshots").select(*PANEL_KEYS, "vaccinated")
-        # Stored by county, so a refresh reads only the folders of the counties it recomputes.
-        for name, df in (("cases", contributions), ("snapshots", snapshot_rows)):
-            df.hint("rebalance", "county").write.mode("overwrite").partitionBy("county").parquet(
-                f"{root}/{name}/{part}"
-            )
-        touched = (
-            spark.read.schema(_STORED_SCHEMAS["cases"]).parquet(f"{root}/cases/{part}").select("county")
-            .union(spark.read.schema(_STORED_SCHEMAS["snapshots"]).parquet(f"{root}/snapshots/{part}").select("county"))
-            .where(F.col("county").isNotNull())
-            .distinct()
-        )
-        refresh_counties(spark, root, touched)
+        with _held(batch) as rows:
+            name = f"{checkpoint}#{batch_id}"
+            counties = merge_into(spark, f"{root}/inputs", rows, _add_inputs, F.col("county"), name)
+        if counties:
+            refresh_counties(spark, root, counties)
 
     return _run(spark, inputs.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
-_STORED_SCHEMAS = {
-    "cases": T.StructType(
-        [
-            T.StructField("dimension", T.StringType()),
-            T.StructField("month", T.DateType()),
-            T.StructField("cohort", T.StringType()),
-            T.StructField("cases", T.LongType()),
-            T.StructField("county", T.StringType()),
-        ]
-    ),
-    "snapshots": T.StructType(
-        [
-            T.StructField("dimension", T.StringType()),
-            T.StructField("month", T.DateType()),
-            T.StructField("cohort", T.StringType()),
-            T.StructField("vaccinated", T.DoubleType()),
-            T.StructField("county", T.StringType()),
-        ]
-    ),
-}
-
-
-IMPACT_SCHEMA = T.StructType(
-    [
-        T.StructField("dimension", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("pearson", T.DoubleType()),
-        T.StructField("spearman", T.DoubleType()),
-        T.StructField("county", T.StringType()),
-    ]
-)
-
-
-def refresh_counties(spark: SparkSession, root: str, touched: DataFrame) -> None:
-    """Recompute and rewrite the impact partitions of the given counties from all stored inputs."""
-    if not (path_exists(spark, f"{root}/cases") and path_exists(spark, f"{root}/snapshots")):
-        return
-    counts = (
-        spark.read.schema(_STORED_SCHEMAS["cases"]).parquet(f"{root}/cases")
-        .join(touched, "county", "left_semi")
-        .groupBy(*PANEL_KEYS)
-        .agg(F.sum("cases").cast("long").alias("cases"))
-    )
-    snaps = (
-        spark.read.schema(_STORED_SCHEMAS["snapshots"]).parquet(f"{root}/snapshots")
-        .join(touched, "county", "left_semi")
-        .select(*PANEL_KEYS, "vaccinated", F.lit(None).cast("date").alias("date"))
-    )
-    impact = cohort_impact(cohort_panel(counts, snaps))
-    write_partitioned(impact, f"{root}/impact", ["county"])
+def refresh_counties(spark: SparkSession, root: str, counties: list[str | None]) -> None:
+    """Recompute the impact of the given counties from their stored inputs and replace it."""
+    stored = read_table(spark, f"{root}/inputs", INPUTS_SCHEMA, counties)
+    counts = stored.where("kind = 'cases'").select(*PANEL_KEYS, "cases")
+    snaps = stored.where("kind = 'snapshots'").select(*PANEL_KEYS, "vaccinated", F.lit(None).cast("date").alias("date"))
+    impact = cohort_impact(cohort_panel(counts, snaps)).select(*IMPACT_SCHEMA.fieldNames())
+    merge_into(spark, f"{root}/impact", impact, replace_by_key(["dimension", "county"]), F.col("county"))
 
 
 def read_impact(spark: SparkSession, root: str) -> DataFrame:
     """The streamed impact table: one row per (dimension, county)."""
-    return spark.read.schema(IMPACT_SCHEMA).parquet(f"{root}/impact").select(
-        "dimension", "county", "n", "pearson", "spearman"
-    )
+    return read_table(spark, f"{root}/impact", IMPACT_SCHEMA)

@@ -124,21 +124,26 @@ def test_csv_files_read_quoted_empty_as_null(spark, scratch_dir):
     assert [tuple(r) for r in got] == [(None, None)]
 
 
-def test_incremental_ingest_resumes_without_duplicates(spark, sf0001, scratch_dir):
+def test_incremental_ingest_resumes_without_duplicates(spark, sf0001, scratch_dir, monkeypatch):
     from cohortlens.sources.tables import read_feed_lines
 
     lines = read_feed_lines(spark, sf0001)
     root = os.path.join(scratch_dir, "inc")
-    first = I.ingest_next_files(spark, lines, root, files_per_run=2)
-    assert first > 0
-    # A run that stops after writing but before recording is redone by the next run.
-    parsed_before = I.read_ingested(spark, root).count()
-    while I.ingest_next_files(spark, lines, root, files_per_run=3):
-        pass
+    assert I.ingest_next_files(spark, lines, root, max_files=1) == 1
+
+    def stop(batch, ledger):
+        raise InterruptedError
+
+    # This run stops after writing its files but before recording them; the next one redoes it.
+    with monkeypatch.context() as patch:
+        patch.setattr(I, "_record", stop)
+        with pytest.raises(InterruptedError):
+            I.ingest_next_files(spark, lines, root)
+    assert spark.read.parquet(f"{root}/processed_files").count() == 1
+    assert I.ingest_next_files(spark, lines, root) > 0
     assert I.ingest_next_files(spark, lines, root) == 0
     final = I.read_ingested(spark, root)
     full, rejected = parse_uploads(lines, "upload_cases_")
-    assert parsed_before <= final.count()
     assert final.exceptAll(full).count() == 0 and full.exceptAll(final).count() == 0
     quarantined = I.read_quarantined(spark, root)
     assert quarantined.exceptAll(rejected).count() == 0 and rejected.exceptAll(quarantined).count() == 0

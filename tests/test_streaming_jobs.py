@@ -57,19 +57,34 @@ def test_counts_restart_without_loss_or_double_counting(spark, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_watermark_drops_reports_for_closed_months(spark, scratch_dir):
-    t = dt.datetime(2021, 6, 1, tzinfo=UTC)
-    src, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    # Invented arrivals, one file per micro-batch: January, June (the watermark moves to June minus
-    # 60 days), May, a late January report, then December. Spark filters late rows with the
-    # previous batch's watermark, so the January report two batches after June is dropped.
-    for i, month in enumerate(["2021-01", "2021-06", "2021-05", "2021-01", "2021-12"]):
-        _land(spark, [_case(month, "A", "0-17", t)], CASE_REPORTS_SCHEMA, f"{src}/part{i}")
-    jobs.stream_watermarked_case_counts(spark, f"{src}/*", out, ck, "60 days", 1, state_partitions=2).awaitTermination()
-    got = {
-        r.month.month: r.cases for r in spark.read.parquet(out).where("dimension = 'age_group'").collect()
-    }
-    assert got == {1: 1, 5: 1, 6: 1}
+def test_late_reports_are_dropped_however_files_are_cut(spark, scratch_dir):
+    # Invented case months and arrival dates, oldest arrival first. January takes reports until
+    # 31 March; a month after its report's arrival is a typing error and must close nothing.
+    arrivals = [
+        ("2021-01", (2021, 1, 20), True),
+        ("2031-01", (2021, 2, 10), False),
+        ("2021-02", (2021, 2, 20), True),
+        ("2021-01", (2021, 3, 31), True),
+        ("2021-03", (2021, 3, 31), True),
+        ("2021-01", (2021, 4, 2), False),
+        ("2021-04", (2021, 6, 29), True),
+        (None, (2021, 6, 29), False),
+        ("2021-06", (2021, 6, 30), True),
+        ("2021-04", (2021, 6, 30), False),
+    ]
+    rows = [_case(month, "A", "0-17", dt.datetime(*day, tzinfo=UTC)) for month, day, _ in arrivals]
+    want = case_counts(
+        spark.createDataFrame([r for r, (_, _, kept) in zip(rows, arrivals) if kept], CASE_REPORTS_SCHEMA)
+    )
+    for size in (2, 5):
+        base = f"{scratch_dir}/cut{size}"
+        for at in range(0, len(rows), size):
+            _land(spark, rows[at : at + size], CASE_REPORTS_SCHEMA, f"{base}/in/part{at}")
+        jobs.stream_watermarked_case_counts(
+            spark, f"{base}/in/*", f"{base}/out", f"{base}/ck", state_partitions=2
+        ).awaitTermination()
+        got = jobs.read_counts(spark, f"{base}/out")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_arrivals_are_counted_per_utc_day(spark, scratch_dir):
@@ -109,7 +124,7 @@ def test_impact_refresh_equals_batch_and_rewrites_touched_counties_only(spark, s
         out = {}
         for base, _, files in os.walk(f"{root}/impact"):
             for f in files:
-                if f.endswith(".parquet"):
+                if f.endswith(".parquet") and base.endswith("=B"):
                     out[os.path.join(base, f)] = os.stat(os.path.join(base, f)).st_mtime_ns
         return out
 
@@ -117,7 +132,7 @@ def test_impact_refresh_equals_batch_and_rewrites_touched_counties_only(spark, s
     _land(spark, [_case("2021-02", "A", "0-17", t)], CASE_REPORTS_SCHEMA, f"{scratch_dir}/cases/part1")
     jobs.stream_impact_refresh(spark, f"{scratch_dir}/cases/*", f"{scratch_dir}/doses/*", root, ck, 1).awaitTermination()
     after = stamps()
-    assert all(after.get(k) == v for k, v in before.items() if "county=B" in k)
+    assert before and after == before
     all_cases = all_cases.unionByName(spark.createDataFrame([_case("2021-02", "A", "0-17", t)], CASE_REPORTS_SCHEMA))
     want = cohort_impact(build_panel(all_cases, all_doses))
     got = jobs.read_impact(spark, root)
