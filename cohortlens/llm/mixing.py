@@ -10,9 +10,11 @@ distributed aggregate, kept within a shrinking bracket.
 
 Rates become whole copies by systematic rounding: along each source's documents
 in order of size, running totals of the rates' fractions decide who gets the
-next copy, so the words taken stay near the target. The order is global and the
-fractions are whole numbers, so reruns agree on any partitioning. A source that
-holds most documents is range-partitioned like the rest.
+next copy. What a few large documents then leave missing or take too much is made
+up by one copy more or less of the source's smallest ones, so the words taken end
+near the target. The order is global and the totals are whole numbers, so reruns
+agree on any partitioning. A source that holds most documents is range-partitioned
+like the rest.
 
 Documents without words are taken at rate one and add nothing. A null source is
 a source of its own. Rows alike in id, source and size are taken alike.
@@ -123,6 +125,25 @@ def _same_source(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(other, left["source"].eqNullSafe(other["_source"]), how).drop("_source")
 
 
+_ORDER = ["size", "_hash", "doc_id"]
+
+
+def _with_running_total(placed: DataFrame, value: str, col: str) -> DataFrame:
+    """Add the total of ``value`` over a source's documents in order, up to and including each one.
+
+    ``placed`` holds in ``_at`` the range of the global order that a document is in, so no
+    task sums up more than one range.
+    """
+    sums = placed.groupBy("source", "_at").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("source").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        F.col("source").alias("_source"), F.col("_at").alias("_range"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset")
+    )
+    joined = placed.join(offsets, placed["source"].eqNullSafe(offsets["_source"]) & (placed["_at"] == offsets["_range"]))
+    running = Window.partitionBy("source", "_at").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    return joined.withColumn(col, F.col("_offset") + F.sum(value).over(running)).drop("_source", "_range", "_offset")
+
+
 def document_copies(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     """Copies of each document of ``doc_id``, ``source``, ``size``.
 
@@ -131,28 +152,31 @@ def document_copies(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame
     sizes = cut_lineage(sizes.select("doc_id", "source", F.col("size").cast("long").alias("size")))
     tilts = balanced_tilts(sizes, source_targets(sizes, rules), rules)
     rate = _rate(F.col("tilt"), F.sqrt(F.col("size") / F.col("mean_size")), rules.max_rate)
+    alike = sizes.groupBy("doc_id", "source", "size").agg((F.count(F.lit(1)) * F.col("size")).alias("words"))
     rated = (
-        _same_source(sizes.distinct(), tilts, "inner")
+        _same_source(alike, tilts, "inner")
         .withColumn("rate", F.when(F.col("size") == 0, F.lit(1.0)).otherwise(rate))
         .withColumn("whole", F.floor("rate"))
         .withColumn("part", F.round((F.col("rate") - F.col("whole")) * _UNIT).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "whole", "part", F.xxhash64("doc_id").alias("_hash"))
+        .select("doc_id", "source", "size", "words", "source_size", "target", "whole", "part", F.xxhash64("doc_id").alias("_hash"))
     )
-    order = ["size", "_hash", "doc_id"]
-    placed = cut_lineage(rated.orderBy("source", *order).withColumn("_at", F.spark_partition_id()))
-    sums = placed.groupBy("source", "_at").agg(F.sum("part").alias("_sum"))
-    earlier = Window.partitionBy("source").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(F.col("source").alias("_source"), F.col("_at").alias("_part_at"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
-    joined = placed.join(offsets, placed["source"].eqNullSafe(offsets["_source"]) & (placed["_at"] == offsets["_part_at"]))
-    running = Window.partitionBy("source", "_at").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    reached = F.col("_offset") + F.sum("part").over(running) + _UNIT // 2
-    return joined.withColumn("_reached", reached).select(
+    placed = cut_lineage(rated.orderBy("source", *_ORDER).withColumn("_at", F.spark_partition_id()))
+    reached = F.col("_reached") + _UNIT // 2
+    copies = F.col("whole") + F.floor(reached / _UNIT) - F.floor((reached - F.col("part")) / _UNIT)
+    rounded = cut_lineage(_with_running_total(placed, "part", "_reached").withColumn("copies", copies).drop("whole", "part", "_reached"))
+
+    taken = F.sum(F.col("words") * F.col("copies"))
+    missing = rounded.groupBy("source").agg(F.round(F.first("target") - taken).cast("long").alias("missing"))
+    can_change = F.when(F.col("missing") > 0, F.col("copies") < rules.max_rate).otherwise(F.col("copies") > 0)
+    changeable = _same_source(rounded, missing, "inner").withColumn("change", F.when(can_change, F.col("words")).otherwise(0))
+    changes = (F.col("change") > 0) & (F.col("_changed") <= F.abs("missing"))
+    return _with_running_total(changeable, "change", "_changed").select(
         "doc_id",
         "source",
         "size",
         "source_size",
         "target",
-        (F.col("whole") + F.floor(F.col("_reached") / _UNIT) - F.floor((F.col("_reached") - F.col("part")) / _UNIT)).alias("copies"),
+        (F.col("copies") + F.when(changes, F.signum("missing").cast("long")).otherwise(0)).alias("copies"),
     )
 
 

@@ -128,11 +128,26 @@ def test_mix_meets_targets(spark):
     assert len(rows) == 4000 and all(0 <= r.copies <= 2 for r in rows)
     for source in ("big", "mid", None):
         of = [r for r in rows if r.source == source]
-        assert abs(sum(r["size"] * r.copies for r in of) - of[0].target) <= 211
+        assert abs(sum(r["size"] * r.copies for r in of) - of[0].target) <= 20
     total = sum({r.source: r.target for r in rows}.values())
     assert total == pytest.approx(1.5 * sum(r["size"] for r in rows))
 
 
+def test_small_documents_make_up_for_large_ones(spark):
+    # Each source has one document of 2,500 words, others of up to 100; rows 0 to 9 are there twice.
+    # What the large one leaves missing is made up until the next small one would be too much.
+    sizes = spark.range(600).select(
+        F.col("id").alias("doc_id"),
+        F.concat(F.lit("s"), F.col("id") % 3).alias("source"),
+        F.when(F.col("id") < 3, 2500).otherwise(F.col("id") % 100 + 1).alias("size"),
+    )
+    rows = mixing.mix_sources(sizes.union(sizes.where("doc_id < 10"))).collect()
+    assert len(rows) == 610 and all(0 <= r.copies <= 2 for r in rows)
+    for source in ("s0", "s1", "s2"):
+        of = [r for r in rows if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in of) - of[0].target) <= 100
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_reject_magic_inside_payloads(spark, scratch_dir, compression):
     forged = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
