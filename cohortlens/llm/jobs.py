@@ -8,16 +8,19 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.collocations import collocations
 from cohortlens.llm.decontamination import with_leaks
 from cohortlens.llm.expressions import text_of, words_of
 from cohortlens.llm.language import learn_languages, with_language
 from cohortlens.llm.line_cleaning import clean_lines
 from cohortlens.llm.mixing import mix_sources
+from cohortlens.llm.pieces import widest_piece, with_decoded, with_pieces
 from cohortlens.llm.secrets import find_secrets, listed
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.token_prefixes import with_token_prefixes
 from cohortlens.llm.toxicity import learn_toxicity, with_toxicity
 from cohortlens.llm.warc import read_archives, write_archives
+from cohortlens.llm.whitening import fit_whitening, on_grid, with_whitened
 from cohortlens.sources.storage import cut_lineage, shared_root
 from cohortlens.sources.tables import read_table
 
@@ -129,3 +132,46 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and list the records that reading the archives back finds."""
     path = write_archives(read_table(spark, data_dir, "pages"), scratch_dir(spark, "page_archives"))
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Piece count and digests of every document's encoding and of the text it decodes to.
+
+    ``widest_piece`` is the number of text bytes that the document's widest piece stands for. The
+    vocabulary is a SentencePiece model file, by default the one in TOKENIZER_DIR.
+    """
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return with_decoded(encoded, model, F.col("pieces.ids")).select(
+        "doc_id",
+        (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("pieces.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        widest_piece("pieces.bounds").alias("widest_piece"),
+    )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language's documents."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the leading whitened components, one row per component."""
+    vectors = on_grid(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding").select("vec_id", "x")
+    fitted = fit_whitening(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.nanvl(F.lit(float(share)), F.lit(None)) for share in fitted.explained])
+    whitened = with_whitened(vectors, fitted).select("vec_id", "whitened.deviation", F.posexplode("whitened.components"))
+    return whitened.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, F.col("pos")).alias("explained"),
+        F.lit(fitted.identity_error).cast("double").alias("identity_error"),
+    )
