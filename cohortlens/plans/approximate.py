@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.intervals import with_intervals
 from cohortlens.operators.panel import build_panel, case_counts
 from cohortlens.operators.resampling import approx_rank_correlation, permutation_test
+from cohortlens.operators.stats import IMPACT_KEYS, cohort_impact, running_cases
+from cohortlens.sources.storage import cut_lineage
 from cohortlens.sources.tables import read_case_reports, read_vaccination_feed
 
 
@@ -41,3 +44,12 @@ def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_permutation_test(spark: SparkSession, data_dir: str, permutations: int = 999) -> DataFrame:
     """Permutation p-values of each county's coefficients (vaccinations shuffled against running cases)."""
     return permutation_test(_panel(spark, data_dir), permutations)
+
+
+def impact_confidence_intervals(spark: SparkSession, data_dir: str, draws: int = 20_000) -> DataFrame:
+    """Each county's coefficients with 95% intervals that respect the order of months."""
+    panel = cut_lineage(_panel(spark, data_dir))
+    pairs = running_cases(panel).select(
+        *IMPACT_KEYS, "month", F.col("running_cases").alias("x"), F.col("vaccinated").alias("y")
+    )
+    return with_intervals(cohort_impact(panel), pairs, IMPACT_KEYS, draws)

@@ -87,10 +87,9 @@ def unmatched_panel_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = case_counts(read_case_reports(spark, data_dir))
     snaps = snapshots(read_vaccination_feed(spark, data_dir))
     snap_keys = snaps.groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("rows"))
-    lost_cases = counts.join(snap_keys.select(*PANEL_KEYS), PANEL_KEYS, "left_anti").select(
-        F.lit("cases").alias("side"), *PANEL_KEYS, F.lit(1).cast("long").alias("rows")
-    )
-    lost_snaps = snap_keys.join(counts.select(*PANEL_KEYS), PANEL_KEYS, "left_anti").select(
-        F.lit("snapshots").alias("side"), *PANEL_KEYS, "rows"
-    )
-    return lost_cases.unionByName(lost_snaps)
+    ours = counts.select(F.struct(*PANEL_KEYS).alias("case_group"), *PANEL_KEYS)
+    theirs = snap_keys.select(F.struct(*PANEL_KEYS, "rows").alias("snapshot"), *PANEL_KEYS)
+    lost = ours.join(theirs, PANEL_KEYS, "full").where("case_group IS NULL OR snapshot IS NULL")
+    group = F.struct(F.lit("cases").alias("side"), "case_group.*", F.lit(1).cast("long").alias("rows"))
+    snapshot = F.struct(F.lit("snapshots").alias("side"), "snapshot.*")
+    return lost.select(F.when(F.col("snapshot").isNull(), group).otherwise(snapshot).alias("key")).select("key.*")

@@ -25,8 +25,8 @@ from cohortlens.operators.series import (
     series_lists,
 )
 from cohortlens.operators.filters import filter_counties
-from cohortlens.sources.sinks import read_partitioned, write_partitioned
-from cohortlens.sources.storage import output_dir, path_exists
+from cohortlens.sources.sinks import read_partitioned, write_partitioned, write_series
+from cohortlens.sources.storage import cut_lineage, output_dir, path_exists
 from cohortlens.sources.tables import read_case_reports, read_chart_cubes, read_vaccination_feed
 
 POINTS_SCHEMA = T.StructType(
@@ -68,10 +68,17 @@ def _read_series(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cohort_line_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the chart points, one folder per county and cohort, and return the folder's rows."""
+    """Write the chart points, one folder per county and cohort, and return the rows of these folders.
+
+    Series that an earlier run wrote and this one doesn't have keep their files.
+    """
     path = _series_folder(spark, data_dir)
-    write_partitioned(chart_points(spark, data_dir), path, SERIES_PARTITIONS, replace_all=True)
-    return _read_series(spark, path)
+    points = cut_lineage(chart_points(spark, data_dir))
+    write_series(points, path)
+    written = points.select(*SERIES_PARTITIONS).distinct()
+    # An empty label has no folder name of its own and reads back as null.
+    stored = _read_series(spark, path).fillna("", SERIES_PARTITIONS)
+    return stored.join(written, SERIES_PARTITIONS, "left_semi").select(*POINT_COLUMNS)
 
 
 def rewrite_county_series(

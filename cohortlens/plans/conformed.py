@@ -26,34 +26,61 @@ def conform_county(col: str) -> Column:
     return F.upper(F.trim(F.col(col)))
 
 
-def conformed_case_counts(
-    cases: DataFrame, labels: DataFrame, state: str = STATE, labels_checked: bool = False
+def conformed_case_measures(
+    cases: DataFrame,
+    labels: DataFrame,
+    measures: dict[str, Column],
+    dimensions: list[str] | None = None,
+    state: str = STATE,
+    labels_checked: bool = False,
+    override: Column | None = None,
 ) -> DataFrame:
-    """Monthly case counts with conformed county and recoded cohort labels.
+    """Sums of per-report measures by conformed county, month and recoded cohort.
 
-    Reports are counted on their raw texts first (map-side partial
+    Reports are summed on their raw texts first (map-side partial
     aggregation), so trimming, bucketing, recoding and month parsing run once
-    per distinct text combination instead of once per report.
+    per distinct text combination instead of once per report. Where
+    ``override``, a column over the reports, is not null, it is the cohort in
+    place of the recoded label.
     """
+    dims = dimensions or list(DIMENSIONS)
+    special = F.lit(None).cast("string") if override is None else override
     raw = (
         cases.where(F.col("res_state") == state)
-        .groupBy("res_county", "case_month", "age_group", "race")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("res_county", "case_month", *dims, special.alias("_special"))
+        .agg(*[F.sum(value.cast("long")).alias(name) for name, value in measures.items()])
     )
     age = F.trim("age_group")
+    conformed = {"age_group": F.coalesce(age_band(age), age), "race": F.trim("race")}
     narrow = raw.select(
         conform_county("res_county").alias("county"),
         parse_month("case_month").alias("month"),
-        F.coalesce(age_band(age), age).alias("age_group"),
-        F.trim("race").alias("race"),
-        "_n",
+        *[conformed[d].alias(d) for d in dims],
+        "_special",
+        *measures,
     )
-    long = narrow.unpivot(["county", "month", "_n"], list(DIMENSIONS), "dimension", "cohort")
-    return recode(long, labels, "cohort", "cases", size_checked=labels_checked).groupBy(*PANEL_KEYS).agg(
-        F.sum("_n").cast("long").alias("cases")
+    long = narrow.unpivot(["county", "month", "_special", *measures], dims, "dimension", "cohort")
+    recoded = recode(long, labels, "cohort", "cases", size_checked=labels_checked)
+    return recoded.withColumn("cohort", F.coalesce("_special", "cohort")).groupBy(*PANEL_KEYS).agg(
+        *[F.sum(name).cast("long").alias(name) for name in measures]
     )
 
 
+def conformed_case_counts(
+    cases: DataFrame, labels: DataFrame, state: str = STATE, labels_checked: bool = False
+) -> DataFrame:
+    """Monthly case counts with conformed county and recoded cohort labels."""
+    return conformed_case_measures(cases, labels, {"cases": F.lit(1)}, state=state, labels_checked=labels_checked)
+
+
+def dimension_of(category: Column) -> Column:
+    """The cohort dimension of a demographic category, ignoring letter case."""
+    dimension = F.lit(None).cast("string")
+    for name, published in DIMENSIONS.items():
+        dimension = F.when(F.lower(category) == F.lit(published.lower()), F.lit(name)).otherwise(dimension)
+    return dimension
+
+
 def conformed_snapshots(
     vaccinations: DataFrame,
     labels: DataFrame,
@@ -62,16 +89,11 @@ def conformed_snapshots(
     labels_checked: bool = False,
 ) -> DataFrame:
     """Month-end snapshots with conformed keys; merged cohorts summed per day, null if any part is null."""
-    cat = F.lower(F.col("demographic_category"))
-    dimension = None
-    for dim, name in DIMENSIONS.items():
-        cond = cat == F.lit(name.lower())
-        dimension = F.when(cond, F.lit(dim)) if dimension is None else dimension.when(cond, F.lit(dim))
     d = parse_date("administered_date")
     rows = vaccinations.where(
         (F.col("administered_date") >= start) & (F.col("administered_date") <= end)
     ).select(
-        dimension.alias("dimension"),
+        dimension_of(F.col("demographic_category")).alias("dimension"),
         conform_county("county").alias("county"),
         F.col("demographic_value").alias("raw_value"),
         F.trim("demographic_value").alias("cohort"),
