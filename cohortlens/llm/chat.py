@@ -99,15 +99,12 @@ def format_conversations(
 
 
 def read_conversation(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns of a formatted conversation, as an array of ``role``, ``text`` and ``loss``."""
+    """The turns of a formatted conversation, as an array of ``role`` and ``text``."""
 
     def turn(piece: Column) -> Column:
         parts = F.split(piece, _literal(template.text), 2)
         role = template.unescape(F.substring(parts[0], len(template.turn) + 1, F.length(parts[0])))
-        return bind(
-            role,
-            lambda r: F.struct(r.alias("role"), template.unescape(parts[1]).alias("text"), r.isin(*template.loss_roles).alias("loss")),
-        )
+        return F.struct(role.alias("role"), template.unescape(parts[1]).alias("text"))
 
     pieces = F.split(formatted, _literal(template.end))
     return F.transform(F.slice(pieces, F.lit(1), F.size(pieces) - 1), turn)
@@ -117,20 +114,28 @@ def _literal(mark: str) -> str:
     return r"\Q" + mark + r"\E"
 
 
+def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """The text of all segments flagged for the loss, as it was before escaping."""
+    flagged = F.filter(segments, lambda s: s["loss"])
+    return F.array_join(F.transform(flagged, lambda s: template.unescape(s["text"])), "")
+
+
 def conversation_digest(turns: DataFrame) -> DataFrame:
-    """Format conversations and sum up what reading the output back gives."""
+    """Format conversations and sum up what the output gives back: its turns, and the text under its loss flags."""
 
     def summed(read: Column) -> Column:
-        loss = F.array_join(F.transform(F.filter(read, lambda t: t["loss"]), lambda t: t["text"]), "")
         lines = F.array_join(F.transform(read, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
         return F.struct(
             F.size(read).cast("long").alias("n_turns"),
             F.sha2(lines, 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
         )
 
+    def measured(loss: Column) -> Column:
+        return F.struct(F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"))
+
     written = format_conversations(turns)
-    return written.withColumn("read", bind(read_conversation(F.col("formatted")), summed)).select(
-        "conv_id", "read.*", F.length("formatted").cast("long").alias("formatted_chars"), "is_valid"
+    return written.withColumns(
+        {"read": bind(read_conversation(F.col("formatted")), summed), "loss": bind(loss_text(F.col("segments")), measured)}
+    ).select(
+        "conv_id", "read.*", "loss.*", F.length("formatted").cast("long").alias("formatted_chars"), "is_valid"
     )

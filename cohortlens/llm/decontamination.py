@@ -9,9 +9,11 @@ item order, skipping ahead while the bounds of the lists or of the blocks at
 hand are too low. All items above the threshold are then verified by the overlap
 of their question's word shingles and of their answer's words with the passage.
 
-Passages overlap by half and are at least twice as long as the longest item, so
-an item never straddles all of them. Documents are read in place: no shuffle,
-and no join by words that are common in the corpus.
+An item is judged in windows of its own: twice its length, overlapping by half, so
+it never straddles all of them. Passages are long enough to hold every window of
+every item whole. What other items the benchmark has, and how they are divided
+into blocks, therefore changes no verdict on the words of an item. Documents are
+read in place: no shuffle, and no join by words that are common in the corpus.
 
 The index travels to the tasks, so its size is bounded: a benchmark larger than
 ``max_index_chars`` is searched in several blocks of items.
@@ -89,28 +91,29 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple], frequency: dict[bytes, int], total: int, mean_words: float, rules: LeakRules):
-        self.rules, self.ids, self.questions, self.answers = rules, [], [], []
+        self.rules, self.ids, self.questions, self.answers, self.impacts, self.steps = rules, [], [], [], [], []
         entries: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
-        longest = 0
         for item_id, question, answer in items:
             question_words, answer_words = words_in(question), words_in(answer)
             counts = Counter(question_words + answer_words)
             if not counts:
                 continue
             n = sum(counts.values())
-            longest = max(longest, n)
             impacts = {}
             for word, tf in counts.items():
                 rarity = math.log(1 + (total - frequency[word] + 0.5) / (frequency[word] + 0.5))
                 impacts[word] = rarity * tf * (rules.k1 + 1) / (tf + rules.k1 * (1 - rules.b + rules.b * n / mean_words))
             own = sum(impacts.values())
+            impacts = {word: impact / own for word, impact in impacts.items()}
             for word, impact in impacts.items():
-                entries[word].append((len(self.ids), impact / own))
+                entries[word].append((len(self.ids), impact))
+            self.impacts.append(impacts)
+            self.steps.append(max(n, rules.min_passage_words))
             self.ids.append(item_id)
             self.questions.append(_shingles(question_words, rules.shingle_words) if question_words else set())
             self.answers.append(set(answer_words))
         self.postings = {word: _Postings(e, rules.block_postings) for word, e in entries.items()}
-        self.step = max(longest, rules.min_passage_words)
+        self.step = max(self.steps, default=rules.min_passage_words)
         self._bound_blocks()
 
     def _bound_blocks(self) -> None:
@@ -135,7 +138,7 @@ class ItemIndex:
         sums = np.zeros((len(known) + 1, self.rules.item_blocks), dtype=np.float64)
         np.cumsum(self.block_most[rows[known]], axis=0, out=sums[1:])
         at = np.array(starts) - starts[0]
-        low, high = np.searchsorted(known, at), np.searchsorted(known, at + 2 * self.step)
+        low, high = np.searchsorted(known, at), np.searchsorted(known, at + 3 * self.step)
         bounds = sums[high] - sums[low] + self.block_common
         return np.flatnonzero((bounds >= self.rules.min_score - 1e-4).any(axis=1))
 
@@ -185,24 +188,35 @@ class ItemIndex:
                     if entry[0] < pivot:
                         forward(entry, pivot)
 
+    def _judged(self, item: int, window: list[bytes]) -> tuple[float, float, float] | None:
+        """Score, question and answer overlap of an item in a window, if all reach their limits."""
+        rules, question, answer, terms = self.rules, self.questions[item], self.answers[item], set(window)
+        score = sum(impact for word, impact in self.impacts[item].items() if word in terms)
+        if score < rules.min_score - 1e-9:
+            return None
+        held = _shingles(window, len(next(iter(question)))) if question else set()  # those of short questions are shorter
+        asked = len(question & held) / len(question) if question else 1.0
+        answered = len(answer & terms) / len(answer) if answer else 1.0
+        enough = asked >= rules.min_question_overlap and answered >= rules.min_answer_overlap
+        return (score, asked, answered) if enough else None
+
     def search(self, text: str | None) -> list[tuple]:
-        """Verified items of a text: id, best score, question and answer overlap of that passage."""
-        words, rules, best = words_in(text), self.rules, {}
-        starts = range(0, max(len(words) - self.step, 1), self.step)
+        """Verified items of a text: id, best score, question and answer overlap of that window."""
+        words, best, judged = words_in(text), {}, set()
+        starts = range(0, max(len(words) - 2 * self.step, 1), self.step)
         slabs = [starts[k : k + 256] for k in range(0, len(starts), 256)] if words and self.ids else []
-        for start in (s[k] for s in slabs for k in self._hopeful(words[s[0] : s[-1] + 2 * self.step], s)):
-            passage = words[start : start + 2 * self.step]
-            terms = set(passage)
-            held: dict[int, set] = {}  # the passage's shingles by length: that of short questions is less
-            for item, score in self.above(terms):
-                question, answer = self.questions[item], self.answers[item]
-                n = len(next(iter(question), ()))
-                if n not in held:
-                    held[n] = _shingles(passage, n)
-                asked = len(question & held[n]) / len(question) if question else 1.0
-                answered = len(answer & terms) / len(answer) if answer else 1.0
-                if asked >= rules.min_question_overlap and answered >= rules.min_answer_overlap:
-                    best[item] = max(best.get(item, (0.0, 0.0, 0.0)), (score, asked, answered))
+        for start in (s[k] for s in slabs for k in self._hopeful(words[s[0] : s[-1] + 3 * self.step], s)):
+            end = start + 3 * self.step
+            for item, _ in self.above(set(words[start:end])):
+                step = self.steps[item]
+                last = max(len(words) - step, 1)  # no window begins beyond: the one before holds the rest
+                for at in range(-(-start // step) * step, min(last, end), step):
+                    if (item, at) in judged or min(at + 2 * step, len(words)) > end:
+                        continue
+                    judged.add((item, at))
+                    found = self._judged(item, words[at : at + 2 * step])
+                    if found:
+                        best[item] = max(best.get(item, found), found)
         return [(self.ids[i], *found) for i, found in sorted(best.items())]
 
 

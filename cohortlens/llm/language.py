@@ -9,7 +9,9 @@ Trees are learnt from a bounded sample of labelled texts and then frozen. The
 trees of all languages share their nodes, so a text is walked once, with array
 look-ups for all of its bytes at a time.
 
-Texts that are null or have no letter are ``und`` with score zero.
+Texts that are null or have no letter are ``und`` with score zero. Of languages that
+code a text equally well, the first in code point order is predicted. Texts of any
+length are coded whole, repeated rows alike, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.expressions import unused
 from cohortlens.llm.shipping import ship, shipped
 
 # Functions travel to the executors whole, so that these need not have the package installed.
@@ -37,6 +40,8 @@ class ContextTrees:
 
     def __init__(self, samples: dict[str, str], depth: int = 3):
         self.languages, self.depth = sorted(samples), depth
+        if not samples:
+            return
         texts = [np.frombuffer(samples[k].encode("utf-8", "surrogatepass"), np.uint8).astype(np.int64) for k in self.languages]
         grams, counts = [], []  # by length: sorted codes of all languages, counts by language
         for n in range(1, depth + 2):
@@ -106,13 +111,18 @@ class ContextTrees:
 def learn_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = 300, depth: int = 3
 ) -> ContextTrees:
-    """Trees from about ``docs_per_language`` whole texts of each language, chosen by a hash of the text."""
+    """Trees from about ``docs_per_language`` different texts of each language, chosen by a hash of the text.
+
+    However often a text is repeated, it counts once, so copies neither crowd out a
+    language's other texts nor hide it. Without labelled texts every prediction is ``und``.
+    """
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    totals = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    totals = texts.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = texts.join(F.broadcast(totals), "lang").where(share * F.col("n") < docs_per_language)
+    sample = sample.select("lang", "text").distinct()
     samples: dict[str, list[str]] = {}
-    for row in sample.select("lang", "text").toLocalIterator():
+    for row in sample.toLocalIterator():
         samples.setdefault(row["lang"], []).append(row["text"])
     return ContextTrees({k: "\n".join(sorted(v)) + "\n" * (depth + 1) for k, v in samples.items()}, depth)
 
@@ -127,5 +137,6 @@ def with_language(docs: DataFrame, trees: ContextTrees, text_col: str = "text")
         for batch in texts:
             yield pd.DataFrame([known.predict(t) for t in batch], columns=["lang", "score"])
 
-    found: Column = predict(F.col(text_col).cast("string"))
-    return docs.withColumn("_found", found).withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
+    held = unused(docs, "_found")
+    found = docs.withColumn(held, predict(F.col(text_col).cast("string")))
+    return found.withColumns({"lang_pred": F.col(f"{held}.lang"), "score": F.col(f"{held}.score")}).drop(held)

@@ -20,7 +20,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.expressions import SPACES, bind, text_of, words_of
+from cohortlens.llm.expressions import SPACES, bind, text_of, unused, words_of
 
 #: Stock phrases of page furniture, in lower case.
 BOILERPLATE_PHRASES = (
@@ -142,28 +142,29 @@ def clean_lines(docs: DataFrame, text_col: str = "text", rules: LineRules = Line
 
     any_phrase = bind(F.lower(text), lambda t: reduce(or_, [t.contains(p) for p in BOILERPLATE_PHRASES]))
 
+    of_words, of_lines = unused(docs, "_words"), unused(docs, "_lines")
     measured = docs.withColumns(
         {
-            "_words": bind(words_of(text), measures),
-            "_lines": bind(F.split(text, "\n"), lines_measured),
+            of_words: bind(words_of(text), measures),
+            of_lines: bind(F.split(text, "\n"), lines_measured),
             "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
         }
     )
-    n_words, repeats = F.col("_words.n_words"), F.col("_words.n_repeat_words")
+    n_words, repeats = F.col(f"{of_words}.n_words"), F.col(f"{of_words}.n_repeat_words")
     failed = (n_words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * n_words)
-    lost = F.when(F.length(text) == 0, F.lit(0.0)).otherwise(1 - F.length(F.col("_lines.clean")) / F.length(text))
+    lost = F.when(F.length(text) == 0, F.lit(0.0)).otherwise(1 - F.length(F.col(f"{of_lines}.clean")) / F.length(text))
     return (
         measured.withColumns(
             {
                 "n_words": n_words,
-                "word_chars": F.col("_words.word_chars"),
-                "n_dup_lines": F.col("_lines.n_dup_lines"),
+                "word_chars": F.col(f"{of_words}.word_chars"),
+                "n_dup_lines": F.col(f"{of_lines}.n_dup_lines"),
                 "n_repeat_words": repeats,
                 "base_failed": failed,
-                "clean_text": F.col("_lines.clean"),
+                "clean_text": F.col(f"{of_lines}.clean"),
                 "lost_share": lost,
             }
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
-        .drop("_words", "_lines")
+        .drop(of_words, of_lines)
     )

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.expressions import unused
 from cohortlens.sources.storage import cut_lineage
 
 _UNIT = 1_000_000_000
@@ -184,9 +185,10 @@ def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id",
     """Add ``source_size``, ``target`` and ``copies`` to every document."""
     added = ["source_size", "target", "copies"]
     sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(size_col).alias("size"))
+    id_, source, size = (unused(docs, name) for name in ("_id", "_source", "_size"))
     copies = document_copies(sizes, rules).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), *added
+        F.col("doc_id").alias(id_), F.col("source").alias(source), F.col("size").alias(size), *added
     )
     docs = docs.drop(*added)
-    same = docs[id_col].eqNullSafe(copies["_id"]) & docs[source_col].eqNullSafe(copies["_source"]) & (docs[size_col] == copies["_size"])
-    return docs.join(copies, same).drop("_id", "_source", "_size")
+    same = docs[id_col].eqNullSafe(copies[id_]) & docs[source_col].eqNullSafe(copies[source]) & (docs[size_col] == copies[size])
+    return docs.join(copies, same).drop(id_, source, size)

@@ -22,10 +22,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.expressions import bind, text_of
+from cohortlens.llm.expressions import bind, text_of, unused
 from cohortlens.sources.storage import path_exists
 
-_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+_SPANS = "array<struct<start:int,rank:int,end:int,kind:string,rule:string>>"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,13 @@ def _spans_of(text: Column, rule: SecretRule, rank: int) -> Column:
                             F.length(F.regexp_extract(step["match"], rule.pattern, rule.value_group)) >= rule.min_length,
                             F.array_append(
                                 done["spans"],
-                                F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind")),
+                                F.struct(
+                                    start.alias("start"),
+                                    F.lit(rank).alias("rank"),
+                                    end.alias("end"),
+                                    F.lit(rule.kind).alias("kind"),
+                                    F.lit(rule.key).alias("rule"),
+                                ),
                             ),
                         )
                         .otherwise(done["spans"])
@@ -141,18 +147,18 @@ def find_secrets(docs: DataFrame, ledger: str, text_col: str = "text", rules: tu
     """
     keys = F.array(*[F.lit(r.key) for r in rules])
     table = update_ledger(docs, ledger, text_col, rules).where(F.arrays_overlap("scanned", keys))
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
     found = (
         table.select("blob", F.explode("spans").alias("span"))
-        .where(F.array_contains(kinds, F.col("span.kind")))
+        .where(F.array_contains(keys, F.col("span.rule")))
         .groupBy("blob")
         .agg(F.sort_array(F.collect_set("span")).alias("secrets"))
     )
-    marked = docs.drop("secrets").withColumn("_blob", _blob(text_col))
+    blob = unused(docs, "_blob")
+    marked = docs.drop("secrets").withColumn(blob, _blob(text_col))
     return (
-        marked.join(found.withColumnRenamed("blob", "_blob"), "_blob", "left")
+        marked.join(found.withColumnRenamed("blob", blob), blob, "left")
         .withColumn("secrets", F.coalesce("secrets", F.array().cast(_SPANS)))
-        .drop("_blob")
+        .drop(blob)
     )
 
 

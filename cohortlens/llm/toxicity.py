@@ -5,8 +5,10 @@ the weights of the slots and, for every pair of them, the product of their
 factors, so two terms can be toxic together that are harmless apart. Pairs of a
 long text weigh as much in total as those of a short one.
 
-The model is fitted by AdaGrad on a bounded sample of labelled texts. Null and
-empty texts are scored from the intercept alone.
+The model is fitted by AdaGrad on a bounded sample of labelled texts. Terms that
+tell nothing about the label, neither alone nor in pairs, are left out of it. Null
+and empty texts are scored from the intercept alone, texts of any length whole, and
+repeated rows alike. Without any labelled text every score is 0.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from cohortlens.llm.shipping import ship, shipped
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+_TEXTS_AT_ONCE = 1000
+
+
 @dataclass(frozen=True)
 class Training:
     """Size of the model, of its sample and of its steps."""
@@ -37,7 +42,9 @@ class Training:
     factors: int = 4
     sample_texts: int = 20_000
     min_texts: int = 5  # slots of fewer texts keep weight zero ...
-    min_signal: float = 3.0  # ... and so do those whose toxic share is within this many standard errors of the average
+    min_signal: float = 3.0  # ... and so do those whose toxic share is within this many standard errors of the average,
+    min_pair_signal: float = 6.0  # unless that of a pair is this far above the share of either term alone
+    paired_terms: int = 2048  # slots of most toxic texts, whose pairs are looked at
     epochs: int = 12
     batch: int = 64
     rate: float = 0.1
@@ -60,10 +67,39 @@ class FactorizationMachine:
         terms = terms[self.pairs[terms].any(axis=1)]  # those that learning kept
         pairs = self.pairs[terms]
         both = (np.square(pairs.sum(axis=0)) - np.square(pairs).sum(axis=0)).sum() / 2 / max(len(terms), 1)
+        if self.bias == -np.inf:
+            return 0.0
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[terms].sum() + both, -30, 30))))
 
+    def _stronger_together(self, texts: list[np.ndarray], labels: np.ndarray, seen: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Slots that make a text toxic only beside another one, however harmless each is alone."""
+        how = self.how
+        often = np.flatnonzero(toxic >= how.min_texts)
+        often = often[np.argsort(-toxic[often], kind="stable")][: how.paired_terms]
+        place = np.full(how.slots, -1)
+        place[often] = np.arange(len(often))
+        both, both_toxic = np.zeros((2, len(often), len(often)), np.float32)
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            part = texts[at : at + _TEXTS_AT_ONCE]
+            holds = np.zeros((len(part), len(often)), np.float32)
+            for row, terms in zip(holds, part):
+                known = place[terms]
+                row[known[known >= 0]] = 1
+            both += holds.T @ holds
+            bad = holds[labels[at : at + len(part)] == 1]
+            both_toxic += bad.T @ bad
+        alone = np.clip(toxic[often] / np.maximum(seen[often], 1), 1e-3, 1 - 1e-3).astype(np.float32)
+        expected = np.maximum(alone[:, None], alone[None, :])
+        excess = both_toxic - expected * both
+        strong = (both >= how.min_texts) & (excess >= how.min_pair_signal * np.sqrt(both * expected * (1 - expected)))
+        np.fill_diagonal(strong, False)
+        return often[strong.any(axis=1)]
+
     def fit(self, texts: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-        """Minimise the logistic loss; both classes weigh alike."""
+        """Minimise the logistic loss; both classes weigh alike. Without labels every score is 0."""
+        if not texts:
+            self.bias, self.pairs[:] = -np.inf, 0.0
+            return self
         how, rng = self.how, np.random.default_rng(11)
         share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
         none = np.empty(0, np.int64)
@@ -71,6 +107,7 @@ class FactorizationMachine:
         toxic = np.bincount(np.concatenate([*(t for t, y in zip(texts, labels) if y == 1), none]), minlength=how.slots)
         signal = np.abs(toxic - share * seen) / np.sqrt(np.maximum(seen, 1) * share * (1 - share))
         held = (seen >= how.min_texts) & (signal >= how.min_signal)
+        held[self._stronger_together(texts, labels, seen, toxic)] = True
         self.pairs[~held] = 0.0
         texts = [t[held[t]] for t in texts]
         mass = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))

@@ -65,7 +65,7 @@ def write_archives(
         F.lit(MAGIC),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("payload")))),
         line("WARC-Payload-Length", F.col("bytes").cast("string")),
@@ -129,7 +129,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     def fields(of: Column) -> dict[str, Column]:
         def get(name: str, value: str) -> Column:
-            return F.nullif(F.regexp_extract(of, rf"(?im)^{name}: *{value}", 1), F.lit(""))
+            return F.nullif(F.regexp_extract(of, rf"(?imd)^{name}: *{value}", 1), F.lit(""))
 
         return {
             "record_type": get("WARC-Type", r"(\w+)"),
