@@ -14,7 +14,7 @@ from cohortlens.llm.expressions import text_of, words_of
 from cohortlens.llm.language import learn_languages, with_language
 from cohortlens.llm.line_cleaning import clean_lines
 from cohortlens.llm.mixing import mix_sources
-from cohortlens.llm.pieces import widest_piece, with_decoded, with_pieces
+from cohortlens.llm.pieces import with_pieces
 from cohortlens.llm.secrets import find_secrets, listed
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.token_prefixes import with_token_prefixes
@@ -60,10 +60,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document, counted by kind and listed with their positions."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document, counted by kind and listed with their positions.
+
+    With the path of an earlier run's ledger, only texts and rules that it lacks are scanned.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = find_secrets(docs.select("doc_id", "text"), scratch_dir(spark, "secret_ledger"))
+    found = find_secrets(docs.select("doc_id", "text"), ledger or scratch_dir(spark, "secret_ledger"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
@@ -142,13 +145,12 @@ def document_pieces(spark: SparkSession, data_dir: str, vocabulary: str | None =
     """
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    encoded = with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return with_decoded(encoded, model, F.col("pieces.ids")).select(
+    return with_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, decode=True).select(
         "doc_id",
         (F.octet_length("pieces.ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("pieces.ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-        widest_piece("pieces.bounds").alias("widest_piece"),
+        F.sha2(F.col("pieces.decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.col("pieces.widest").alias("widest_piece"),
     )
 
 

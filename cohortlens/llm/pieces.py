@@ -192,20 +192,26 @@ class _SharedEncoder:
         return self.encoder
 
 
-def with_pieces(docs: DataFrame, model: bytes, text_col: str = "text", col: str = "pieces") -> DataFrame:
-    """Add a struct of ``ids`` and ``bounds``, both little-endian unsigned 32-bit numbers in a binary.
+def with_pieces(docs: DataFrame, model: bytes, text_col: str = "text", col: str = "pieces", decode: bool = False) -> DataFrame:
+    """Add a struct of ``ids``, ``bounds``, ``widest`` and ``decoded``.
 
-    ``ids`` has one number for each piece, marks included, ``bounds`` one more. An
-    existing column of the new one's name is replaced.
+    ``ids`` and ``bounds`` are little-endian unsigned 32-bit numbers in a binary: one for
+    each piece, marks included, and one more bound. ``widest`` is the number of bytes that
+    the widest piece stands for. ``decoded``, null unless asked for, is the text that the
+    ids give back. An existing column of the new one's name is replaced.
     """
     shared = ship(docs.sparkSession.sparkContext, _SharedEncoder(model))
 
-    @F.pandas_udf("ids binary, bounds binary")
+    def row(encoder: PieceEncoder, text: str | None) -> tuple[bytes, bytes, int, str | None]:
+        ids, bounds = encoder.encode(text)
+        widest = int(np.diff(bounds.astype(np.int64)).max(initial=0))
+        return ids.tobytes(), bounds.tobytes(), widest, encoder.decode(ids) if decode else None
+
+    @F.pandas_udf("ids binary, bounds binary, widest long, decoded string")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = shipped(shared).get()
         for batch in texts:
-            found = [encoder.encode(t) for t in batch]
-            yield pd.DataFrame({"ids": [i.tobytes() for i, _ in found], "bounds": [b.tobytes() for _, b in found]})
+            yield pd.DataFrame([row(encoder, t) for t in batch], columns=["ids", "bounds", "widest", "decoded"], dtype=object)
 
     return docs.withColumn(col, encode(F.col(text_col).cast("string")))
 
@@ -223,12 +229,6 @@ def with_decoded(docs: DataFrame, model: bytes, ids: Column, col: str = "decoded
     return docs.withColumn(col, decode(ids))
 
 
-@F.pandas_udf(LongType())
-def widest_piece(bounds: pd.Series) -> pd.Series:
-    """Bytes of the text that the widest piece stands for."""
-    return pd.Series([int(np.diff(np.frombuffer(b, "<u4").astype(np.int64)).max(initial=0)) for b in bounds])
-
-
 @F.pandas_udf(_SPANS)
 def piece_spans(ids: pd.Series, bounds: pd.Series) -> pd.Series:
     """Each piece with the first byte it stands for and the byte after its last one."""

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from cohortlens.llm.pieces import CharacterMap, PieceEncoder, piece_spans, widest_piece, with_decoded, with_pieces
+from cohortlens.llm.pieces import CharacterMap, PieceEncoder, piece_spans, with_decoded, with_pieces
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
     MODEL = file.read()
@@ -34,19 +34,19 @@ def test_character_maps_keep_the_librarys_offsets(rules, squeeze):
 def test_pieces_are_the_librarys_and_stand_for_the_same_bytes(spark):
     library = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
     docs = spark.createDataFrame([(k, t, "kept", k) for k, t in enumerate(TEXTS)], "doc_id long, text string, ids string, bounds long")
-    encoded = with_decoded(with_pieces(docs, MODEL), MODEL, F.col("pieces.ids"))
-    rows = encoded.withColumn("spans", piece_spans("pieces.ids", "pieces.bounds")).withColumn("widest", widest_piece("pieces.bounds")).collect()
+    encoded = with_decoded(with_pieces(docs, MODEL, decode=True), MODEL, F.col("pieces.ids"))
+    rows = encoded.withColumn("spans", piece_spans("pieces.ids", "pieces.bounds")).collect()
     assert [(r.doc_id, r.ids, r.bounds) for r in rows] == [(k, "kept", k) for k in range(len(TEXTS))]
     for r in rows:
         text = r.text or ""
         ids = library.encode(text, add_bos=True, add_eos=True)
         assert [s.id for s in r.spans] == ids
-        assert r.decoded == library.decode(ids)
+        assert r.decoded == r.pieces.decoded == library.decode(ids)
         inside = library.encode(text, return_type="proto").pieces
         assert [(s.start, s.end) for s in r.spans[1:-1]] == [(p.begin, p.end) for p in inside]
         raw = text.encode()
         assert b"".join(raw[s.start : s.end] for s in r.spans) == raw
-        assert r.widest == max((s.end - s.start for s in r.spans))
+        assert r.pieces.widest == max((s.end - s.start for s in r.spans))
     assert with_pieces(docs.where("false"), MODEL).count() == 0
 
 
