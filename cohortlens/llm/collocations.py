@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than their parts do, per language.
 
-Counting comes first, in passes over all texts. Only phrases that occur often
-enough matter, and a phrase is never more frequent than its parts: each pass
-counts just those phrases whose parts passed. A fixed-size bitmap of hashed parts
-tells which ones did. Where two parts share a bit, a phrase is counted for
-nothing and dropped by its exact count; no frequent phrase is ever missed.
+Counting comes first, in three passes over all texts. Only phrases that occur
+often enough matter, and a phrase is never more frequent than its parts. So words
+are counted first, then pairs of frequent words, by their hashes alone, and last
+the phrases made of frequent pairs. A bitmap of fixed size tells what passed.
+Where two hashes meet, a phrase is counted for nothing and dropped by its exact
+count; no frequent phrase is ever missed.
 
 The counts are then read as two sorted streams that tasks walk through in step,
 each without hash tables. In prefix order a phrase follows the phrases it begins
@@ -47,6 +48,7 @@ _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefg
 _TEXT_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1_000_000
 _SEED = 42  # Spark's own seed of xxhash64
+_HASHES = 1 << 40
 _SHARES = 256
 _BUCKET_BITS = 8 * 4096  # bits in one bucket of Spark's bitmap functions
 MAX_WORDS = 4
@@ -59,7 +61,7 @@ class Collocations:
     min_count: int = 30
     absorbed_percent: int = 80
     per_language: int = 2000
-    filter_bits: int = 1 << 27  # size of the bitmap of frequent parts: 16 MB, whatever the corpus
+    filter_bits: int = 1 << 27  # size of each bitmap: 16 MB, whatever the corpus
 
 
 class _Numbered(dict):
@@ -79,8 +81,8 @@ def _word_lists(text: bytes | None) -> Iterator[list[bytes]]:
         at = end
 
 
-def _passed(words: list[bytes], part: int, bits: np.ndarray, lang: str) -> np.ndarray:
-    """Whether the part of one or two words that begins at each word passed."""
+def _hashes(words: list[bytes], part: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of one or two words that begin at each word, and whether they are inside a piece."""
     numbers = _Numbered()
     at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), _SEED)
@@ -88,66 +90,84 @@ def _passed(words: list[bytes], part: int, bits: np.ndarray, lang: str) -> np.nd
     inside = at != numbers.get(_BREAK, -1)
     if part == 2:
         hashes, inside = hashes[:-1] << np.uint64(1) ^ hashes[1:], inside[:-1] & inside[1:]
+    return hashes & np.uint64(_HASHES - 1), inside
+
+
+def _passed(words: list[bytes], part: int, bits: np.ndarray, lang: str) -> np.ndarray:
+    """Whether the part of one or two words that begins at each word passed."""
+    hashes, inside = _hashes(words, part, lang)
     place = hashes & np.uint64(8 * len(bits) - 1)
     return inside & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _phrases(words: list[bytes], lengths: tuple[int, ...], bits: np.ndarray, lang: str) -> Iterator[bytes]:
-    """The phrases of the given lengths whose parts, one word shorter than the shortest phrase, all passed."""
-    part = min(lengths) - 1
-    passed = _passed(words, part, bits, lang)
+    """The phrases of the given lengths whose pairs of neighbouring words all passed."""
+    passed = _passed(words, 2, bits, lang)
     for n in lengths:
         starts = np.ones(max(0, len(words) - n + 1), dtype=bool)
-        for k in range(n - part + 1):
+        for k in range(n - 1):
             starts &= passed[k : k + len(starts)]
         yield from (b" ".join(words[i : i + n]) for i in np.flatnonzero(starts).tolist())
 
 
+def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The words of many texts at once, by language."""
+    held: dict[str, list[bytes]] = {}
+    n_held = 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+            for words in _word_lists(text):
+                held.setdefault(lang, []).extend(words)
+                n_held += len(words)
+                if n_held >= _WORDS_AT_ONCE:
+                    yield from held.items()
+                    held, n_held = {}, 0
+    yield from held.items()
+
+
 def _count(docs: DataFrame, lengths: tuple[int, ...], passed: Broadcast | None, how: Collocations) -> DataFrame:
     """Exact counts of phrases by language: ``lang``, ``phrase``, ``f``.
 
-    Without a bitmap all words are counted, and their number as that of the empty phrase.
+    Without a bitmap of frequent pairs all words are counted, and their number as that of the empty phrase.
     """
 
-    def counted(lang: str, words: list[bytes]) -> pa.RecordBatch:
-        if passed is None:
-            of = Counter(words)
-            of[b""] = len(words) - of.pop(_BREAK)
-        else:
-            of = Counter(_phrases(words, lengths, np.frombuffer(shipped(passed), np.uint8), lang))
-        phrases, counts = pa.array(list(of), pa.binary()), pa.array(list(of.values()), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.repeat(lang, len(of)), phrases, counts], ["lang", "phrase", "f"])
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
-        n_held = 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                for words in _word_lists(text):
-                    held.setdefault(lang, []).extend(words)
-                    n_held += len(words)
-                    if n_held >= _WORDS_AT_ONCE:
-                        yield from (counted(*of) for of in held.items())
-                        held, n_held = {}, 0
-        yield from (counted(*of) for of in held.items())
+        for lang, words in _held_words(batches):
+            if passed is None:
+                of = Counter(words)
+                of[b""] = len(words) - of.pop(_BREAK)
+            else:
+                of = Counter(_phrases(words, lengths, np.frombuffer(shipped(passed), np.uint8), lang))
+            phrases, counts = pa.array(list(of), pa.binary()), pa.array(list(of.values()), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(of)), phrases, counts], ["lang", "phrase", "f"])
 
     partial = docs.mapInArrow(count, "lang string, phrase binary, f long")
-    return partial.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f")).where((F.col("f") >= how.min_count) | (F.col("phrase") == ""))
+    counts = partial.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
+    return counts.where((F.col("f") >= how.min_count) | (F.col("phrase") == ""))
+
+
+def _frequent_pairs(docs: DataFrame, passed: Broadcast, how: Collocations) -> DataFrame:
+    """Hashes of the pairs of neighbouring words that occur often enough; both words must have passed."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in _held_words(batches):
+            alone = _passed(words, 1, np.frombuffer(shipped(passed), np.uint8), lang)
+            hashes, counts = np.unique(_hashes(words, 2, lang)[0][alone[:-1] & alone[1:]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(counts)], ["hash", "f"])
+
+    partial = docs.mapInArrow(count, "hash long, f long")
+    return partial.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= how.min_count)
 
 
-def _bitmap(counts: DataFrame, n_words: int, bits: int) -> Broadcast:
-    """A bitmap of hashed phrases of one or two words, of the same size for any number of them."""
-    words = F.split("phrase", " ")
-    place = F.xxhash64("lang", words[0])
-    if n_words == 2:
-        place = F.shiftleft(place, 1).bitwiseXOR(F.xxhash64("lang", words[1]))
-    at = place.bitwiseAND(F.lit(bits - 1)) + 1
-    buckets = counts.where("phrase <> ''").groupBy(F.bitmap_bucket_number(at).alias("bucket"))
+def _bitmap(hashed: DataFrame, bits: int) -> Broadcast:
+    """A bitmap of the hashes in column ``hash``, of the same size for any number of them."""
+    at = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
+    buckets = hashed.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)))
     held = bytearray(bits // 8)
-    for bucket, part in buckets.agg(F.bitmap_construct_agg(F.bitmap_bit_position(at))).collect():  # ``bits`` bits at most
+    for bucket, part in buckets.collect():  # ``bits`` bits at most
         start = (bucket - 1) * _BUCKET_BITS // 8
         held[start : start + len(part)] = part
-    return ship(counts.sparkSession.sparkContext, bytes(held))
+    return ship(hashed.sparkSession.sparkContext, bytes(held))
 
 
 def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", how: Collocations = Collocations()) -> DataFrame:
@@ -157,9 +177,9 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
     words = cut_lineage(_count(docs, (1,), None, how))
-    pairs = cut_lineage(_count(docs, (2,), _bitmap(words, 1, how.filter_bits), how))
-    longer = _count(docs, (3, MAX_WORDS), _bitmap(pairs, 2, how.filter_bits), how)
-    return cut_lineage(words.unionByName(pairs).unionByName(longer))
+    frequent_words = _bitmap(words.where("phrase <> ''").select(F.xxhash64("lang", "phrase").alias("hash")), how.filter_bits)
+    frequent_pairs = _bitmap(_frequent_pairs(docs, frequent_words, how), how.filter_bits)
+    return cut_lineage(words.unionByName(_count(docs, (2, 3, MAX_WORDS), frequent_pairs, how)))
 
 
 def _walked(phrases: DataFrame, words: DataFrame, columns: list[str], part: str, extension: str) -> DataFrame:
