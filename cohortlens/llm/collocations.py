@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than their parts do, per language.
 
-Counting comes first, in three passes over all texts. Only phrases that occur
-often enough matter, and a phrase is never more frequent than its parts. So words
-are counted first, then pairs of frequent words, by their hashes alone, and last
-the phrases made of frequent pairs. A bitmap of fixed size tells what passed.
+Counting comes first, in four passes over all texts. Only phrases that occur often
+enough matter, and a phrase is never more frequent than its parts. So words are
+counted first, then pairs of frequent words, by their hashes alone, then phrases
+made of frequent pairs, and last those of four words made of frequent triples. A
+bitmap of fixed size tells what passed.
 Where two hashes meet, a phrase is counted for nothing and dropped by its exact
 count; no frequent phrase is ever missed.
 
@@ -82,30 +83,31 @@ def _word_lists(text: bytes | None) -> Iterator[list[bytes]]:
 
 
 def _hashes(words: list[bytes], part: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts of one or two words that begin at each word, and whether they are inside a piece."""
+    """Hashes of the runs of ``part`` words that begin at each word, and whether they are inside a piece."""
     numbers = _Numbered()
     at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), _SEED)
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers], np.uint64)[at]
-    inside = at != numbers.get(_BREAK, -1)
-    if part == 2:
-        hashes, inside = hashes[:-1] << np.uint64(1) ^ hashes[1:], inside[:-1] & inside[1:]
+    alone = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers], np.uint64)[at]
+    word = at != numbers.get(_BREAK, -1)
+    hashes, inside = alone, word
+    for k in range(1, part):
+        hashes, inside = hashes[:-1] << np.uint64(1) ^ alone[k:], inside[:-1] & word[k:]
     return hashes & np.uint64(_HASHES - 1), inside
 
 
 def _passed(words: list[bytes], part: int, bits: np.ndarray, lang: str) -> np.ndarray:
-    """Whether the part of one or two words that begins at each word passed."""
+    """Whether the run of ``part`` words that begins at each word passed."""
     hashes, inside = _hashes(words, part, lang)
     place = hashes & np.uint64(8 * len(bits) - 1)
     return inside & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(words: list[bytes], lengths: tuple[int, ...], bits: np.ndarray, lang: str) -> Iterator[bytes]:
-    """The phrases of the given lengths whose pairs of neighbouring words all passed."""
-    passed = _passed(words, 2, bits, lang)
+def _phrases(words: list[bytes], lengths: tuple[int, ...], part: int, bits: np.ndarray, lang: str) -> Iterator[bytes]:
+    """The phrases of the given lengths whose runs of ``part`` words all passed."""
+    passed = _passed(words, part, bits, lang)
     for n in lengths:
         starts = np.ones(max(0, len(words) - n + 1), dtype=bool)
-        for k in range(n - 1):
+        for k in range(n - part + 1):
             starts &= passed[k : k + len(starts)]
         yield from (b" ".join(words[i : i + n]) for i in np.flatnonzero(starts).tolist())
 
@@ -125,10 +127,10 @@ def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
     yield from held.items()
 
 
-def _count(docs: DataFrame, lengths: tuple[int, ...], passed: Broadcast | None, how: Collocations) -> DataFrame:
+def _count(docs: DataFrame, lengths: tuple[int, ...], part: int, passed: Broadcast | None, how: Collocations) -> DataFrame:
     """Exact counts of phrases by language: ``lang``, ``phrase``, ``f``.
 
-    Without a bitmap of frequent pairs all words are counted, and their number as that of the empty phrase.
+    Without a bitmap of their parts all words are counted, and their number as that of the empty phrase.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +139,7 @@ def _count(docs: DataFrame, lengths: tuple[int, ...], passed: Broadcast | None,
                 of = Counter(words)
                 of[b""] = len(words) - of.pop(_BREAK)
             else:
-                of = Counter(_phrases(words, lengths, np.frombuffer(shipped(passed), np.uint8), lang))
+                of = Counter(_phrases(words, lengths, part, np.frombuffer(shipped(passed), np.uint8), lang))
             phrases, counts = pa.array(list(of), pa.binary()), pa.array(list(of.values()), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(of)), phrases, counts], ["lang", "phrase", "f"])
 
@@ -159,6 +161,15 @@ def _frequent_pairs(docs: DataFrame, passed: Broadcast, how: Collocations) -> Da
     return partial.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= how.min_count)
 
 
+def _hashed(counts: DataFrame, n: int) -> DataFrame:
+    """Hashes of the phrases of n words, as tasks compute them."""
+    words = F.split("phrase", " ")
+    place = F.xxhash64("lang", F.get(words, F.lit(0)))
+    for k in range(1, n):
+        place = F.shiftleft(place, 1).bitwiseXOR(F.xxhash64("lang", F.get(words, F.lit(k))))
+    return counts.where(F.size(words) == n).select(place.alias("hash"))
+
+
 def _bitmap(hashed: DataFrame, bits: int) -> Broadcast:
     """A bitmap of the hashes in column ``hash``, of the same size for any number of them."""
     at = F.col("hash").bitwiseAND(F.lit(bits - 1)) + 1
@@ -176,10 +187,12 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     The empty phrase of a language counts all its words.
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    words = cut_lineage(_count(docs, (1,), None, how))
-    frequent_words = _bitmap(words.where("phrase <> ''").select(F.xxhash64("lang", "phrase").alias("hash")), how.filter_bits)
+    words = cut_lineage(_count(docs, (1,), 0, None, how))
+    frequent_words = _bitmap(_hashed(words.where("phrase <> ''"), 1), how.filter_bits)
     frequent_pairs = _bitmap(_frequent_pairs(docs, frequent_words, how), how.filter_bits)
-    return cut_lineage(words.unionByName(_count(docs, (2, 3, MAX_WORDS), frequent_pairs, how)))
+    short = cut_lineage(_count(docs, (2, 3), 2, frequent_pairs, how))
+    frequent_triples = _bitmap(_hashed(short, 3), how.filter_bits)
+    return cut_lineage(words.unionByName(short).unionByName(_count(docs, (MAX_WORDS,), 3, frequent_triples, how)))
 
 
 def _walked(phrases: DataFrame, words: DataFrame, columns: list[str], part: str, extension: str) -> DataFrame:
