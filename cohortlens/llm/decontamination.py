@@ -12,7 +12,7 @@ of their question's word shingles and of their answer's words with the passage.
 An item is judged in windows of its own: twice its length, overlapping by half, so
 it never straddles all of them. Passages are long enough to hold every window of
 every item whole. What other items the benchmark has, and how they are divided
-into blocks, therefore changes no verdict on the words of an item. Documents are
+into blocks, therefore changes no decision on an item. Documents are
 read in place: no shuffle, and no join by words that are common in the corpus.
 
 The index travels to the tasks, so its size is bounded: a benchmark larger than

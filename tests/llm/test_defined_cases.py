@@ -57,7 +57,7 @@ def test_header_lines_end_at_line_feeds_only(spark, scratch_dir):
     assert (found.record_type, found.payload_bytes, found.payload_digest) == ("response", 11, digest)
 
 
-def test_unrelated_items_change_no_verdict(spark):
+def test_unrelated_items_change_no_decision(spark):
     words = [f"q{n}" for n in range(40)]
     apart = " ".join(words[:20] + [f"f{n}" for n in range(100)] + words[20:])  # an item torn apart
     whole = " ".join([f"g{n}" for n in range(333)] + words)
