@@ -1,8 +1,8 @@
 """Approximate and resampling statistics of the panel, per (dimension, county).
 
-* Sketch ranks: each group's values are summarised by a quantile sketch
-  (percentile_approx, one bounded array per group) and every value's rank is
-  read off the sketch, so the ranking needs no second sort of the group.
+* Sketch ranks: each group's values are summarised by a mergeable quantile
+  sketch of fixed size and every value's rank is read off its quantiles, so no
+  task ever sorts or holds a whole group.
 * Permutation test: the y values of a group are permuted B times by sorting
   them on a seeded hash of (permutation, position). The hash makes every
   permutation reproducible, so a retried task recomputes the same result. The
@@ -16,40 +16,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions import correlation
-from cohortlens.operators.stats import IMPACT_KEYS, running_cases
+from cohortlens.operators.stats import IMPACT_KEYS, running_cases, running_cases_in_ranges
 from cohortlens.functions.stats import average_rank
+from cohortlens.sources.storage import cut_lineage
 
 
-def _sketch_rank(value: Column, sketch: Column, n: Column) -> Column:
-    """Approximate 1-based average rank of a value from K evenly spaced quantiles of its group."""
-    below = F.size(F.filter(sketch, lambda q: q < value))
-    equal = F.size(F.filter(sketch, lambda q: q == value))
-    share = (below + equal / F.lit(2.0)) / F.size(sketch)
-    return share * n + F.lit(0.5)
+def _count_below(points: Column, size: int, value: Column, or_equal: bool) -> Column:
+    """How many of ``size`` ascending points lie below the value (or equal it), by bisection."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(size.bit_length()))])
+
+    def forward(at: Column, step: Column) -> Column:
+        point = F.get(points, at + step - 1)  # null beyond the end
+        return F.when(point <= value if or_equal else point < value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), forward)
+
+
+def _rank_share(points: Column, size: int, value: Column) -> Column:
+    """Average rank of a value by its group's size, read from evenly spaced quantiles."""
+    return (_count_below(points, size, value, False) + _count_below(points, size, value, True)) / F.lit(2.0 * size)
+
+
+def rank_share_error(sketch_size: int, quantiles: int) -> float:
+    """How far a rank read from a sketch may be off, as a share of the group (with 99% confidence).
+
+    The first part is the published error of KLL sketches, the second the spacing of the quantiles.
+    """
+    return 2.296 / sketch_size**0.9021 + 0.5 / quantiles
 
 
 def approx_rank_correlation(
-    panel: DataFrame, quantiles: int = 200, accuracy: int = 10_000, by: list[str] | None = None
+    panel: DataFrame, quantiles: int = 1000, sketch_size: int = 4096, by: list[str] | None = None
 ) -> DataFrame:
-    """Spearman coefficient per group with ranks read from quantile sketches instead of sorts."""
+    """Spearman coefficient per group with ranks read from quantile sketches instead of sorts.
+
+    ``max_error`` bounds the distance to the exact coefficient: seen as vectors, ranks that are
+    each off by at most e turn by at most asin(e / their standard deviation). The coefficient is
+    null for fewer than two rows or without variance; groups without any measure have no row.
+    """
     keys = list(by or IMPACT_KEYS)
-    xy = running_cases(panel, keys).select(
-        *keys, F.col("running_cases").cast("double").alias("x"), F.col("vaccinated").alias("y")
+    xy = cut_lineage(
+        running_cases_in_ranges(panel, keys).select(
+            *keys, F.col("running_cases").cast("double").alias("x"), F.col("vaccinated").alias("y")
+        )
     )
-    probs = [(i + 0.5) / quantiles for i in range(quantiles)]
+    shares = F.array(*[F.lit((i + 0.5) / quantiles) for i in range(quantiles)])
     sketches = xy.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("x", probs, accuracy).alias("qx"),
-        F.percentile_approx("y", probs, accuracy).alias("qy"),
+        F.kll_sketch_agg_double("x", sketch_size).alias("sx"),
+        F.kll_sketch_agg_double("y", sketch_size).alias("sy"),
+    )
+    points = sketches.select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys],
+        "n",
+        F.kll_sketch_get_quantile_double("sx", shares).alias("qx"),
+        F.kll_sketch_get_quantile_double("sy", shares).alias("qy"),
     )
-    ranked = xy.join(sketches, keys).select(
+    ranked = xy.join(points, [xy[k].eqNullSafe(points[f"_of_{k}"]) for k in keys]).select(
         *keys,
         "n",
-        _sketch_rank(F.col("x"), F.col("qx"), F.col("n")).alias("rx"),
-        _sketch_rank(F.col("y"), F.col("qy"), F.col("n")).alias("ry"),
+        _rank_share(F.col("qx"), quantiles, F.col("x")).alias("rx"),
+        _rank_share(F.col("qy"), quantiles, F.col("y")).alias("ry"),
     )
+    error = F.lit(rank_share_error(sketch_size, quantiles))
+
+    def turn(ranks: str) -> Column:
+        return F.asin(F.least(F.lit(1.0), F.try_divide(error, F.stddev_pop(ranks))))
+
+    spearman = correlation("rx", "ry")
     return ranked.groupBy(*keys).agg(
-        F.first("n").alias("n"), correlation("rx", "ry").alias("spearman")
+        F.first("n").alias("n"),
+        spearman.alias("spearman"),
+        F.when(spearman.isNotNull(), F.least(F.lit(2.0), turn("rx") + turn("ry"))).alias("max_error"),
     )
 
 

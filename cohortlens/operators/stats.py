@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions import average_rank, correlation, safe_ratio
 from cohortlens.functions.distributions import with_correlation_p_value
+from cohortlens.sources.storage import cut_lineage
 
 IMPACT_KEYS = ["dimension", "county"]
 
@@ -58,6 +59,53 @@ def running_cases(
     )
 
 
+def running_cases_in_ranges(panel: DataFrame, by: list[str] | None = None, accumulate: str = "newest_first") -> DataFrame:
+    """The rows of ``running_cases`` for groups too large for one task.
+
+    The panel is sorted once over all groups; every task adds up its own range of
+    the order, and each group's totals carry over from range to range. Only one row
+    per group and range meets in a window. Repeated rows travel as a count and are
+    written out again at the end, so they cannot fill a range.
+
+    Columns are the keys, month, cohort, vaccinated, cases, position and running_cases.
+    """
+    keys = list(by or IMPACT_KEYS)
+    columns = list(dict.fromkeys([*keys, "month", "cohort", "vaccinated", "cases"]))
+    order = [*_order(accumulate), F.col("cases").asc()]
+    distinct = panel.where(F.col("vaccinated").isNotNull()).groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    placed = cut_lineage(distinct.orderBy(*keys, *order).withColumn("_range", F.spark_partition_id()))
+
+    def total(value: Column, w) -> Column:
+        return F.coalesce(F.sum(value).over(w), F.lit(0))
+
+    sums = placed.groupBy(*keys, "_range").agg(
+        F.sum("_copies").alias("_rows"), F.sum(F.col("_copies") * F.col("cases")).alias("_cases")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(
+        *[F.col(c).alias(f"_of_{c}") for c in [*keys, "_range"]],
+        total(F.col("_rows"), earlier).alias("_rows_before"),
+        total(F.col("_cases"), earlier).alias("_cases_before"),
+    )
+    same = [placed[c].eqNullSafe(carried[f"_of_{c}"]) for c in [*keys, "_range"]]
+    above = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.join(carried, same).select(
+        *columns,
+        "_copies",
+        (F.col("_rows_before") + total(F.col("_copies"), above)).alias("_rows_before"),
+        (F.col("_cases_before") + total(F.col("_copies") * F.col("cases"), above)).alias("_cases_before"),
+    )
+    # Two steps keep the lists short, however often a row is repeated.
+    step = 4096
+    blocks = summed.withColumn("_first", F.explode(F.sequence(F.lit(1), F.col("_copies"), F.lit(step))))
+    last = F.least(F.col("_first") + step - 1, F.col("_copies"))
+    return blocks.withColumn("_copy", F.explode(F.sequence("_first", last))).select(
+        *columns,
+        (F.col("_rows_before") + F.col("_copy")).alias("position"),
+        (F.col("_cases_before") + F.col("_copy") * F.coalesce("cases", F.lit(0))).alias("running_cases"),
+    )
+
+
 def cohort_impact(
     panel: DataFrame,
     by: list[str] | None = None,

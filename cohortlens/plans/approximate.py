@@ -37,7 +37,7 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman coefficients per county and dimension with sketch-based ranks."""
+    """Spearman coefficients per county and dimension with sketch-based ranks, and how far they may be off."""
     return approx_rank_correlation(_panel(spark, data_dir))
 
 

@@ -10,7 +10,8 @@ import pytest
 from oracle import duck, rows_of_sql
 from pyspark.sql import functions as F
 
-from cohortlens.operators.resampling import permutation_test
+from cohortlens.operators.resampling import approx_rank_correlation, permutation_test
+from cohortlens.operators.stats import cohort_impact, running_cases, running_cases_in_ranges
 from cohortlens.plans import approximate as AP
 from cohortlens.plans import approximate_sql as S
 from cohortlens.plans import impact as P
@@ -47,8 +48,50 @@ def test_approx_spearman_close_to_exact(spark, sf001):
     approx = {(r.dimension, r.county): r for r in AP.approx_spearman(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
-        if v is not None and approx[k].n >= 20:
-            assert approx[k].spearman == pytest.approx(v, abs=0.03)
+        assert (approx[k].spearman is None) == (v is None)
+        if v is not None:
+            assert abs(approx[k].spearman - v) <= approx[k].max_error
+            assert approx[k].n < 20 or abs(approx[k].spearman - v) < 0.01
+
+
+def _long_panel(spark, rows: int):
+    """Made-up panel: one county with most rows, many of them repeated, and a small one."""
+    n = F.col("id")
+    return spark.range(rows).select(
+        F.lit("race").alias("dimension"),
+        F.when(n % 50 == 0, "B").otherwise("A").alias("county"),
+        F.date_add(F.lit("2021-01-01").cast("date"), (n % 400).cast("int")).alias("month"),
+        F.concat(F.lit("c"), (n % 7).cast("string")).alias("cohort"),
+        F.when(n % 11 > 0, F.pmod(F.xxhash64((n % 5000)), F.lit(10_000)).cast("double")).alias("vaccinated"),
+        (n % 7 + n % 400 % 3).alias("cases"),
+    )
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_running_total_of_one_group_over_many_tasks_equals_the_window(spark, many_ranges):
+    panel = _long_panel(spark, 20_000)
+    columns = ["county", "month", "cohort", "vaccinated", "cases", "position", "running_cases"]
+    for order in ("newest_first", "oldest_first"):
+        ranged = running_cases_in_ranges(panel, accumulate=order)
+        tasks = ranged.where("county = 'A'").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 1
+        want = running_cases(panel, accumulate=order).select(*columns).collect()
+        assert sorted(map(tuple, ranged.select(*columns).collect())) == sorted(map(tuple, want))
+    assert running_cases_in_ranges(panel.limit(0)).count() == 0
+
+
+def test_sketch_ranks_stay_within_the_stated_error(spark, many_ranges):
+    panel = _long_panel(spark, 60_000)
+    exact = {r.county: r.spearman for r in cohort_impact(panel).collect()}
+    for size, quantiles in ((4096, 1000), (200, 50)):
+        for r in approx_rank_correlation(panel, quantiles, size).collect():
+            assert abs(r.spearman - exact[r.county]) <= r.max_error < 0.3
 
 
 def _brute_p(x, y, perms=20000, seed=7):
