@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,21 +14,17 @@ from cohortlens.llm.language import learn_languages, with_language
 from cohortlens.llm.line_cleaning import clean_lines
 from cohortlens.llm.mixing import mix_sources
 from cohortlens.llm.pieces import with_pieces
+from cohortlens.llm.scratch import scratch_dir
 from cohortlens.llm.secrets import find_secrets, listed
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.token_prefixes import with_token_prefixes
 from cohortlens.llm.toxicity import learn_toxicity, with_toxicity
 from cohortlens.llm.warc import read_archives, write_archives
 from cohortlens.llm.whitening import fit_whitening, on_grid, with_whitened
-from cohortlens.sources.storage import cut_lineage, shared_root
+from cohortlens.sources.storage import cut_lineage
 from cohortlens.sources.tables import read_table
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run's tables, in the folder that the cluster shares."""
-    return f"{shared_root(spark)}/cohortlens/{name}-{uuid.uuid4().hex}"
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and the keep decision of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

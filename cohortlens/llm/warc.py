@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.expressions import bind
+from cohortlens.llm.scratch import stored
 from cohortlens.sources.storage import cut_lineage
 
 MAGIC = "WARC/1.1\r\n"
@@ -91,7 +92,8 @@ def _content(record: str) -> Column:
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
     """The text between magic lines, numbered in the order of each file.
 
-    Repeated reads list the same files under the same settings, so a piece keeps its number.
+    Another read may split the files in another way and give other numbers; what
+    stays the same is a piece's offset.
     """
     return spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -101,6 +103,13 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_offsets(pieces: DataFrame) -> DataFrame:
+    """Add the offset ``at`` of the magic line before each piece, from the pieces' ``bytes``."""
+    order = Window.partitionBy("file").orderBy("block", "piece")
+    before = F.sum(F.col("bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return pieces.withColumn("at", before - len(MAGIC)).where("at IS NOT NULL")  # what stands before the first magic is no record
+
+
 def reachable(candidates: DataFrame) -> DataFrame:
     """Offsets (``file``, ``at``) that the chain of successors ``to`` reaches from offset zero.
 
@@ -149,9 +158,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             {"whole": whole, "digest": F.when(whole & (F.col("record_type") != "revisit"), base32_sha1(_content("value")))}
         ).drop("value", "head")
     )
-    order = Window.partitionBy("file").orderBy("block", "piece")
-    before = F.sum(F.col("bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = parts.withColumn("at", before - len(MAGIC)).where("at IS NOT NULL")  # what stands before the first magic is no record
+    placed = _with_offsets(parts)
     placed = placed.withColumn("to", F.col("at") + len(MAGIC) + F.col("span"))
     chain = reachable(placed).withColumn("real", F.lit(True))
     marked = cut_lineage(placed.join(chain, ["file", "at"], "left"))
@@ -172,7 +179,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _with_split_contents(spark: SparkSession, path: str, marked: DataFrame) -> DataFrame:
-    """Digest the records whose payload holds magic lines, from the pieces that follow them."""
+    """Digest the records whose payload holds magic lines, from the pieces that follow them.
+
+    The files with such records are read once more and stored, and pieces are found by their
+    offsets, so executors may come and go between the two reads.
+    """
     order = Window.partitionBy("file").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     owned = marked.withColumns(
         {
@@ -180,10 +191,11 @@ def _with_split_contents(spark: SparkSession, path: str, marked: DataFrame) -> D
             "owner_whole": F.last(F.when(F.col("real"), F.col("whole")), ignorenulls=True).over(order),
         }
     )
-    wanted = owned.where(~F.col("owner_whole")).select("file", "block", "piece", "at", "owner")
+    wanted = owned.where(~F.col("owner_whole")).select("file", "at", "owner")
+    pieces = stored(_pieces(spark, path).join(wanted.select("file").distinct(), "file", "left_semi"), "archive_pieces")
+    lengths = pieces.select("file", "block", "piece", F.octet_length("value").cast("long").alias("bytes"))
     joined = (
-        _pieces(spark, path)
-        .join(wanted, ["file", "block", "piece"])
+        pieces.join(_with_offsets(lengths).join(wanted, ["file", "at"]), ["file", "block", "piece"])
         .groupBy("file", F.col("owner").alias("at"))
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda p: p["value"]), MAGIC).alias("record"))
     )
