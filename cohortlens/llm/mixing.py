@@ -11,8 +11,10 @@ distributed aggregate, kept within a shrinking bracket.
 Rates become whole copies by systematic rounding: along each source's documents
 in order of size, running totals of the rates' fractions decide who gets the
 next copy. What a few large documents then leave missing or take too much is made
-up by one copy more or less of the source's smallest ones, so the words taken end
-near the target. The order is global and the totals are whole numbers, so reruns
+up by one copy more or less of the source's smallest ones. What is still left is
+closed by a few swaps: one copy more of one document for one copy less of another
+whose sizes differ by about the gap. So even a source of ten documents ends near
+its target. The order is global and the totals are whole numbers, so reruns
 agree on any partitioning. A source that holds most documents is range-partitioned
 like the rest.
 
@@ -42,6 +44,7 @@ class MixRules:
     max_rate: int = 2
     tolerance: float = 1e-7
     max_steps: int = 60
+    swaps: int = 4  # per source, to close what whole documents leave open
 
 
 def source_targets(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
@@ -152,7 +155,8 @@ def document_copies(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame
     """
     sizes = cut_lineage(sizes.select("doc_id", "source", F.col("size").cast("long").alias("size")))
     tilts = balanced_tilts(sizes, source_targets(sizes, rules), rules)
-    rate = _rate(F.col("tilt"), F.sqrt(F.col("size") / F.col("mean_size")), rules.max_rate)
+    # Sums of doubles differ in their last digits between runs; rounded tilts do not.
+    rate = _rate(F.round("tilt", 9), F.sqrt(F.col("size") / F.col("mean_size")), rules.max_rate)
     alike = sizes.groupBy("doc_id", "source", "size").agg((F.count(F.lit(1)) * F.col("size")).alias("words"))
     rated = (
         _same_source(alike, tilts, "inner")
@@ -171,14 +175,71 @@ def document_copies(sizes: DataFrame, rules: MixRules = MixRules()) -> DataFrame
     can_change = F.when(F.col("missing") > 0, F.col("copies") < rules.max_rate).otherwise(F.col("copies") > 0)
     changeable = _same_source(rounded, missing, "inner").withColumn("change", F.when(can_change, F.col("words")).otherwise(0))
     changes = (F.col("change") > 0) & (F.col("_changed") <= F.abs("missing"))
-    return _with_running_total(changeable, "change", "_changed").select(
-        "doc_id",
-        "source",
-        "size",
-        "source_size",
-        "target",
-        (F.col("copies") + F.when(changes, F.signum("missing").cast("long")).otherwise(0)).alias("copies"),
+    filled = _with_running_total(changeable, "change", "_changed").withColumn(
+        "copies", F.col("copies") + F.when(changes, F.signum("missing").cast("long")).otherwise(0)
     )
+    return _with_swaps(
+        cut_lineage(filled.select("doc_id", "source", "size", "words", "source_size", "target", "copies")), rules
+    ).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def _best_swaps(choices: DataFrame, gaps: DataFrame) -> DataFrame:
+    """For each source the swap that leaves the smallest gap, if it is smaller than before.
+
+    ``choices`` has one row per source and number of words, so a window holds a source's
+    different sizes, not its documents. A document to add looks for the one to take away
+    among its neighbours in the order of words, shifted by the gap.
+    """
+    near = _same_source(choices, gaps.where("gap <> 0"), "inner")
+    add = near.where("more IS NOT NULL").select("source", "gap", (F.col("words") - F.col("gap")).alias("at"), F.struct("words", "more").alias("up"))
+    less = near.where("fewer IS NOT NULL").select("source", "gap", F.col("words").alias("at"), F.struct("words", "fewer").alias("down"))
+    order = Window.partitionBy("source").orderBy("at", F.col("up").isNotNull())
+    below = F.last("down", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    above = F.first("down", ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    pairs = (
+        add.unionByName(less, allowMissingColumns=True)
+        .select("source", "gap", "at", "up", F.array(below, above).alias("downs"))
+        .where("up IS NOT NULL")
+        .select("source", "gap", "at", "up", F.explode("downs").alias("down"))
+        .withColumn("left", F.col("down.words") - F.col("at"))
+        .where(F.abs("left") < F.abs("gap"))
+    )
+    best = F.min(F.struct(F.abs("left").alias("size"), "left", "up", "down"))
+    return pairs.groupBy("source").agg(best.alias("best")).select("source", "best.left", "best.up", "best.down")
+
+
+def _with_swaps(mixed: DataFrame, rules: MixRules) -> DataFrame:
+    """Close each source's gap by swaps of single copies; no document changes twice."""
+    document = F.struct("doc_id", "size")
+    none = F.struct(F.lit(None).cast(mixed.schema["doc_id"].dataType).alias("doc_id"), F.lit(-1).cast("long").alias("size"))
+    gaps = mixed.groupBy("source").agg(
+        F.round(F.first("target") - F.sum(F.col("words") * F.col("copies"))).cast("long").alias("gap")
+    )
+    choices = mixed.where("words > 0").groupBy("source", "words").agg(
+        F.min(F.when(F.col("copies") < rules.max_rate, document)).alias("more"),
+        F.min(F.when(F.col("copies") > 0, document)).alias("fewer"),
+    )
+    gaps = cut_lineage(gaps)
+    choices = cut_lineage(choices.unionByName(gaps.select("source", F.lit(0).cast("long").alias("words"), none.alias("more"), none.alias("fewer"))))
+    swaps = None
+    for _ in range(rules.swaps):
+        found = cut_lineage(_best_swaps(choices, gaps))
+        swaps = found if swaps is None else swaps.unionByName(found)
+        gaps = _same_source(gaps, found, "inner").select("source", F.col("left").alias("gap"))
+        used = found.select("source", F.explode(F.array("up.words", "down.words")).alias("_used")).where("_used > 0").withColumnRenamed("source", "_source")
+        choices = choices.join(used, choices["source"].eqNullSafe(used["_source"]) & (choices["words"] == used["_used"]), "left_anti")
+    if swaps is None:
+        return mixed
+    changed = swaps.select(
+        F.col("source").alias("_source"),
+        F.inline(F.array(F.struct(F.col("up.more").alias("_doc"), F.lit(1).alias("_by")), F.struct(F.col("down.fewer").alias("_doc"), F.lit(-1).alias("_by")))),
+    )
+    same = (
+        mixed["source"].eqNullSafe(changed["_source"])
+        & mixed["doc_id"].eqNullSafe(changed["_doc.doc_id"])
+        & (mixed["size"] == changed["_doc.size"])
+    )
+    return mixed.join(changed, same, "left").withColumn("copies", F.col("copies") + F.coalesce("_by", F.lit(0)))
 
 
 def mix_sources(docs: DataFrame, size_col: str = "size", id_col: str = "doc_id", source_col: str = "source", rules: MixRules = MixRules()) -> DataFrame:

@@ -148,6 +148,50 @@ def test_small_documents_make_up_for_large_ones(spark):
         assert abs(sum(r["size"] * r.copies for r in of) - of[0].target) <= 100
 
 
+def test_sources_of_ten_documents_end_near_their_targets(spark):
+    rng = np.random.default_rng(8)
+    sizes = [(int(k), f"s{k % 12:02}" if k % 12 else None, int(n)) for k, n in enumerate(rng.lognormal(5, 1, 120))]
+    rows = mixing.mix_sources(spark.createDataFrame(sizes, "doc_id long, source string, size long")).collect()
+    of_source, weight = defaultdict(list), {}
+    for r in rows:
+        of_source[r.source].append(r)
+    for place, name in enumerate(sorted(of_source, key=lambda n: (n is None, n))):
+        weight[name] = (5, 2, 1)[place % 3]
+    # Targets in plain Python: share by weight, stop at twice the source, share what is left.
+    whole = {n: sum(r["size"] for r in rs) for n, rs in of_source.items()}
+    left, shares, target = 1.5 * sum(whole.values()), dict(weight), {}
+    while True:
+        level = left / sum(shares.values())
+        above = [n for n in shares if level * shares[n] > 2 * whole[n]]
+        if not above:
+            break
+        for n in above:
+            target[n] = 2 * whole[n]
+            left -= target[n]
+            del shares[n]
+    target |= {n: level * w for n, w in shares.items()}
+    for name, rs in of_source.items():
+        assert rs[0].target == pytest.approx(target[name])
+        assert all(0 <= r.copies <= 2 for r in rs)
+        assert abs(sum(r["size"] * r.copies for r in rs) - target[name]) <= 0.01 * target[name]
+
+
+def test_archives_read_alike_when_files_are_split_anew(spark, scratch_dir):
+    # Made-up payloads that hold the format's magic line, in several files.
+    html = [f"{k} " + "WARC/1.1\r\nx" * (k % 4) + "y" * 50 * k for k in range(40)]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").withColumn("url", F.lit("u"))
+    path = warc.write_archives(pages.repartition(5), f"{scratch_dir}/warc", compression="none")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = warc.read_archives(spark, path)
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+        got = {r.page_id: r.payload_digest for r in found.collect()}
+        again = {r.page_id: r.payload_digest for r in warc.read_archives(spark, path).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == again == {k: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode() for k, h in enumerate(html)}
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_reject_magic_inside_payloads(spark, scratch_dir, compression):
     forged = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
