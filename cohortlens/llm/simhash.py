@@ -1,17 +1,19 @@
 """Near duplicates by SimHash fingerprints, searched with vantage-point trees.
 
 A fingerprint sums up a text's word shingles in 64 bits; texts are linked when
-their fingerprints differ in a few bits. The distinct fingerprints are dealt to
-shards by a vantage-point tree: each node compares the Hamming distance to its
-vantage point with a radius. A fingerprint beyond the radius by no more than
-the link distance also goes to the inner side, because by the triangle
-inequality a partner of it may lie there; farther ones are pruned. Each shard
-is cut further by the same rule inside its task until blocks are small enough
-to compare directly, so every pair within the distance is found.
-
-The driver sees only a sample of fingerprints of fixed size, which shapes the
-tree and has no influence on the result. Shards return links that connect their
-groups as stars, not all pairs.
+their fingerprints differ in a few bits. Fingerprints are cut into one part more
+than the bits that may differ, so linked ones agree in at least one whole part.
+Each distinct fingerprint goes to one shard per part, chosen by the part's value:
+four copies for three bits, however many fingerprints there are.
+
+Inside a shard a vantage-point tree finds the pairs: each node compares the Hamming
+distance to its vantage point with a radius. A fingerprint beyond the radius by no
+more than the link distance also goes to the inner side, because by the triangle
+inequality a partner of it may lie there; farther ones are pruned. Branches end in
+blocks small enough to compare directly, so every pair within the distance is found.
+
+The number of shards grows with the fingerprints, so their size does not. Shards
+return links that connect their groups as stars, not all pairs.
 
 Null and empty texts have fingerprint zero and are linked like any other.
 """
@@ -26,7 +28,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -45,9 +47,8 @@ class NearDuplicates:
 
     shingle_words: int = 3
     max_bits: int = 3
-    shard_size: int = 16_384  # fingerprints per shard, as estimated from the sample
+    shard_size: int = 16_384  # fingerprints per shard, on average
     block_size: int = 512  # fingerprints compared directly
-    sample_size: int = 50_000  # fingerprints that shape the tree on the driver
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -98,40 +99,6 @@ def _cut(points: np.ndarray, max_bits: int, rng: np.random.Generator) -> tuple[n
     return None
 
 
-@dataclass(frozen=True)
-class _Node:
-    vantage: np.uint64
-    radius: int
-    inner: _Node | int
-    outer: _Node | int
-
-
-def _plant(sample: np.ndarray, leaf: int, max_bits: int) -> _Node | int:
-    """Tree over a sample; its leaves are shard numbers."""
-    rng, shards = np.random.default_rng(SEED), iter(range(1 << 62))
-
-    def grow(points: np.ndarray) -> _Node | int:
-        cut = _cut(points, max_bits, rng) if len(points) > leaf else None
-        if cut is None:
-            return next(shards)
-        far = _far(points, cut[0])
-        return _Node(*cut, grow(points[far <= cut[1] + max_bits]), grow(points[far > cut[1]]))
-
-    return grow(sample)
-
-
-def _deal(node: _Node | int, points: np.ndarray, max_bits: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The shards that points go to, boundary overlaps included."""
-    if not len(points):
-        return
-    if isinstance(node, int):
-        yield node, points
-        return
-    far = _far(points, node.vantage)
-    yield from _deal(node.inner, points[far <= node.radius + max_bits], max_bits)
-    yield from _deal(node.outer, points[far > node.radius], max_bits)
-
-
 def _stars(points: np.ndarray, max_bits: int, block: int) -> Iterator[tuple[np.uint64, np.ndarray]]:
     """Groups of linked points of one dense or small set, each as a point and those joined to it."""
     has_partner = np.zeros(len(points), dtype=bool)
@@ -167,23 +134,19 @@ def links_within(points: np.ndarray, max_bits: int, block: int = 512) -> np.ndar
 def link_fingerprints(marks: DataFrame, col: str, how: NearDuplicates = NearDuplicates()) -> DataFrame:
     """Links ``a``, ``b`` that connect the groups of distinct fingerprints within the distance."""
     distinct = cut_lineage(marks.select(F.col(col).alias("mark")).where("mark IS NOT NULL").distinct())
-    total = distinct.count()
-    share = min(1.0, how.sample_size / max(total, 1))
-    picked = distinct.where(F.pmod(F.xxhash64("mark"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * how.sample_size)
-    sample = np.array([r[0] for r in picked.collect()], dtype=np.int64).view(np.uint64)
-    tree = _plant(sample, max(64, int(how.shard_size * share)), how.max_bits)
+    cuts = [64 * k // (how.max_bits + 1) for k in range(how.max_bits + 2)]
+    shards = max(1, -(-distinct.count() * (len(cuts) - 1) // how.shard_size))
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard, points in _deal(tree, batch["mark"].to_numpy(np.int64).view(np.uint64), how.max_bits):
-                yield pd.DataFrame({"shard": shard, "mark": points.view(np.int64)})
+    def shard_of(low: int, high: int) -> Column:
+        part = F.shiftrightunsigned(F.shiftleft("mark", 64 - high), 64 - high + low)
+        return F.pmod(F.xxhash64(F.lit(low), part), F.lit(shards))
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         links = links_within(shard["mark"].to_numpy(np.int64).view(np.uint64), how.max_bits, how.block_size)
         return pd.DataFrame({"a": links[:, 0].view(np.int64), "b": links[:, 1].view(np.int64)})
 
-    shards = distinct.mapInPandas(deal, "shard long, mark long")
-    return shards.groupBy("shard").applyInPandas(link, "a long, b long")
+    chosen = F.array_distinct(F.array(*[shard_of(low, high) for low, high in zip(cuts, cuts[1:])]))
+    return distinct.select(F.explode(chosen).alias("shard"), "mark").groupBy("shard").applyInPandas(link, "a long, b long")
 
 
 def near_duplicate_groups(

@@ -82,6 +82,25 @@ def test_every_pair_within_the_distance_is_linked():
     assert len(links) < 2 * len(linked)  # stars, not the 1,770 pairs of the dense group
 
 
+def test_links_over_many_shards_give_the_groups_of_brute_force(spark):
+    rng = np.random.default_rng(11)
+    marks = rng.integers(0, 2**64, 1500, dtype=np.uint64)
+    for bits in (1, 2, 3, 4):  # made-up near copies with up to four bits turned, some of them in a chain
+        turned = np.bitwise_xor.reduce(np.uint64(1) << rng.integers(0, 64, (bits, 250), dtype=np.uint64), axis=0)
+        marks = np.concatenate([marks, marks[-250:] ^ turned])
+    marks = np.unique(marks)
+    near = np.bitwise_count(marks[:, None] ^ marks[None, :]) <= 3
+    root = np.arange(len(marks))
+    while (lower := np.where(near, root[None, :], len(marks)).min(axis=1)).tolist() != root.tolist():
+        root = lower
+    table = spark.createDataFrame([(int(m),) for m in marks.view(np.int64)], "mark long")
+    for how in (simhash.NearDuplicates(shard_size=150, block_size=16), simhash.NearDuplicates()):
+        found = connected_components(simhash.link_fingerprints(table, "mark", how)).collect()
+        group = {int(m): int(m) for m in marks.view(np.int64)} | {r.node: r.root for r in found}
+        pairs = {(group[int(m)], int(r)) for m, r in zip(marks.view(np.int64), root)}
+        assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(set(root.tolist()))
+
+
 def test_components_reach_their_smallest_node(spark):
     chain = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7), (None, 3)]
     links = spark.createDataFrame(chain, "a long, b long")
