@@ -14,6 +14,7 @@ from cohortlens.functions.calendar import days_after_month
 from cohortlens.operators.filters import dimension_of_category
 from cohortlens.operators.prepare import broadcast_if_small
 from cohortlens.schemas import MISSING_CODES, STATE
+from cohortlens.sources.storage import cut_lineage
 
 SERIES_KEYS = ["county", "demographic_category", "demographic_value"]
 
@@ -51,32 +52,41 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows identical in every column (nulls equal) that occur more than once, with their copies."""
-    return (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    """Rows identical in every column (nulls equal) that occur more than once, with their copies.
+
+    A first pass counts 64-bit hashes of the rows, so only these are shuffled. Whole rows are
+    compared only where a hash repeats, which rules out rows that merely share one.
+    """
+    row = F.xxhash64(*df.columns)
+    twice = cut_lineage(df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row"))
+    suspects = df.join(broadcast_if_small(twice), row == F.col("_row"), "left_semi")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def case_quality_by_file(cases: DataFrame, state: str = STATE) -> DataFrame:
     """Per batch file: rows, repeats, out-of-state rows, missing counties, bad months and arrival span.
 
-    Exact duplicate detection needs every column, so rows are first grouped by
-    all columns (partial aggregation collapses repeats map-side), then the
-    distinct rows are summarised per file.
+    A row's copies beyond the first count as repeated; copies share all columns, so also the file.
     """
-    distinct = cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
-    return distinct.groupBy("source_file").agg(
-        F.sum(n).alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeated"),
-        F.sum(F.when(F.col("res_state").isNull() | (F.col("res_state") != state), n).otherwise(0)).alias("not_ca"),
-        F.sum(F.when(F.col("res_county").isNull(), n).otherwise(0)).alias("null_county"),
-        F.sum(F.when(parse_month("case_month").isNull(), n).otherwise(0)).alias("bad_month"),
+    summary = cases.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("res_state").isNull() | (F.col("res_state") != state)).alias("not_ca"),
+        F.count_if(F.col("res_county").isNull()).alias("null_county"),
+        F.count_if(parse_month("case_month").isNull()).alias("bad_month"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    extra = repeated_rows(cases).groupBy(F.col("source_file").alias("_file")).agg(F.sum(F.col("copies") - 1).alias("_extra"))
+    return summary.join(extra, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
+        "source_file",
+        "rows",
+        F.coalesce("_extra", F.lit(0)).cast("long").alias("repeated"),
+        "not_ca",
+        "null_county",
+        "bad_month",
+        "first_received",
+        "last_received",
+    )
 
 
 def out_of_state_namesakes(cases: DataFrame, state: str = STATE) -> DataFrame:

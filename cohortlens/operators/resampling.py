@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions import correlation
 from cohortlens.operators.stats import IMPACT_KEYS, running_cases, running_cases_in_ranges
 from cohortlens.functions.stats import average_rank
-from cohortlens.sources.storage import cut_lineage
 
 
 def _count_below(points: Column, size: int, value: Column, or_equal: bool) -> Column:
@@ -55,10 +54,8 @@ def approx_rank_correlation(
     null for fewer than two rows or without variance; groups without any measure have no row.
     """
     keys = list(by or IMPACT_KEYS)
-    xy = cut_lineage(
-        running_cases_in_ranges(panel, keys).select(
-            *keys, F.col("running_cases").cast("double").alias("x"), F.col("vaccinated").alias("y")
-        )
+    xy = running_cases_in_ranges(panel, keys).select(
+        *keys, F.col("running_cases").cast("double").alias("x"), F.col("vaccinated").alias("y")
     )
     shares = F.array(*[F.lit((i + 0.5) / quantiles) for i in range(quantiles)])
     sketches = xy.groupBy(*keys).agg(
