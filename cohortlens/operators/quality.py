@@ -22,6 +22,9 @@ SERIES_KEYS = ["county", "demographic_category", "demographic_value"]
 _WHITE_SPACE = " \t\n\r\f\x0b"
 VERSION_KEYS = [*SERIES_KEYS, "administered_date"]
 
+# Hashes of repeated rows that every executor can hold, at two to three bytes each.
+MAX_HELD_HASHES = 50_000_000
+
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, blank texts (empty or only white space) and the codes 'Missing' and 'Unknown'."""
@@ -51,15 +54,30 @@ def null_profile(df: DataFrame) -> DataFrame:
     return wide.select(per_column.alias("p")).select("p.*")
 
 
+def _with_hash_in(df: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Rows whose hash is among the given distinct ones, and a few others; ``df`` itself is not shuffled.
+
+    Every task holds 16 bits of each hash, in short lists by the hash's remainder. Where there are
+    too many hashes for that, all rows are returned.
+    """
+    n = hashes.count()
+    if n > MAX_HELD_HASHES:
+        return df
+    bucket, mark = F.pmod("_row", F.lit(n // 64 + 1)), F.shiftright("_row", 48).cast("short")
+    marks = hashes.groupBy(bucket.alias("_bucket")).agg(F.collect_set(mark).alias("_marks"))
+    rows = df.withColumn("_row", F.xxhash64(*df.columns)).withColumns({"_in": bucket, "_mark": mark})
+    found = (F.col("_in") == F.col("_bucket")) & F.array_contains("_marks", F.col("_mark"))
+    return rows.join(F.broadcast(marks), found, "left_semi").select(*df.columns)
+
+
 def repeated_rows(df: DataFrame) -> DataFrame:
     """Rows identical in every column (nulls equal) that occur more than once, with their copies.
 
     A first pass counts 64-bit hashes of the rows, so only these are shuffled. Whole rows are
     compared only where a hash repeats, which rules out rows that merely share one.
     """
-    row = F.xxhash64(*df.columns)
-    twice = cut_lineage(df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_row"))
-    suspects = df.join(broadcast_if_small(twice), row == F.col("_row"), "left_semi")
+    hashes = df.groupBy(F.xxhash64(*df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
+    suspects = _with_hash_in(df, cut_lineage(hashes.where("_n > 1").select("_row")))
     return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 

@@ -7,6 +7,7 @@ from oracle import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from cohortlens.functions import parse_decimal, parse_month
+from cohortlens.operators import quality
 from cohortlens.operators.prepare import bucket_ages, fill_nulls
 from cohortlens.operators.versions import merge_latest
 from cohortlens.plans import audits as A
@@ -154,3 +155,13 @@ def test_null_profile_counts_white_space_only_values(spark):
     df = spark.createDataFrame([("",), ("  ",), ("\t",), (" \n ",), ("Missing",), ("x y",), (None,)], "c string")
     r = null_profile(df).first()
     assert (r.rows, r.nulls, r.blanks, r.coded) == (7, 1, 4, 1)
+
+
+def test_many_repeated_rows_are_found_without_shuffling_the_whole_table(spark, monkeypatch):
+    once = spark.range(250_000).select(F.when(F.col("id") > 0, F.col("id")).alias("n"), F.lit("x").alias("text"))
+    rows = once.unionByName(once).unionByName(spark.range(-9, 0).select(F.col("id").alias("n"), F.lit("x").alias("text")))
+    got = quality.repeated_rows(rows)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.agg(F.count("*"), F.min("copies"), F.max("copies"), F.min("n")).first()[:] == (250_000, 2, 2, 1)
+    monkeypatch.setattr(quality, "MAX_HELD_HASHES", 1000)
+    assert quality.repeated_rows(rows).count() == 250_000
