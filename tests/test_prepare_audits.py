@@ -16,7 +16,7 @@ from cohortlens.plans import conformed as CF
 from cohortlens.plans import preprocess as P
 from cohortlens.plans import preprocess_sql as PS
 from cohortlens.plans import versions as V
-from cohortlens.schemas import VACCINATION_FEED_SCHEMA
+from cohortlens.schemas import CASE_REPORTS_SCHEMA, VACCINATION_FEED_SCHEMA
 from cohortlens.sources.tables import read_vaccination_feed
 
 
@@ -165,3 +165,13 @@ def test_many_repeated_rows_are_found_without_shuffling_the_whole_table(spark, m
     assert got.agg(F.count("*"), F.min("copies"), F.max("copies"), F.min("n")).first()[:] == (250_000, 2, 2, 1)
     monkeypatch.setattr(quality, "MAX_HELD_HASHES", 1000)
     assert quality.repeated_rows(rows).count() == 250_000
+
+
+def test_file_quality_shuffles_no_whole_rows_to_find_many_repeats(spark):
+    # Invented reports, each of which comes twice.
+    values = {f.name: F.lit("a") for f in CASE_REPORTS_SCHEMA.fields}
+    values |= {"res_county": F.col("id").cast("string"), "received_at": F.lit("2021-01-01").cast("timestamp")}
+    once = spark.range(210_000).select(*[value.alias(name) for name, value in values.items()])
+    got = quality.case_quality_by_file(once.unionByName(once))
+    assert got._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") <= 1
+    assert got.select("rows", "repeated").first()[:] == (420_000, 210_000)
