@@ -27,13 +27,16 @@ from cohortlens.schemas import CASE_REPORTS_SCHEMA, DIMENSIONS, STATE, VACCINATI
 from cohortlens.sources.snapshot_table import merge_into, read_table, replace_by_key
 
 
-def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int) -> DataFrame:
-    """Files under ``source_dir``, read in modification-time order (the arrival order)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def _stream(spark: SparkSession, source_dir: str, schema, files_per_trigger: int | None) -> DataFrame:
+    """Files under ``source_dir``, read in modification-time order (the arrival order).
+
+    With ``files_per_trigger`` None, a micro-batch takes all files that have arrived, so the
+    number of merges does not follow the number of files.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _run(
@@ -115,7 +118,7 @@ def stream_case_counts(
     source_dir: str,
     output_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -144,7 +147,7 @@ def stream_daily_arrivals(
     source_dir: str,
     output_path: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -183,7 +186,7 @@ def stream_watermarked_case_counts(
     output_path: str,
     checkpoint: str,
     allowed_days: int = 60,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
@@ -215,7 +218,7 @@ def stream_snapshot_upsert(
     source_dir: str,
     table_root: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Apply arriving vaccination feed rows, revisions included, to the snapshot table.
@@ -282,7 +285,7 @@ def stream_impact_refresh(
     feed_dir: str,
     root: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the impact table current as case reports and vaccination rows arrive.
