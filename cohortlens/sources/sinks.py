@@ -28,7 +28,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_by: list[str], replace_all: bool = False
+    df: DataFrame, path: str, partition_by: list[str], replace_all: bool = False, tasks: int | None = None
 ) -> str:
     """Write one folder per partition value combination.
 
@@ -36,12 +36,15 @@ def write_partitioned(
     overwrite); with ``replace_all`` the whole folder is replaced. Rows are
     rebalanced on the partition columns first, so a small partition value
     gets one file, while adaptive execution splits a value holding a large
-    share of the rows over several tasks and files instead of one task.
+    share of the rows over several tasks and files instead of one task. With
+    ``tasks`` the values are dealt over that many tasks: many small values cost
+    by their number of files, which rebalancing by size leaves to one task.
     """
     mode = "static" if replace_all else "dynamic"
+    columns = [F.col(c) for c in partition_by]
+    dealt = df.hint("rebalance", *columns) if tasks is None else df.repartition(tasks, *columns)
     (
-        df.hint("rebalance", *[F.col(c) for c in partition_by])
-        .write.mode("overwrite")
+        dealt.write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
         .partitionBy(*partition_by)
         .parquet(path)

@@ -28,6 +28,7 @@ from cohortlens.sources.storage import path_exists
 
 PARTITION = "partition_value"
 _VERSION = "version"
+_FILES_PER_TASK = 32
 _COMMITS = "number long, version string, source string, partitions array<string>"
 
 
@@ -56,12 +57,7 @@ def _commit(spark: SparkSession, path: str, version: str, source: str | None, pa
     """Make a written version the newest one of its partitions, by appending one row in one file."""
     commits = _commits(spark, path)
     last = commits.agg(F.max("number")).first()[0] if commits is not None else None
-    row = spark.range(1, numPartitions=1).select(
-        F.lit((last or 0) + 1).cast("long").alias("number"),
-        F.lit(version).alias("version"),
-        F.lit(source).cast("string").alias("source"),
-        F.array(*[F.lit(p).cast("string") for p in partitions]).alias("partitions"),
-    )
+    row = spark.createDataFrame([((last or 0) + 1, version, source, partitions)], _COMMITS).coalesce(1)
     row.write.mode("append").parquet(f"{path}/commits")
 
 
@@ -108,13 +104,15 @@ def merge_into(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     partition: Column | None = None,
     source: str | None = None,
+    small_partitions: bool = False,
 ) -> list[str | None]:
     """Merge ``incoming`` rows into the table at ``path`` with ``merge(current_rows, incoming)``.
 
     ``source`` names the batch the rows come from; a batch that was committed
     before is not merged again. A merge that gives the same table when repeated
-    needs no name. Returns the partition values of the incoming rows, a null or
-    empty value being null.
+    needs no name. ``small_partitions`` tells that each partition has few rows, so
+    that tasks share the files by number and not by size. Returns the partition
+    values of the incoming rows, a null or empty value being null.
     """
     value = date_month() if partition is None else partition
     rows = incoming.withColumn(PARTITION, F.nullif(value.cast("string"), F.lit("")))
@@ -124,6 +122,7 @@ def merge_into(
         return touched
     merged = merge(_stored(spark, path, rows.schema, touched).select(*rows.columns), rows)
     version = uuid.uuid4().hex
-    write_partitioned(merged, f"{path}/rows/{_VERSION}={version}", [PARTITION])
+    tasks = -(-len(touched) // _FILES_PER_TASK) if small_partitions else None
+    write_partitioned(merged, f"{path}/rows/{_VERSION}={version}", [PARTITION], tasks=tasks)
     _commit(spark, path, version, source, touched)
     return touched

@@ -235,6 +235,7 @@ def stream_snapshot_upsert(
     return _run(spark, feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
+INPUT_BUCKETS = 64
 INPUTS_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType()),
@@ -273,10 +274,15 @@ def _impact_inputs(cases: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _add_inputs(current: DataFrame, incoming: DataFrame) -> DataFrame:
     """Add new case reports to the stored counts, and new snapshot rows to the stored ones."""
-    rows = current.unionByName(incoming)
+    return _summed_inputs(current.unionByName(incoming))
+
+
+def _summed_inputs(rows: DataFrame) -> DataFrame:
+    """Case counts of the same group in one row; equal snapshot rows stay apart, each being a panel row."""
     others = [c for c in rows.columns if c != "cases"]
-    counts = rows.where("kind = 'cases'").groupBy(*others).agg(F.sum("cases").alias("cases"))
-    return counts.unionByName(rows.where("kind = 'snapshots'"))
+    summed = rows.groupBy(*others).agg(F.sum("cases").alias("cases"), F.count(F.lit(1)).cast("int").alias("_rows"))
+    copies = F.when(F.col("kind") == "snapshots", F.col("_rows")).otherwise(1)
+    return summed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*rows.columns)
 
 
 def stream_impact_refresh(
@@ -299,22 +305,32 @@ def stream_impact_refresh(
     inputs = _impact_inputs(cases, feed)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        with _held(batch) as rows:
+        with _held(_summed_inputs(batch)) as rows:
             name = f"{checkpoint}#{batch_id}"
-            counties = merge_into(spark, f"{root}/inputs", rows, _add_inputs, F.col("county"), name)
-        if counties:
-            refresh_counties(spark, root, counties)
+            buckets = merge_into(spark, f"{root}/inputs", rows, _add_inputs, _county_bucket(), name)
+            if buckets:
+                refresh_counties(spark, root, rows.select("county").distinct(), buckets)
 
     return _run(spark, inputs.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
-def refresh_counties(spark: SparkSession, root: str, counties: list[str | None]) -> None:
-    """Recompute the impact of the given counties from their stored inputs and replace it."""
-    stored = read_table(spark, f"{root}/inputs", INPUTS_SCHEMA, counties)
+def _county_bucket() -> Column:
+    """Partition of the stored inputs, so that their files do not grow in number with the counties."""
+    return F.pmod(F.xxhash64("county"), F.lit(INPUT_BUCKETS))
+
+
+def refresh_counties(spark: SparkSession, root: str, counties: DataFrame, buckets: list[str | None] | None = None) -> None:
+    """Recompute the impact of the given counties from their stored inputs and replace it.
+
+    ``buckets`` names the partitions of the inputs that hold them, if known.
+    """
+    stored = read_table(spark, f"{root}/inputs", INPUTS_SCHEMA, buckets).join(counties, "county", "left_semi")
     counts = stored.where("kind = 'cases'").select(*PANEL_KEYS, "cases")
     snaps = stored.where("kind = 'snapshots'").select(*PANEL_KEYS, "vaccinated", F.lit(None).cast("date").alias("date"))
     impact = cohort_impact(cohort_panel(counts, snaps)).select(*IMPACT_SCHEMA.fieldNames())
-    merge_into(spark, f"{root}/impact", impact, replace_by_key(["dimension", "county"]), F.col("county"))
+    with _held(impact) as rows:
+        merge = replace_by_key(["dimension", "county"])
+        merge_into(spark, f"{root}/impact", rows, merge, F.col("county"), small_partitions=True)
 
 
 def read_impact(spark: SparkSession, root: str) -> DataFrame:

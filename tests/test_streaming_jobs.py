@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -137,3 +138,25 @@ def test_impact_refresh_equals_batch_and_rewrites_touched_counties_only(spark, s
     want = cohort_impact(build_panel(all_cases, all_doses))
     got = jobs.read_impact(spark, root)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_impact_files_and_tasks_do_not_pile_up_with_many_counties(spark, scratch_dir):
+    # Invented reports and doses of 100 counties, each dose published twice.
+    t = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    names = [f"C{i}" for i in range(100)]
+    months = [("2021-01", "31"), ("2021-02", "28")]
+    cases = [_case(m, c, "0-17", t) for c in names for m, _ in months]
+    doses = [_dose(f"{m}-{day}", c, "0-17", m[-1], t) for c in names for m, day in months] * 2
+    _land(spark, cases, CASE_REPORTS_SCHEMA, f"{scratch_dir}/cases/part0")
+    _land(spark, doses, VACCINATION_FEED_SCHEMA, f"{scratch_dir}/doses/part0")
+    root = f"{scratch_dir}/state"
+    jobs.stream_impact_refresh(
+        spark, f"{scratch_dir}/cases/*", f"{scratch_dir}/doses/*", root, f"{scratch_dir}/ck", None
+    ).awaitTermination()
+    got = jobs.read_impact(spark, root)
+    want = cohort_impact(build_panel(spark.createDataFrame(cases, CASE_REPORTS_SCHEMA), spark.createDataFrame(doses, VACCINATION_FEED_SCHEMA)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.where("n = 4").count() == 100
+    inputs = {f.parent.name for f in Path(f"{root}/inputs/rows").rglob("*.parquet")}
+    writers = {f.name.split("-")[1] for f in Path(f"{root}/impact/rows").rglob("*.parquet")}
+    assert len(inputs) <= jobs.INPUT_BUCKETS and len(writers) > 1
