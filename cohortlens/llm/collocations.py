document_collocations: count triples by hash before any phrase travels as text

Symptom: Shuffled data grew faster than the texts: 201 MB at 0.10 GB of input, 1377 MB at 0.51 GB (power 1.20).
Evidence: The pass over pairs and triples sent every triple of frequent pairs as text, rare ones too: 33 MB at 0.10 GB, 418 MB at 0.51 GB.
Fix: Triples are counted by hash first, as pairs were; one last pass then counts frequent pairs, frequent triples and four words made of them. There are still four passes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1033 -> 824 s, shuffle 1.31 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10307 -> 7377 s, shuffle 16.99 -> 16.44 GB, spill 14.46 -> 7.02 GB, read 24.09 -> 24.09 GB, longest task 102 -> 58 s, peak JVM execution memory of a task 882 -> 738 MB; with hot keys, at 0.6 GB of input CPU 422 -> 415 s, shuffle 0.33 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -2,9 +2,10 @@
 
 Counting comes first, in four passes over all texts. Only phrases that occur often
 enough matter, and a phrase is never more frequent than its parts. So words are
-counted first, then pairs of frequent words, by their hashes alone, then phrases
-made of frequent pairs, and last those of four words made of frequent triples. A
-bitmap of fixed size tells what passed.
+counted first, then pairs of frequent words and triples of frequent pairs, both by
+their hashes alone. The last pass counts the phrases themselves: frequent pairs,
+frequent triples, and four words made of these. A bitmap of fixed size tells what
+passed, so the many rare phrases never travel as text.
 Where two hashes meet, a phrase is counted for nothing and dropped by its exact
 count; no frequent phrase is ever missed.
 
@@ -82,34 +83,52 @@ def _word_lists(text: bytes | None) -> Iterator[list[bytes]]:
         at = end
 
 
-def _hashes(words: list[bytes], part: int, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of ``part`` words that begin at each word, and whether they are inside a piece."""
+def _word_hashes(words: list[bytes], lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, and whether it is a word and not the end of a piece."""
     numbers = _Numbered()
     at = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     seed = xxhash.xxh64_intdigest(lang.encode("utf-8", "surrogatepass"), _SEED)
-    alone = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers], np.uint64)[at]
-    word = at != numbers.get(_BREAK, -1)
-    hashes, inside = alone, word
-    for k in range(1, part):
-        hashes, inside = hashes[:-1] << np.uint64(1) ^ alone[k:], inside[:-1] & word[k:]
-    return hashes & np.uint64(_HASHES - 1), inside
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in numbers], np.uint64)[at]
+    return hashes, at != numbers.get(_BREAK, -1)
 
 
-def _passed(words: list[bytes], part: int, bits: np.ndarray, lang: str) -> np.ndarray:
-    """Whether the run of ``part`` words that begins at each word passed."""
-    hashes, inside = _hashes(words, part, lang)
-    place = hashes & np.uint64(8 * len(bits) - 1)
-    return inside & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+def _run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the runs of ``n`` words that begin at each word."""
+    runs = hashes
+    for k in range(1, n):
+        runs = runs[:-1] << np.uint64(1) ^ hashes[k:]
+    return runs & np.uint64(_HASHES - 1)
+
+
+def _all_of(flags: np.ndarray, n: int) -> np.ndarray:
+    """Whether ``n`` flags in a row are set, from each one on."""
+    runs = flags
+    for k in range(1, n):
+        runs = runs[:-1] & flags[k:]
+    return runs
+
+
+def _passed(hashes: np.ndarray, n: int, bits: np.ndarray) -> np.ndarray:
+    """Whether the run of ``n`` words that begins at each word passed."""
+    place = _run_hashes(hashes, n) & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(words: list[bytes], lengths: tuple[int, ...], part: int, bits: np.ndarray, lang: str) -> Iterator[bytes]:
-    """The phrases of the given lengths whose runs of ``part`` words all passed."""
-    passed = _passed(words, part, bits, lang)
-    for n in lengths:
-        starts = np.ones(max(0, len(words) - n + 1), dtype=bool)
-        for k in range(n - part + 1):
-            starts &= passed[k : k + len(starts)]
-        yield from (b" ".join(words[i : i + n]) for i in np.flatnonzero(starts).tolist())
+def _word_counts(words: list[bytes]) -> Counter:
+    """Counts of all words, and their number as that of the empty phrase."""
+    of = Counter(words)
+    of[b""] = len(words) - of.pop(_BREAK)
+    return of
+
+
+def _phrase_counts(lang: str, words: list[bytes], bits: np.ndarray) -> Iterator[Counter]:
+    """Counts of the pairs and triples that passed, and of four words whose triples did; one counter for each length."""
+    hashes, starts = _word_hashes(words, lang)
+    for n in range(2, MAX_WORDS + 1):
+        starts = _all_of(starts, 2)
+        if n < MAX_WORDS:
+            starts &= _passed(hashes, n, bits)
+        yield Counter(b" ".join(words[i : i + n]) for i in np.flatnonzero(starts).tolist())
 
 
 def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -127,47 +146,39 @@ def _held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[b
     yield from held.items()
 
 
-def _count(docs: DataFrame, lengths: tuple[int, ...], part: int, passed: Broadcast | None, how: Collocations) -> DataFrame:
+def _count(docs: DataFrame, frequent: Broadcast | None, how: Collocations) -> DataFrame:
     """Exact counts of phrases by language: ``lang``, ``phrase``, ``f``.
 
-    Without a bitmap of their parts all words are counted, and their number as that of the empty phrase.
+    With a bitmap of frequent pairs and triples, counts phrases of two words and more; without one, single words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _held_words(batches):
-            if passed is None:
-                of = Counter(words)
-                of[b""] = len(words) - of.pop(_BREAK)
+            if frequent is None:
+                counters = [_word_counts(words)]
             else:
-                of = Counter(_phrases(words, lengths, part, np.frombuffer(shipped(passed), np.uint8), lang))
-            phrases, counts = pa.array(list(of), pa.binary()), pa.array(list(of.values()), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(of)), phrases, counts], ["lang", "phrase", "f"])
+                counters = _phrase_counts(lang, words, np.frombuffer(shipped(frequent), np.uint8))
+            for of in counters:
+                phrases, counts = pa.array(list(of), pa.binary()), pa.array(list(of.values()), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(of)), phrases, counts], ["lang", "phrase", "f"])
 
     partial = docs.mapInArrow(count, "lang string, phrase binary, f long")
     counts = partial.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
     return counts.where((F.col("f") >= how.min_count) | (F.col("phrase") == ""))
 
 
-def _frequent_pairs(docs: DataFrame, passed: Broadcast, how: Collocations) -> DataFrame:
-    """Hashes of the pairs of neighbouring words that occur often enough; both words must have passed."""
+def _frequent_runs(docs: DataFrame, n: int, passed: Broadcast, how: Collocations) -> DataFrame:
+    """Hashes of the runs of ``n`` words that occur often enough; both runs one word shorter must have passed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _held_words(batches):
-            alone = _passed(words, 1, np.frombuffer(shipped(passed), np.uint8), lang)
-            hashes, counts = np.unique(_hashes(words, 2, lang)[0][alone[:-1] & alone[1:]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(counts)], ["hash", "f"])
+            hashes, is_word = _word_hashes(words, lang)
+            parts = _all_of(is_word, n - 1) & _passed(hashes, n - 1, np.frombuffer(shipped(passed), np.uint8))
+            runs, counts = np.unique(_run_hashes(hashes, n)[_all_of(parts, 2)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.astype(np.int64)), pa.array(counts)], ["hash", "f"])
 
     partial = docs.mapInArrow(count, "hash long, f long")
-    return partial.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= how.min_count)
-
-
-def _hashed(counts: DataFrame, n: int) -> DataFrame:
-    """Hashes of the phrases of n words, as tasks compute them."""
-    words = F.split("phrase", " ")
-    place = F.xxhash64("lang", F.get(words, F.lit(0)))
-    for k in range(1, n):
-        place = F.shiftleft(place, 1).bitwiseXOR(F.xxhash64("lang", F.get(words, F.lit(k))))
-    return counts.where(F.size(words) == n).select(place.alias("hash"))
+    return partial.groupBy("hash").agg(F.sum("f").alias("f")).where(F.col("f") >= how.min_count).select("hash")
 
 
 def _bitmap(hashed: DataFrame, bits: int) -> Broadcast:
@@ -187,12 +198,11 @@ def count_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     The empty phrase of a language counts all its words.
     """
     docs = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    words = cut_lineage(_count(docs, (1,), 0, None, how))
-    frequent_words = _bitmap(_hashed(words.where("phrase <> ''"), 1), how.filter_bits)
-    frequent_pairs = _bitmap(_frequent_pairs(docs, frequent_words, how), how.filter_bits)
-    short = cut_lineage(_count(docs, (2, 3), 2, frequent_pairs, how))
-    frequent_triples = _bitmap(_hashed(short, 3), how.filter_bits)
-    return cut_lineage(words.unionByName(short).unionByName(_count(docs, (MAX_WORDS,), 3, frequent_triples, how)))
+    words = cut_lineage(_count(docs, None, how))
+    frequent_words = words.where("phrase <> ''").select(F.xxhash64("lang", "phrase").alias("hash"))
+    pairs = cut_lineage(_frequent_runs(docs, 2, _bitmap(frequent_words, how.filter_bits), how))
+    triples = _frequent_runs(docs, 3, _bitmap(pairs, how.filter_bits), how)
+    return cut_lineage(words.unionByName(_count(docs, _bitmap(pairs.union(triples), how.filter_bits), how)))
 
 
 def _walked(phrases: DataFrame, words: DataFrame, columns: list[str], part: str, extension: str) -> DataFrame:

@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from cohortlens.llm import collocations as C
+from cohortlens.llm.shipping import shipped
 
 
 def brute_force(rows, how):
@@ -56,3 +59,13 @@ def test_nothing_frequent_gives_nothing(spark):
     docs = spark.createDataFrame([("en", "one two three")], "lang string, text string")
     assert C.collocations(docs).collect() == []
     assert C.collocations(docs.where("false")).collect() == []
+
+
+def test_rare_triples_of_frequent_pairs_are_not_counted_as_text(spark, monkeypatch):
+    bitmaps, make = [], C._bitmap
+    monkeypatch.setattr(C, "_bitmap", lambda *args: bitmaps.append(make(*args)) or bitmaps[-1])
+    text = "one two, two three, " * 30 + "one two three"
+    C.count_phrases(spark.createDataFrame([("en", text)], "lang string, text string"))
+    (words,) = C._word_lists(text.encode())
+    counts = C._phrase_counts("en", words, np.frombuffer(shipped(bitmaps[-1]), np.uint8))
+    assert [dict(of) for of in counts] == [{b"one two": 31, b"two three": 31}, {}, {}]
