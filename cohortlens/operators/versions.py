@@ -3,7 +3,7 @@
 A feed row may be restated later; the current table holds, per (series, day),
 the row with the greatest received_at, ties going to the row greatest in byte
 order of its columns (null lowest). Choosing it is one grouped max over a
-struct of (received_at, columns...), which Spark aggregates partially on the
+struct of (received_at, other columns...), which Spark aggregates partially on the
 map side, so repeats and revisions collapse before the shuffle.
 """
 
@@ -18,11 +18,15 @@ from cohortlens.operators.quality import VERSION_KEYS
 
 
 def latest_per_key(df: DataFrame, keys: list[str] = VERSION_KEYS, order_by: str = "received_at") -> DataFrame:
-    """One row per key: the greatest ``order_by``, ties broken by the row's columns in table order."""
-    cols = df.columns
-    best = F.max(F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in cols])).alias("_best")
+    """One row per key: the greatest ``order_by``, ties broken by the row's columns in table order.
+
+    The keys are text. Rows of a group agree in them, so only the other columns are compared and shuffled with the key.
+    """
+    others = [c for c in df.columns if c not in keys and c != order_by]
+    best = F.max(F.struct(F.col(order_by).alias("_order"), *[F.col(c) for c in others])).alias("_best")
+    source = {c: f"_best.{c}" for c in others} | {order_by: "_best._order"} | {k: f"_k_{k}" for k in keys}
     return df.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(best).select(
-        *[F.col(f"_best.{c}").alias(c) for c in cols]
+        *[F.col(source[c]).alias(c) for c in df.columns]
     )
 
 

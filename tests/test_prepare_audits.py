@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import parse_decimal, parse_month
 from cohortlens.operators import quality
 from cohortlens.operators.prepare import bucket_ages, fill_nulls
-from cohortlens.operators.versions import merge_latest
+from cohortlens.operators.versions import latest_per_key, merge_latest
 from cohortlens.plans import audits as A
 from cohortlens.plans import audits_sql as AS
 from cohortlens.plans import conformed as CF
@@ -117,6 +117,25 @@ def test_merge_is_idempotent_and_split_independent(spark, sf001):
     assert whole.count() == feed.select("county", "demographic_category", "demographic_value", "administered_date").distinct().count()
 
 
+def test_latest_row_with_null_keys_and_ties(spark):
+    rows = [
+        (None, 1, "x", "2021-01", "p"), (None, 2, None, "2021-01", "q"), (None, 2, "a", "2021-01", None),
+        ("k", 3, None, "2021-01", "a"), ("k", 3, None, "2021-01", "b"), ("k", 3, None, "2021-01", "b"), ("k", None, "z", None, "z"),
+    ]
+    df = spark.createDataFrame(rows, "name string, at int, first string, month string, last string")
+    latest = latest_per_key(df, ["month", "name"], "at")
+    assert latest.columns == df.columns
+    want = [("k", 3, None, "2021-01", "b"), ("k", None, "z", None, "z"), (None, 2, "a", "2021-01", None)]
+    assert sorted(map(tuple, latest.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_latest_row_shuffles_each_column_once(spark):
+    df = spark.createDataFrame([("k", 1, "x")], "name string, at int, value string")
+    plan = latest_per_key(df, ["name"], "at")._jdf.queryExecution().optimizedPlan().toString()
+    compared = plan.split("max(struct(")[1].split("))")[0]
+    assert "value" in compared and "name" not in compared and compared.count("at#") == 1
+
+
 def test_partitioned_upsert_reruns_unchanged_and_touches_only_its_partitions(spark, sf0001, scratch_dir):
     import os
 
