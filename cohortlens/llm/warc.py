archived_pages: compute page digests with fewer and cheaper steps

Symptom: Writing and reading 64,102 pages took 259 CPU seconds a GB of input.
Evidence: In a profile a sixth of the samples were SHA-1 and a quarter were expressions inside array lambdas: Base32 text was built character by character, and payloads were measured and cut by characters.
Fix: Writing uses the digest that it already has. Base32 comes from number conversion in 60-bit parts, and contents are cut out by bytes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 325 -> 198 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1264 -> 629 s, shuffle 3.09 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 0.6 GB of input CPU 228 -> 169 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 103 MB.

@@ -26,19 +26,21 @@ from cohortlens.sources.storage import cut_lineage
 MAGIC = "WARC/1.1\r\n"
 _BREAK = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"  # of numbers to base 32
 
 
-def base32_sha1(payload: Column) -> Column:
-    """Upper-case base32 SHA-1: each five hex digits are 20 bits, or four characters."""
+def _base32(sha1: Column) -> Column:
+    """Upper-case base32 of a SHA-1 in hex digits, 15 of which are 12 characters."""
 
-    def four(digits: Column) -> Column:
-        bits = F.conv(digits, 16, 10).cast("int")
-        return F.concat(*[F.substring(F.lit(_BASE32), F.shiftright(bits, k).bitwiseAND(31) + 1, F.lit(1)) for k in (15, 10, 5, 0)])
+    def part(at: int, n: int) -> Column:
+        return F.lpad(F.conv(F.substring(sha1, at, n), 16, 32), n * 4 // 5, "0")
 
-    return bind(
-        F.sha1(payload),
-        lambda h: F.array_join(F.transform(F.sequence(F.lit(1), F.lit(36), F.lit(5)), lambda at: bind(F.substring(h, at, F.lit(5)), four)), ""),
-    )
+    return F.translate(F.concat(part(1, 15), part(16, 15), part(31, 10)), _DIGITS, _BASE32)
+
+
+def base32_sha1(payload: Column) -> Column:
+    """Upper-case base32 SHA-1."""
+    return bind(F.sha1(payload), _base32)
 
 
 def write_archives(
@@ -68,7 +70,7 @@ def write_archives(
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.col("url")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("payload")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32(F.hex("digest")))),
         line("WARC-Payload-Length", F.col("bytes").cast("string")),
         F.when(revisit, line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))).otherwise(""),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
@@ -81,11 +83,11 @@ def write_archives(
 
 
 def _content(record: str) -> Column:
-    """What stands between a record's header and the break that ends it."""
-    text = F.col(record)
+    """The bytes between a record's header and the break that ends it."""
+    size = F.octet_length(record)
     return bind(
-        F.length(F.substring_index(text, _BREAK, 1)),
-        lambda head: F.substring(text, head + len(_BREAK) + 1, F.length(text) - head - 2 * len(_BREAK)),
+        F.octet_length(F.substring_index(record, _BREAK, 1)),
+        lambda head: F.substring(F.col(record).cast("binary"), head + len(_BREAK) + 1, size - head - 2 * len(_BREAK)),
     )
 
 

@@ -211,6 +211,14 @@ def test_archives_read_alike_when_files_are_split_anew(spark, scratch_dir):
     assert got == again == {k: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode() for k, h in enumerate(html)}
 
 
+def test_base32_digests_are_exact_and_need_one_lambda(spark):
+    texts = [None, "", "é", *map(str, range(500))]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", warc.base32_sha1(F.col("text")).alias("digest"))
+    for r in found.collect():
+        assert r.digest == (None if r.text is None else base64.b32encode(hashlib.sha1(r.text.encode()).digest()).decode())
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_reject_magic_inside_payloads(spark, scratch_dir, compression):
     forged = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
