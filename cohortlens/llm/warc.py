archived_pages: follow runs of archive records instead of single records

Symptom: Reading 64,102 archived pages back took a dozen rounds of joins over all records; the whole job had 72 exchanges and used 1.7 of 6 cores.
Evidence: Reading back shuffled 48 of 212 MB, most of it in these rounds. About a fifth of the profile's samples were big-integer sums, most likely Spark's size estimates, which multiply with every join.
Fix: Records that lead to the next one form a run. Pointers are followed from run to run only, so archives without record marks inside payloads need no rounds; others need rounds for those records alone.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 325 -> 198 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1264 -> 629 s, shuffle 3.09 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 204 -> 204 MB; with hot keys, at 0.6 GB of input CPU 228 -> 169 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 105 -> 103 MB.

@@ -5,10 +5,10 @@ Pages with equal payloads are stored once: the one with the smallest id is a
 
 Reading splits an archive at every occurrence of the format's magic line, which
 may also stand inside a payload. Each piece is a candidate record that names its
-successor: its own offset plus the lengths of its header and content. Pointer
-jumping from the start of every file then marks the records that the chain
-reaches, doubling the jump in each round; all other candidates are payload and go
-back into the record around them. Files can be split over tasks, as pieces carry
+successor: its own offset plus the lengths of its header and content. Candidates
+that lead to the next one form runs. Pointer jumping from the start of every file
+then marks the runs that the chain reaches, doubling the jump in each round; all
+other candidates are payload and go back into the record around them. Files can be split over tasks, as pieces carry
 their order and lengths, and offsets are running sums of these.
 
 Null payloads are archived as empty ones. Offsets are those of uncompressed data.
@@ -112,21 +112,44 @@ def _with_offsets(pieces: DataFrame) -> DataFrame:
     return pieces.withColumn("at", before - len(MAGIC)).where("at IS NOT NULL")  # what stands before the first magic is no record
 
 
+def _reached_runs(runs: DataFrame) -> DataFrame:
+    """Runs (``file``, ``run``) that the chain of successors ``next`` reaches from those marked ``hit``.
+
+    After k rounds all runs within 2^k steps are known and every pointer leads 2^k steps on.
+    """
+    while runs.where("hit AND next IS NOT NULL").limit(1).count():
+        beyond = runs.select("file", F.col("run").alias("next"), F.col("next").alias("further"))
+        struck = runs.where("hit AND next IS NOT NULL").select("file", F.col("next").alias("run"), F.lit(True).alias("struck")).distinct()
+        runs = cut_lineage(
+            runs.join(beyond, ["file", "next"], "left")
+            .join(struck, ["file", "run"], "left")
+            .select("file", "run", F.col("further").alias("next"), (F.col("hit") | F.coalesce("struck", F.lit(False))).alias("hit"))
+        )
+    return runs.where("hit").select("file", "run")
+
+
 def reachable(candidates: DataFrame) -> DataFrame:
     """Offsets (``file``, ``at``) that the chain of successors ``to`` reaches from offset zero.
 
-    After k rounds all records within 2^k steps are known and every pointer leads 2^k steps on.
+    Most candidates lead to the one right behind them. A run of these is reached from the place
+    where the chain enters it to its end, so only the pointers that lead from run to run are followed.
     """
-    nodes = cut_lineage(candidates.select("file", "at", "to", (F.col("at") == 0).alias("hit")))
-    while nodes.where("hit AND to IS NOT NULL").limit(1).count():
-        beyond = nodes.select("file", F.col("at").alias("to"), F.col("to").alias("next"), F.lit(True).alias("known"))
-        struck = nodes.where("hit AND to IS NOT NULL").select("file", F.col("to").alias("at"), F.lit(True).alias("struck")).distinct()
-        nodes = cut_lineage(
-            nodes.join(beyond, ["file", "to"], "left")
-            .join(struck, ["file", "at"], "left")
-            .select("file", "at", F.col("next").alias("to"), (F.col("hit") | F.coalesce("struck", F.lit(False))).alias("hit"))
-        )
-    return nodes.where("hit").select("file", "at")
+    order = Window.partitionBy("file").orderBy("at")
+    ends = ~F.coalesce(F.lead("at").over(order) == F.col("to"), F.lit(False))
+    run = F.count(F.when(F.col("ends"), 1)).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    nodes = cut_lineage(candidates.select("file", "at", "to", ends.alias("ends")).withColumn("run", run))
+    start = nodes.where("at = 0").select("file", "run", F.col("at").alias("entry"))
+    entered = nodes.select("file", F.col("at").alias("to"), F.col("run").alias("next"))
+    jumps = cut_lineage(
+        nodes.where("ends")
+        .join(entered, ["file", "to"], "left")
+        .join(start, ["file", "run"], "left")
+        .select("file", "run", "to", "next", F.col("entry").isNotNull().alias("hit"))
+    )
+    reached = _reached_runs(jumps.select("file", "run", "next", "hit"))
+    landed = jumps.where("next IS NOT NULL").join(reached, ["file", "run"], "left_semi")
+    entries = start.union(landed.select("file", "next", "to")).groupBy("file", "run").agg(F.min("entry").alias("entry"))
+    return nodes.join(entries, ["file", "run"]).where("at >= entry").select("file", "at")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -211,6 +212,32 @@ def test_archives_read_alike_when_files_are_split_anew(spark, scratch_dir):
     assert got == again == {k: base64.b32encode(hashlib.sha1(h.encode()).digest()).decode() for k, h in enumerate(html)}
 
 
+def test_chain_of_successors_matches_a_walk(spark):
+    rng = random.Random(5)
+    nodes = {("plain", k * 10): (k + 1) * 10 for k in range(200)} | {("late", 5): 9, ("late", 9): None, ("single", 0): None}
+    for file in map(str, range(20)):
+        places = sorted(rng.sample(range(1, 400), 60)) + [400]
+        for at, behind in zip([0, *places], places):
+            nodes[file, at] = rng.choice([behind, behind, behind, rng.choice(places), None, at + 1])
+    nodes = {(file, at): to if to is None or to > at else at + 3 for (file, at), to in nodes.items()}
+    want = set()
+    for file in {file for file, _ in nodes}:
+        at = 0
+        while (file, at) in nodes:
+            want.add((file, at))
+            at = nodes[file, at]
+    found = warc.reachable(spark.createDataFrame([(*k, to) for k, to in nodes.items()], "file string, at long, to long")).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def test_records_in_a_row_need_no_rounds(spark, monkeypatch):
+    cuts, cut = [], warc.cut_lineage
+    monkeypatch.setattr(warc, "cut_lineage", lambda df: cuts.append(df) or cut(df))
+    rows = spark.range(300).selectExpr("'a' AS file", "id * 7 AS at", "id * 7 + 7 AS to")
+    assert warc.reachable(rows).count() == 300
+    assert len(cuts) == 2
+
+
 def test_base32_digests_are_exact_and_need_one_lambda(spark):
     texts = [None, "", "é", *map(str, range(500))]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", warc.base32_sha1(F.col("text")).alias("digest"))
